@@ -1,0 +1,46 @@
+"""Per-task summaries run inside ``mapInPandas``.
+
+The functions here execute on executors. The module registers itself with
+cloudpickle to be shipped by value, so executors need only pandas, not this
+package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def misra_gries_prune(counts: pd.DataFrame, k: int, column: str = "records") -> pd.DataFrame:
+    """Keep the counters above the (k+1)-th largest, each reduced by it (the Misra-Gries prune)."""
+    if len(counts) <= k:
+        return counts
+    cut = counts[column].nlargest(k + 1).iloc[-1]
+    kept = counts[counts[column] > cut].copy()
+    kept[column] -= cut
+    return kept
+
+
+def heavy_hitter_summaries(counters: int, key: str = "sender"):
+    """A ``mapInPandas`` function: each task's Misra-Gries summary of ``key`` plus its row count.
+
+    The row count is emitted as one extra row with a null key.
+    """
+
+    def summarise(batches):
+        total = 0
+        counts = None
+        for b in batches:
+            total += len(b)
+            c = b[key].value_counts()
+            counts = c if counts is None else counts.add(c, fill_value=0)
+        if counts is not None and len(counts):
+            counts = counts.astype("int64").rename_axis(key).reset_index(name="records")
+            yield misra_gries_prune(counts, counters)
+        yield pd.DataFrame({key: [None], "records": [total]})
+
+    return summarise

@@ -9,10 +9,10 @@ partial row per task through the shuffle, not its rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwait.functions.sketches import heavy_hitter_summaries
 from txwait.operators.transactions import accepted, decode_records
 from txwait.workspace import scratch_root
 
@@ -123,16 +123,6 @@ def approx_hourly_distinct_hashes(decoded: DataFrame) -> DataFrame:
         F.approx_count_distinct(F.lower("hash"), APPROX_RSD).alias("hashes"))
 
 
-def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Keep the k largest counters after subtracting the (k+1)-th largest (Misra-Gries prune)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts["records"].nlargest(k + 1).iloc[-1]
-    kept = counts[counts["records"] > cut].copy()
-    kept["records"] -= cut
-    return kept
-
-
 def approx_top_senders(decoded: DataFrame, share: float = 0.01, counters: int = 400) -> DataFrame:
     """Heavy-hitter senders with at least ``share`` of the records, and estimated counts.
 
@@ -147,20 +137,8 @@ def approx_top_senders(decoded: DataFrame, share: float = 0.01, counters: int =
     under 0.5% is, and each estimate is within 0.25% of n.
     """
 
-    def summarise(batches):
-        total = 0
-        counts = None
-        for b in batches:
-            total += len(b)
-            c = b["sender"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is not None:
-            counts = counts.astype("int64").rename_axis("sender").reset_index(name="records")
-            yield _misra_gries(counts, counters)
-        yield pd.DataFrame({"sender": [None], "records": [total]})
-
     senders = decoded.select(F.lower("from").alias("sender"))
-    summaries = senders.mapInPandas(summarise, "sender string, records long")
+    summaries = senders.mapInPandas(heavy_hitter_summaries(counters), "sender string, records long")
     scratch_root(decoded.sparkSession)
     # The merged summary is small (at most ``counters`` rows per task); keep it so
     # the total and the filter do not recompute the decoding.

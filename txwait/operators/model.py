@@ -64,24 +64,29 @@ def features_as_arrays(assembled: DataFrame, col: str = "gas_price") -> DataFram
 
 
 def fit_mllib(training: DataFrame, price_col: str = "gasprice",
-              label_col: str = "expectedTime") -> LinearRegressionModel:
-    """Fit the MLlib model on a (price, label) table; raises on an empty table."""
-    if training.isEmpty():
+              label_col: str = "expectedTime") -> tuple[LinearRegressionModel, int]:
+    """Fit the MLlib model on a (price, label) table; returns it with the row count.
+
+    Raises EmptyTrainingSetError on an empty table.
+    """
+    rows = training.select(price_col, label_col)
+    n = rows.count()
+    if n == 0:
         raise EmptyTrainingSetError("the training table is empty; a model cannot be fitted")
     lr = LinearRegression(
         maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET_PARAM,
         featuresCol="gas_price", labelCol=label_col, predictionCol="expected_time",
     )
-    return lr.fit(assemble_features(training.select(price_col, label_col), input_col=price_col))
+    return lr.fit(assemble_features(rows, input_col=price_col)), n
 
 
 def fit_wait_model(training: DataFrame, price_col: str = "gasprice", label_col: str = "expectedTime",
                    save_to: str | None = None) -> WaitModel:
     """Fit the wait model and optionally save the MLlib model to ``save_to``."""
-    m = fit_mllib(training, price_col, label_col)
+    m, n = fit_mllib(training, price_col, label_col)
     if save_to:
         m.write().overwrite().save(save_to)
-    return WaitModel(float(m.coefficients[0]), float(m.intercept), int(m.summary.numInstances))
+    return WaitModel(float(m.coefficients[0]), float(m.intercept), n)
 
 
 def load_wait_model(path: str) -> WaitModel:

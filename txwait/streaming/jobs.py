@@ -172,11 +172,12 @@ def stream_lookups_due(spark: SparkSession, data_dir: str, base: str | None = No
     """Lookup requests emitted once their 30-second delay has passed, each exactly once."""
     base = base or run_dir(spark, "lookups-stream")
     p = fr.pending_hashes(frame_stream(spark, data_dir)).filter(F.col("received_at").isNotNull())
-    due = p.select(
-        "frame_no", "hash", fr.due_time(F.col("received_at")).alias("due_at"),
-    ).withColumn("request", fr.lookup_request(F.col("hash"))).withColumn("_due_ms", F.unix_millis("due_at"))
-    released = due.groupBy(F.date_trunc("second", "due_at").alias("_second")).applyInPandasWithState(
-        st.release_due_lookups, st.DUE_OUTPUT, st.DUE_STATE, "append", "ProcessingTimeTimeout")
+    due = p.withWatermark("received_at", "0 seconds").select(
+        "frame_no", "received_at", "hash", fr.due_time(F.col("received_at")).alias("due_at"),
+    ).withColumn("request", fr.lookup_request(F.col("hash"))).withColumn(
+        "_due_ms", F.unix_millis("due_at")).withColumn("_minute", F.date_trunc("minute", "due_at"))
+    released = due.groupBy("_minute").applyInPandasWithState(
+        st.release_due_lookups, st.DUE_OUTPUT, st.DUE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "requests")
     q = runner.file_sink(released, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)

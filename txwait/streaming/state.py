@@ -9,8 +9,13 @@ Spark, so no time-zone conversion happens in Python.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
+
+# Shipped to executors by value: they need pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEDUPE_HORIZON_MS = 10 * 60 * 1000  # copies of a hash within 10 minutes are one delivery
 LATE_AFTER_US = 10 * 60 * 1_000_000  # records 10 minutes behind their partition are late
@@ -70,7 +75,13 @@ def late_in_partition(key, batches, state):
 
 
 def release_due_lookups(key, batches, state):
-    """Emit lookup requests whose due time has passed; hold the others until it does."""
+    """Emit lookup requests whose due time has passed; hold the others until it does.
+
+    A held request is released by an event-time timeout at its due time:
+    the watermark is the latest announcement time seen, which cannot be ahead
+    of the wall clock, so nothing is released early. (A processing-time
+    timeout would keep a run-to-completion query scheduling batches forever.)
+    """
     now_ms = state.getCurrentProcessingTimeMs()
     parts = [b for b in batches]
     if state.exists:
@@ -89,5 +100,5 @@ def release_due_lookups(key, batches, state):
     else:
         w = waiting.assign(due_at=waiting["due_at"].astype(str))
         state.update((json.dumps(w.to_dict("records")),))
-        state.setTimeoutDuration(max(1, int(waiting["_due_ms"].min() - now_ms)))
+        state.setTimeoutTimestamp(max(int(waiting["_due_ms"].min()), state.getCurrentWatermarkMs() + 1))
     yield pdf[ready][["frame_no", "hash", "due_at", "request"]]
