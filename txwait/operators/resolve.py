@@ -65,15 +65,26 @@ def announcement_repeats(frames: DataFrame) -> DataFrame:
     ).filter(F.col("announcements") >= 2)
 
 
-def announcement_to_index_latency(frames: DataFrame, index_docs_normalized: DataFrame) -> DataFrame:
-    """Per hash: first announcement, first index scoring time after it, and the delay in seconds."""
-    ann = fr.pending_hashes(frames).filter(F.col("received_at").isNotNull()).groupBy(
-        F.lower("hash").alias("hash")).agg(F.min("received_at").alias("announced_at"))
-    docs = index_docs_normalized.filter(F.col("scored_at").isNotNull() & F.col("hash").isNotNull()).groupBy(
-        F.lower("hash").alias("hash")).agg(F.min("scored_at").alias("indexed_at"))
-    j = ann.join(docs, "hash")
-    return j.select(
-        "hash", "announced_at", "indexed_at",
-        ((F.unix_micros("indexed_at") - F.unix_micros("announced_at")) / 1e6).alias("latency_seconds"),
-    )
+def announcement_to_index_latency(frames: DataFrame, decoded_with_time: DataFrame,
+                                  index_docs_normalized: DataFrame) -> DataFrame:
+    """Per announced hash that reached the topic: when it was announced, when its record
+    arrived on the topic, when its first document was written to the index, and both delays.
+
+    Each side is reduced to one row per lower-case hash before the joins.
+    """
+    def first(df: DataFrame, hash_col: str, time_col: str, name: str) -> DataFrame:
+        return df.filter(F.col(time_col).isNotNull() & F.col(hash_col).isNotNull()).groupBy(
+            F.lower(hash_col).alias("hash")).agg(F.min(time_col).alias(name))
+
+    ann = first(fr.pending_hashes(frames), "hash", "received_at", "announced_at")
+    topic = first(decoded_with_time, "hash", "timestamp", "topic_at")
+    indexed = first(index_docs_normalized, "hash", "indexed_at", "indexed_at")
 
+    def seconds(later: str, earlier: str):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
+
+    return ann.join(topic, "hash").join(indexed, "hash", "left").select(
+        "hash", "announced_at", "topic_at", "indexed_at",
+        seconds("topic_at", "announced_at").alias("topic_latency_seconds"),
+        seconds("indexed_at", "announced_at").alias("index_latency_seconds"),
+    )

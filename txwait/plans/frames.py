@@ -7,6 +7,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txwait.operators import activity as act
 from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
@@ -93,9 +94,11 @@ def announcement_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announcement_to_index_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay from a hash's first announcement to its first document in the index."""
+    """Delay from a hash's first announcement to its topic record and to its first index document."""
     index_docs = read_table(spark, data_dir, "index_docs")
-    return rs.announcement_to_index_latency(frames(spark, data_dir), docs.normalize_documents(index_docs))
+    return rs.announcement_to_index_latency(
+        frames(spark, data_dir), act.accepted_with_time(records(spark, data_dir)),
+        docs.normalize_documents(index_docs))
 
 
 def publish_transactions(spark: SparkSession, data_dir: str, path: str | None = None,

@@ -259,7 +259,8 @@ def stream_dedupe_by_hash(spark: SparkSession, data_dir: str, base: str | None =
     d = act.accepted_with_time(topic_stream(spark, data_dir, starting_offsets="earliest")).select(
         "partition", "offset", F.lower("hash").alias("hash"), "gas_price", "timestamp",
         F.unix_millis("timestamp").alias("_ts_ms")).withWatermark("timestamp", WATERMARK)
-    firsts = d.groupBy("hash").applyInPandasWithState(
+    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(st.DEDUPE_BUCKETS)))
+    firsts = d.groupBy("_bucket").applyInPandasWithState(
         st.first_copy_per_hash, st.DEDUPE_OUTPUT, st.DEDUPE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "unique")
     q = runner.file_sink(firsts, out, posixpath.join(base, "checkpoint"))

@@ -21,7 +21,8 @@ DEDUPE_HORIZON_MS = 10 * 60 * 1000  # copies of a hash within 10 minutes are one
 LATE_AFTER_US = 10 * 60 * 1_000_000  # records 10 minutes behind their partition are late
 
 DEDUPE_OUTPUT = "partition int, offset long, hash string, gas_price double"
-DEDUPE_STATE = "first_ms long"
+DEDUPE_STATE = "hashes array<string>, first_ms array<long>"
+DEDUPE_BUCKETS = 1024  # hash buckets keyed in state; each holds the hashes seen within the horizon
 
 LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lateness_seconds double"
 LATE_STATE = "max_us long"
@@ -31,23 +32,31 @@ DUE_STATE = "pending string"
 
 
 def first_copy_per_hash(key, batches, state):
-    """Emit the first delivery of a hash; drop copies while the hash is remembered.
+    """Emit the first delivery of each hash of a hash bucket; drop copies while it is remembered.
 
-    The hash is remembered until the watermark passes its first time plus
-    the horizon, so state stays bounded. Late first copies are still emitted:
-    unlike a watermark filter, no hash is lost.
+    State is keyed by a bucket of hashes and maps each remembered hash to the
+    event time of its first delivery. A hash is forgotten once the watermark
+    passes that time plus the horizon, so state stays bounded; the bucket's
+    timeout is set to the earliest such moment. Late first copies are still
+    emitted: unlike a watermark filter, no hash is lost.
     """
-    if state.hasTimedOut:
+    wm = state.getCurrentWatermarkMs()
+    seen: dict[str, int] = {}
+    if state.exists:
+        hashes, firsts = state.get
+        seen = {h: t for h, t in zip(hashes, firsts) if t + DEDUPE_HORIZON_MS >= wm}
+    parts = [b for b in batches if len(b)]
+    if parts:
+        pdf = pd.concat(parts, ignore_index=True).sort_values(["_ts_ms", "partition", "offset"], kind="stable")
+        firsts = pdf.drop_duplicates("hash", keep="first")
+        new = firsts[~firsts["hash"].isin(seen.keys())]
+        seen.update(zip(new["hash"], new["_ts_ms"].astype("int64").tolist()))
+        yield new[["partition", "offset", "hash", "gas_price"]]
+    if seen:
+        state.update((list(seen.keys()), [int(t) for t in seen.values()]))
+        state.setTimeoutTimestamp(max(min(seen.values()) + DEDUPE_HORIZON_MS, wm + 1))
+    else:
         state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty or state.exists:
-        return
-    first = pdf.sort_values(["_ts_ms", "partition", "offset"], kind="stable").head(1)
-    yield first[["partition", "offset", "hash", "gas_price"]]
-    first_ms = int(first["_ts_ms"].iloc[0])
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(max(first_ms + DEDUPE_HORIZON_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def late_in_partition(key, batches, state):
