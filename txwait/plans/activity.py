@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txwait.operators import activity as act
 from txwait.operators import topic_health as th
 from txwait.operators.transactions import decode_transactions
+from txwait.plans.topic import DECODED_RECORDS_SQL
 from txwait.plans.topic import records
 
 
@@ -93,3 +94,89 @@ def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records more than ten minutes behind the event time already seen in their partition."""
     return th.late_records(records(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables as views).
+
+UNIQUE_TRANSACTIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT lower(hash) AS lhash, *, count(*) OVER (PARTITION BY lower(hash)) AS deliveries,
+         row_number() OVER (PARTITION BY lower(hash) ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL
+) WHERE rn = 1
+"""
+
+DEDUPE_TRANSACTIONS_SQL = f"""
+SELECT lhash AS hash, "partition", "offset", "from", "to", value, gas_price, deliveries
+FROM ({UNIQUE_TRANSACTIONS_SQL}) u
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT lower(hash) AS hash, count(*) AS deliveries, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp, count(DISTINCT "partition") AS partitions
+FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL
+GROUP BY lower(hash) HAVING count(*) >= 2
+"""
+
+SENDER_ACTIVITY_SQL = f"""
+SELECT lower("from") AS sender, count(*) AS txs, sum(value) AS total_value,
+       avg(gas_price) AS avg_gas_price, max(gas_price) AS max_gas_price,
+       count(*) FILTER (WHERE "to" IS NULL) AS creations
+FROM ({UNIQUE_TRANSACTIONS_SQL}) u GROUP BY lower("from")
+"""
+
+TOP_SENDERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY txs DESC, sender) AS INTEGER) AS rank, sender, txs
+FROM ({SENDER_ACTIVITY_SQL}) a WHERE sender IS NOT NULL
+ORDER BY txs DESC, sender LIMIT 10
+"""
+
+TOP_RECIPIENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY txs DESC, recipient) AS INTEGER) AS rank, recipient, txs, total_value
+FROM (SELECT lower("to") AS recipient, count(*) AS txs, sum(value) AS total_value
+      FROM ({UNIQUE_TRANSACTIONS_SQL}) u WHERE "to" IS NOT NULL GROUP BY lower("to")) r
+ORDER BY txs DESC, recipient LIMIT 10
+"""
+
+CONTRACT_CREATIONS_SQL = f"""
+SELECT lhash AS hash, "from", value, gas_price FROM ({UNIQUE_TRANSACTIONS_SQL}) u WHERE "to" IS NULL
+"""
+
+GAS_PRICE_HISTOGRAM_SQL = f"""
+SELECT floor(gas_price / 5) * 5 AS band_gwei, count(*) AS txs
+FROM ({UNIQUE_TRANSACTIONS_SQL}) u GROUP BY 1
+"""
+
+HOURLY_GAS_PRICE_STATS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS txs, min(gas_price) AS min_gas_price,
+       avg(gas_price) AS avg_gas_price, max(gas_price) AS max_gas_price,
+       count(*) FILTER (WHERE gas_price = 0) AS zero_price
+FROM ({UNIQUE_TRANSACTIONS_SQL}) u GROUP BY 1
+"""
+
+MINED_AT_LOOKUP_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS txs, count(*) FILTER (WHERE mined) AS mined,
+       count(*) FILTER (WHERE mined) / count(*) AS share
+FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL GROUP BY 1
+"""
+
+LATE_RECORDS_SQL = """
+SELECT "partition", "offset", "timestamp", lateness_seconds FROM (
+  SELECT *, epoch_us(max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - "timestamp") / 1e6 AS lateness_seconds
+  FROM tx_records
+) WHERE lateness_seconds > 600
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE lateness_seconds > 600) AS late
+FROM (
+  SELECT *, epoch_us(max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - "timestamp") / 1e6 AS lateness_seconds
+  FROM tx_records
+) GROUP BY "partition"
+"""

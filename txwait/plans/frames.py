@@ -11,7 +11,7 @@ from txwait.operators import activity as act
 from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
-from txwait.plans.activity import unique_transactions
+from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
 from txwait.plans.topic import records
 from txwait.sources.tables import read_table
 from txwait.sources.topic import publish_records
@@ -129,3 +129,105 @@ def ingest_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ingest_frames_to_topic, failing first on any error or malformed frame."""
     return fr.strict_published_transactions(frames(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables as views).
+
+CLASSIFIED_FRAMES_SQL = """
+SELECT frame_no, received_at, frame, valid, is_obj,
+  CASE WHEN NOT is_obj THEN 'malformed'
+       WHEN json_exists(frame, '$.error') THEN 'error'
+       WHEN json_exists(frame, '$.params') THEN
+            CASE WHEN coalesce(json_type(frame, '$.params.result'), '') = 'VARCHAR' THEN 'notification' ELSE 'malformed' END
+       WHEN json_exists(frame, '$.result') THEN 'result'
+       ELSE 'other' END AS kind
+FROM (
+  SELECT *, CASE WHEN valid THEN json_type(frame) = 'OBJECT' ELSE false END AS is_obj
+  FROM (SELECT *, coalesce(json_valid(frame), false) AS valid FROM rpc_frames)
+)
+"""
+
+READ_RPC_FRAMES_SQL = "SELECT frame_no, received_at, frame FROM rpc_frames"
+
+CLASSIFY_FRAMES_SQL = f"SELECT frame_no, kind FROM ({CLASSIFIED_FRAMES_SQL}) c"
+
+RPC_ERRORS_SQL = f"""
+SELECT frame_no, received_at,
+  CASE WHEN json_type(frame, '$.error.code') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(frame, '$.error.code') AS INTEGER) END AS code,
+  json_extract_string(frame, '$.error.message') AS message
+FROM ({CLASSIFIED_FRAMES_SQL}) c WHERE kind = 'error'
+"""
+
+PENDING_HASHES_SQL = f"""
+SELECT frame_no, received_at,
+  CASE WHEN json_type(frame, '$.params.subscription') = 'VARCHAR'
+       THEN json_extract_string(frame, '$.params.subscription') END AS subscription,
+  json_extract_string(frame, '$.params.result') AS hash
+FROM ({CLASSIFIED_FRAMES_SQL}) c WHERE kind = 'notification'
+"""
+
+TRANSACTION_RESULTS_SQL = f"""
+SELECT frame_no, received_at, CAST(json_extract(frame, '$.result') AS VARCHAR) AS result,
+  CASE WHEN json_type(frame, '$.result.hash') = 'VARCHAR' THEN json_extract_string(frame, '$.result.hash') END AS hash
+FROM ({CLASSIFIED_FRAMES_SQL}) c WHERE kind = 'result' AND json_type(frame, '$.result') = 'OBJECT'
+"""
+
+MALFORMED_FRAMES_SQL = f"""
+SELECT frame_no, received_at, frame,
+  CASE WHEN NOT valid THEN 'invalid_json' WHEN NOT is_obj THEN 'not_object'
+       ELSE 'notification_result_not_string' END AS reason
+FROM ({CLASSIFIED_FRAMES_SQL}) c WHERE kind = 'malformed'
+"""
+
+FRAME_KIND_COUNTS_SQL = f"""
+SELECT date_trunc('hour', received_at) AS hour, kind, count(*) AS frames
+FROM ({CLASSIFIED_FRAMES_SQL}) c GROUP BY 1, 2
+"""
+
+ERROR_CODES_SUMMARY_SQL = f"""
+SELECT code, count(*) AS frames, count(DISTINCT message) AS messages,
+       min(received_at) AS first_at, max(received_at) AS last_at
+FROM ({RPC_ERRORS_SQL}) e GROUP BY code
+"""
+
+LOOKUPS_DUE_SQL = f"""
+SELECT frame_no, hash, received_at + INTERVAL 30 SECOND AS due_at
+FROM ({PENDING_HASHES_SQL}) p
+WHERE received_at IS NOT NULL AND received_at + INTERVAL 30 SECOND <= now()
+"""
+
+ANNOUNCEMENT_REPEATS_SQL = f"""
+SELECT lower(hash) AS hash, count(*) AS announcements, min(received_at) AS first_at, max(received_at) AS last_at
+FROM ({PENDING_HASHES_SQL}) p GROUP BY lower(hash) HAVING count(*) >= 2
+"""
+
+LOOKUP_LATENCY_SQL = f"""
+WITH ann AS (
+  SELECT lower(hash) AS hash, min(received_at) AS announced_at
+  FROM ({PENDING_HASHES_SQL}) p WHERE received_at IS NOT NULL GROUP BY 1
+), res AS (
+  SELECT lower(hash) AS hash, received_at AS answered_at
+  FROM ({TRANSACTION_RESULTS_SQL}) r WHERE received_at IS NOT NULL AND hash IS NOT NULL
+)
+SELECT ann.hash, announced_at, min(answered_at) AS answered_at,
+       epoch_us(min(answered_at) - announced_at) / 1e6 AS latency_seconds
+FROM ann JOIN res ON ann.hash = res.hash AND answered_at >= announced_at
+GROUP BY ann.hash, announced_at
+"""
+
+RESOLVE_ANNOUNCED_HASHES_SQL = f"""
+SELECT p.frame_no, p.received_at, p.hash, u."from", u."to", u.value, u.gas_price
+FROM ({PENDING_HASHES_SQL}) p JOIN ({UNIQUE_TRANSACTIONS_SQL}) u ON lower(p.hash) = u.lhash
+"""
+
+UNRESOLVED_HASHES_SQL = f"""
+SELECT lower(hash) AS hash, count(*) AS announcements, min(received_at) AS first_received_at
+FROM ({PENDING_HASHES_SQL}) p
+WHERE lower(hash) NOT IN (
+  SELECT lower(json_extract_string(value, '$.hash')) FROM tx_records
+  WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.hash') = 'VARCHAR')
+GROUP BY lower(hash)
+"""

@@ -65,3 +65,42 @@ def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime
     if tombstones_path:
         docs.superseded_documents(existing, merged).write.mode("overwrite").parquet(tombstones_path)
     return merged
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables as views).
+
+NORMALIZED_DOCUMENTS_SQL = """
+SELECT doc_id, indexed_at,
+  json_extract_string(doc, '$.from') AS "from", json_extract_string(doc, '$.to') AS "to",
+  json_extract_string(doc, '$.hash') AS hash,
+  TRY_CAST(json_extract(doc, '$.value') AS DOUBLE) AS value,
+  CASE WHEN json_type(doc, '$.gas_price') = 'OBJECT'
+       THEN TRY_CAST(json_extract(doc, '$.gas_price.values[0]') AS DOUBLE)
+       ELSE TRY_CAST(json_extract(doc, '$.gas_price') AS DOUBLE) END AS gas_price,
+  TRY_CAST(json_extract(doc, '$.expected_time') AS DOUBLE) AS expected_time,
+  TRY_CAST(json_extract_string(doc, '$.timestamp') AS TIMESTAMPTZ) AS scored_at
+FROM index_docs
+"""
+
+DEDUPE_INDEX_DOCUMENTS_SQL = f"""
+SELECT hash, doc_id, scored_at, dropped FROM (
+  SELECT hash, doc_id, scored_at, count(*) OVER (PARTITION BY hash) - 1 AS dropped,
+         row_number() OVER (PARTITION BY hash ORDER BY scored_at DESC NULLS LAST,
+                            indexed_at DESC NULLS LAST, doc_id DESC) AS rn
+  FROM ({NORMALIZED_DOCUMENTS_SQL}) n
+) WHERE rn = 1
+"""
+
+INDEX_DUPLICATES_REPORT_SQL = f"""
+SELECT hash, count(*) AS docs, list(doc_id ORDER BY doc_id) AS doc_ids
+FROM ({NORMALIZED_DOCUMENTS_SQL}) n GROUP BY hash HAVING count(*) >= 2
+"""
+
+HOURLY_WAIT_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', scored_at) AS hour, count(*) AS docs,
+       avg(expected_time) AS avg_expected_time, min(expected_time) AS min_expected_time,
+       max(expected_time) AS max_expected_time, avg(gas_price) AS avg_gas_price,
+       count(*) FILTER (WHERE expected_time < 0) AS negative
+FROM ({NORMALIZED_DOCUMENTS_SQL}) n GROUP BY 1
+"""

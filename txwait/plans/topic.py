@@ -97,3 +97,66 @@ def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded transactions, failing on the first rejected record."""
     return tx.strict_decode_transactions(records(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names. They restate the rules in SQL (JSON functions,
+# hexadecimal casts), so tests can compare the Spark jobs with them.
+
+DECODED_RECORDS_SQL = r"""
+WITH parsed AS (
+  SELECT "partition", "offset", "timestamp", value AS text,
+         CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+  FROM tx_records
+), fields AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(text, '$.hash') END AS hash_type,
+    CASE WHEN is_obj THEN json_extract_string(text, '$.hash') END AS hash,
+    CASE WHEN is_obj THEN json_extract_string(text, '$.from') END AS "from",
+    CASE WHEN is_obj THEN json_extract_string(text, '$.to') END AS "to",
+    CASE WHEN is_obj THEN json_extract_string(text, '$.gasPrice') END AS gp,
+    CASE WHEN is_obj THEN json_extract_string(text, '$.value') END AS val,
+    CASE WHEN is_obj THEN coalesce(json_type(text, '$.blockNumber'), 'NULL') <> 'NULL' ELSE false END AS mined
+  FROM parsed
+), digits AS (
+  SELECT *,
+    regexp_full_match(coalesce(gp, ''), '0x[0-9a-fA-F]+') AS gp_hex,
+    ltrim(lower(substr(gp, 3)), '0') AS gp_digits,
+    regexp_full_match(coalesce(val, ''), '0x[0-9a-fA-F]+') AS val_hex,
+    ltrim(lower(substr(val, 3)), '0') AS val_digits
+  FROM fields
+), numbers AS (
+  SELECT *,
+    CASE WHEN gp_hex AND length(gp_digits) <= 16
+         THEN CASE WHEN gp_digits = '' THEN 0 ELSE TRY_CAST('0x' || gp_digits AS UBIGINT) END END AS gas_wei,
+    CASE WHEN val_hex AND length(val_digits) <= 64 THEN lpad(val_digits, 64, '0') END AS val64
+  FROM digits
+)
+SELECT "partition", "offset", "timestamp", text, "from", "to", hash, mined,
+  CAST(gas_wei // 1000000000 AS DOUBLE) AS gas_price,
+  (CAST(('0x' || substr(val64, 1, 16))::UBIGINT AS DOUBLE) * pow(2, 192)
+   + CAST(('0x' || substr(val64, 17, 16))::UBIGINT AS DOUBLE) * pow(2, 128)
+   + CAST(('0x' || substr(val64, 33, 16))::UBIGINT AS DOUBLE) * pow(2, 64)
+   + CAST(('0x' || substr(val64, 49, 16))::UBIGINT AS DOUBLE)) / 1e18 AS value,
+  CASE WHEN text IS NULL THEN 'null_value'
+       WHEN NOT is_obj THEN 'not_object'
+       WHEN coalesce(hash_type, '') <> 'VARCHAR' THEN 'missing_hash'
+       WHEN gas_wei IS NULL OR gas_wei >= 9223372036854775808 THEN 'bad_gas_price'
+       WHEN val64 IS NULL THEN 'bad_value' END AS reason
+FROM numbers
+"""
+
+MESSAGE_VALUES_SQL = 'SELECT "partition", "offset", value FROM tx_records'
+
+READ_TRANSACTION_TOPIC_SQL = 'SELECT "partition", "offset", "timestamp", "key", value FROM tx_records'
+
+DECODE_TRANSACTIONS_SQL = f"""
+SELECT "partition", "offset", "from", "to", hash, value, gas_price
+FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL
+"""
+
+TRANSACTION_REJECTS_SQL = f"""
+SELECT "partition", "offset", text AS value, reason
+FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NOT NULL
+"""

@@ -137,3 +137,86 @@ def fit_model_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs("_e")).alias("mae"), F.sqrt(F.avg(F.col("_e") ** 2)).alias("rmse"))
     return fits.join(stats, "snapshot_id").select(
         "snapshot_id", "fetched_at", F.col("n_rows").cast("bigint"), "slope", "intercept", "mae", "rmse")
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables as views).
+
+SNAPSHOT_ELEMENTS_SQL = r"""
+WITH readable AS (
+  SELECT snapshot_id, fetched_at, body FROM training_snapshots
+  WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
+), elements AS (
+  SELECT snapshot_id, fetched_at, CAST(i AS INTEGER) AS row_no, json_extract(body, '$[' || i || ']') AS el
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM readable)
+), typed AS (
+  SELECT *, json_type(el) = 'OBJECT' AS is_obj,
+         json_type(el, '$.gasprice') AS gp_t, json_type(el, '$.expectedTime') AS et_t,
+         json_extract_string(el, '$.gasprice') AS gp_s, json_extract_string(el, '$.expectedTime') AS et_s
+  FROM elements
+), nums AS (
+  SELECT *,
+    CASE WHEN gp_t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(gp_s AS DOUBLE)
+         WHEN gp_t = 'VARCHAR' AND regexp_full_match(gp_s, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(gp_s) AS DOUBLE) END AS gp,
+    CASE WHEN et_t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(et_s AS DOUBLE)
+         WHEN et_t = 'VARCHAR' AND regexp_full_match(et_s, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(et_s) AS DOUBLE) END AS et
+  FROM typed
+)
+SELECT snapshot_id, fetched_at, row_no,
+  CASE WHEN isfinite(gp) THEN gp END AS gasprice, CASE WHEN isfinite(et) THEN et END AS expected_time,
+  CASE WHEN NOT is_obj THEN 'not_object'
+       WHEN coalesce(gp_t, 'NULL') = 'NULL' THEN 'missing_field'
+       WHEN gp IS NULL OR NOT isfinite(gp) THEN 'not_numeric'
+       WHEN coalesce(et_t, 'NULL') = 'NULL' THEN 'missing_field'
+       WHEN et IS NULL OR NOT isfinite(et) THEN 'not_numeric' END AS reason
+FROM nums
+"""
+
+INGEST_TRAINING_SNAPSHOTS_SQL = f"""
+SELECT snapshot_id, fetched_at, row_no, gasprice, expected_time
+FROM ({SNAPSHOT_ELEMENTS_SQL}) e WHERE reason IS NULL
+"""
+
+TRAINING_REJECTS_SQL = f"""
+SELECT snapshot_id, CAST(NULL AS INTEGER) AS row_no,
+       CASE WHEN http_status <> 200 THEN 'http_status' ELSE 'bad_body' END AS reason
+FROM training_snapshots
+WHERE http_status <> 200 OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'ARRAY'
+UNION ALL
+SELECT snapshot_id, row_no, reason FROM ({SNAPSHOT_ELEMENTS_SQL}) e WHERE reason IS NOT NULL
+"""
+
+SNAPSHOT_QUALITY_SQL = f"""
+SELECT s.snapshot_id, s.fetched_at, s.http_status,
+  CASE WHEN s.http_status = 200 AND coalesce(json_valid(s.body), false) AND json_type(s.body) = 'ARRAY'
+       THEN CAST(json_array_length(s.body) AS BIGINT) END AS elements,
+  coalesce(v.valid, 0) AS valid,
+  CASE WHEN s.http_status = 200 AND coalesce(json_valid(s.body), false) AND json_type(s.body) = 'ARRAY'
+       THEN CAST(json_array_length(s.body) AS BIGINT) - coalesce(v.valid, 0) END AS rejected,
+  coalesce(s.http_status = 200 AND coalesce(json_valid(s.body), false) AND json_type(s.body) = 'ARRAY'
+           AND coalesce(v.valid, 0) >= 1, false) AS usable
+FROM training_snapshots s
+LEFT JOIN (SELECT snapshot_id, count(*) FILTER (WHERE reason IS NULL) AS valid
+           FROM ({SNAPSHOT_ELEMENTS_SQL}) e GROUP BY snapshot_id) v USING (snapshot_id)
+"""
+
+FIT_MODEL_PER_SNAPSHOT_SQL = f"""
+WITH rows AS ({INGEST_TRAINING_SNAPSHOTS_SQL}),
+stats AS (
+  SELECT snapshot_id, fetched_at, count(*) AS n_rows, avg(gasprice) AS mx, avg(expected_time) AS my,
+         stddev_pop(gasprice) AS sx, stddev_pop(expected_time) AS sy,
+         covar_pop(gasprice, expected_time) AS cxy
+  FROM rows GROUP BY snapshot_id, fetched_at
+), fits AS (
+  SELECT *, CASE WHEN sx = 0 OR sy = 0 THEN 0.0
+                 ELSE sign(cxy / sx) * greatest(abs(cxy / sx) - 0.24, 0) / (sx * (1 + 0.06 / sy)) END AS slope
+  FROM stats
+)
+SELECT f.snapshot_id, f.fetched_at, f.n_rows, f.slope, f.my - f.slope * f.mx AS intercept,
+       avg(abs(r.expected_time - (f.my - f.slope * f.mx + f.slope * r.gasprice))) AS mae,
+       sqrt(avg(pow(r.expected_time - (f.my - f.slope * f.mx + f.slope * r.gasprice), 2))) AS rmse
+FROM fits f JOIN rows r USING (snapshot_id)
+GROUP BY f.snapshot_id, f.fetched_at, f.n_rows, f.slope, f.mx, f.my
+"""
