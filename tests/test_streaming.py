@@ -71,8 +71,9 @@ def test_restart_scoring_indexes_each_record_once(spark, data_dir, tmp_path):
     exp = [(r["partition"], r["offset"]) for r in tx.decode_transactions(read_table(spark, data_dir, "tx_records")).collect()]
     assert len(keys) == len(set(keys)) and sorted(keys) == sorted(exp)
     assert out.select(F.countDistinct("timestamp")).first()[0] >= 1
-    rejects = spark.read.parquet(posixpath.join(str(tmp_path / "run"), "rejects")).count()
-    assert rejects == 2
+    written = spark.read.parquet(posixpath.join(str(tmp_path / "run"), "documents"))
+    rejected = written.filter(F.col("outcome") == "rejected").collect()
+    assert sorted(r["reason"] for r in rejected) == ["not_object", "null_value"]
 
 
 def test_dedupe_stream_keeps_late_first_copies(spark, data_dir, tmp_path):

@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = b.getOrCreate()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    find_job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+    find_job(args.job)(spark, args.data_dir).write.parquet(args.output_dir)
     spark.stop()
 
 

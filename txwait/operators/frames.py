@@ -169,6 +169,29 @@ def published_of(c: DataFrame) -> DataFrame:
     return results_of(c).select("frame_no", F.lit(None).cast("string").alias("key"), F.col("result").alias("value"))
 
 
+def routed_frames(c: DataFrame) -> DataFrame:
+    """Classified frames routed to one output each: 'topic' (a transaction to publish),
+    'errors' or 'quarantine'; other frames are dropped.
+
+    One table for all three keeps a streaming ingest to a single exactly-once sink.
+    """
+    res = js.field(F.col("_v"), "result")
+    is_pub = (F.col("kind") == "result") & js.is_object(res)
+    output = (F.when(is_pub, F.lit("topic")).when(F.col("kind") == "error", F.lit("errors"))
+              .when(F.col("kind") == "malformed", F.lit("quarantine")))
+    code = js.path(F.col("_v"), "$.error.code")
+    is_err = F.col("kind") == "error"
+    return c.select(
+        "frame_no", "received_at", output.alias("output"),
+        F.lit(None).cast("string").alias("key"),
+        F.when(is_pub, js.to_json_text(res)).alias("value"),
+        F.when(is_err & js.is_integer(code), F.try_variant_get(code, "$", "int")).alias("code"),
+        F.when(is_err, js.as_text(js.path(F.col("_v"), "$.error.message"))).alias("message"),
+        F.when(F.col("kind") == "malformed", F.col("frame")).alias("frame"),
+        F.when(F.col("kind") == "malformed", malformed_reason(F.col("_v"))).alias("reason"),
+    ).filter(F.col("output").isNotNull())
+
+
 def published_transactions(frames: DataFrame) -> DataFrame:
     """Frames to publish on the transaction topic: key null, value the result object as JSON."""
     return published_of(classified(frames))

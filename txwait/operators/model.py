@@ -82,10 +82,10 @@ def fit_mllib(training: DataFrame, price_col: str = "gasprice",
 
 def fit_wait_model(training: DataFrame, price_col: str = "gasprice", label_col: str = "expectedTime",
                    save_to: str | None = None) -> WaitModel:
-    """Fit the wait model and optionally save the MLlib model to ``save_to``."""
+    """Fit the wait model and optionally save the MLlib model to ``save_to`` (a new path)."""
     m, n = fit_mllib(training, price_col, label_col)
     if save_to:
-        m.write().overwrite().save(save_to)
+        m.write().save(save_to)
     return WaitModel(float(m.coefficients[0]), float(m.intercept), n)
 
 

@@ -50,9 +50,10 @@ def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime
                          merged_path: str | None = None, tombstones_path: str | None = None) -> DataFrame:
     """Merge newly scored documents into the index so each hash has one current document.
 
-    With ``merged_path`` the merged index is written there (overwrite, so a
-    rerun with the same input changes nothing); with ``tombstones_path`` the
-    superseded doc ids are written there.
+    The merge is deterministic for a given input and ``as_of``, so a rerun
+    gives the same index. With ``merged_path`` the merged index is written
+    there as a new table (the path must not exist yet); with
+    ``tombstones_path`` the superseded doc ids are written there.
     """
     existing = index_docs(spark, data_dir)
     new = index_documents(spark, data_dir, as_of)
@@ -60,10 +61,10 @@ def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime
         "partition", "offset", "doc", js.as_text(js.field(F.col("_d"), "hash")).alias("hash"))
     merged = docs.upsert_by_hash(existing, new)
     if merged_path:
-        merged.write.mode("overwrite").parquet(merged_path)
+        merged.write.parquet(merged_path)
         merged = spark.read.parquet(merged_path)
     if tombstones_path:
-        docs.superseded_documents(existing, merged).write.mode("overwrite").parquet(tombstones_path)
+        docs.superseded_documents(existing, merged).write.parquet(tombstones_path)
     return merged
 
 

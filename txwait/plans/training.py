@@ -42,14 +42,14 @@ def ingest_training_snapshots(spark: SparkSession, data_dir: str, rows_path: str
     """Validated training rows of every readable snapshot.
 
     With ``rows_path``/``rejects_path`` the rows and the rejects are written
-    there (Parquet, overwritten, so a rerun gives the same tables).
+    there as new Parquet tables (the paths must not exist yet).
     """
     s = snapshots(spark, data_dir)
     rows = tr.training_rows(s)
     if rejects_path:
-        tr.training_rejects(s).write.mode("overwrite").parquet(rejects_path)
+        tr.training_rejects(s).write.parquet(rejects_path)
     if rows_path:
-        rows.write.mode("overwrite").parquet(rows_path)
+        rows.write.parquet(rows_path)
         return spark.read.parquet(rows_path)
     return rows
 
@@ -109,7 +109,7 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
     s = snapshots(spark, data_dir)
     sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
     if rejects_path:
-        tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.mode("overwrite").parquet(rejects_path)
+        tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.parquet(rejects_path)
     path = model_path or posixpath.join(run_dir(spark, "wait-model"), "model")
     training = tr.read_training_table(s, sid)
     m = mdl.fit_wait_model(training, save_to=path)
@@ -119,7 +119,7 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
         F.lit(sid).cast("bigint").alias("snapshot_id"), F.lit(m.n_rows).cast("bigint").alias("n_rows"),
         F.lit(m.slope).alias("slope"), F.lit(m.intercept).alias("intercept"), "*")
     if report_path:
-        report.write.mode("overwrite").json(report_path)
+        report.write.json(report_path)
     return report
 
 

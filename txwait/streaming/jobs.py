@@ -51,26 +51,31 @@ def frame_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def scored_stream(records: DataFrame, model: WaitModel) -> DataFrame:
-    """Decoded records with reject_reason, expected_time, batch timestamp and document."""
+    """Every record decoded and scored, with its document, or with the reason it was rejected.
+
+    ``outcome`` is 'scored' or 'rejected'; ``record`` keeps the text of rejected records.
+    """
     d = tx.decode_records(records, keep=())
     d = d.withColumn("expected_time", model.predict(F.col("gas_price")))
     d = docs.stamp_processing_time(d)
-    return d.withColumn("doc", F.when(F.col("reject_reason").isNull(), docs.document_json()))
+    ok = F.col("reject_reason").isNull()
+    return d.select(
+        *SCORED_STREAM_COLUMNS,
+        F.when(ok, docs.document_json()).alias("doc"),
+        F.when(~ok, F.col("value_text_")).alias("record"),
+        F.col("reject_reason").alias("reason"),
+        F.when(ok, F.lit("scored")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
 
 
-def _scoring_handler(out_path: str, rejects_path: str, target: str | None, options: dict | None):
+def _index_handler(target: str, options: dict | None, rejects_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            ok = batch.filter(F.col("reject_reason").isNull())
-            runner.write_batch(ok.select(*SCORED_STREAM_COLUMNS, "doc"), out_path, batch_id)
-            runner.write_batch(batch.filter(F.col("reject_reason").isNotNull()).select(
-                "partition", "offset", F.col("value_text_").alias("value"),
-                F.col("reject_reason").alias("reason")), rejects_path, batch_id)
-            if target:
-                idx.write_documents(ok, target=target, options=options)
+            idx.write_documents(batch.filter(F.col("outcome") == "scored"), target=target, options=options)
+            runner.append_batch(batch.filter(F.col("outcome") == "rejected"), rejects_path, batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -80,14 +85,26 @@ def start_scoring(spark: SparkSession, data_dir: str, base: str, model: WaitMode
                   kafka_options: dict | None = None, starting_offsets: str = "latest",
                   target: str | None = None, options: dict | None = None,
                   trigger: dict | None = None, max_per_trigger: int | None = None):
-    """Start the scoring stream writing documents and rejects under ``base``."""
+    """Start the scoring stream.
+
+    Offline, scored documents and rejected records go through the file sink
+    to ``<base>/documents`` (partitioned by ``outcome``), exactly once. With an
+    index ``target`` the documents are appended to the index per micro-batch
+    (at least once: a replayed batch is indexed again, as documents carry no
+    id) and the rejects go to ``<base>/rejects``.
+    """
     stream = scored_stream(topic_stream(spark, data_dir, kafka_options, starting_offsets, max_per_trigger), model)
-    handler = _scoring_handler(posixpath.join(base, "documents"), posixpath.join(base, "rejects"), target, options)
-    return runner.foreach_batch_sink(stream, handler, posixpath.join(base, "checkpoint"), trigger=trigger)
+    checkpoint = posixpath.join(base, "checkpoint")
+    if target:
+        handler = _index_handler(target, options, posixpath.join(base, "rejects"))
+        return runner.foreach_batch_sink(stream, handler, checkpoint, trigger=trigger)
+    return runner.file_sink(stream, posixpath.join(base, "documents"), checkpoint, trigger,
+                            partition_by=("outcome",))
 
 
 def _read_scored(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(base, "documents")).select(*SCORED_STREAM_COLUMNS)
+    out = spark.read.parquet(posixpath.join(base, "documents"))
+    return out.filter(F.col("outcome") == "scored").select(*SCORED_STREAM_COLUMNS)
 
 
 def score_topic_to_index(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -102,6 +119,8 @@ def score_topic_to_index(spark: SparkSession, data_dir: str, kafka_options: dict
     base = base or run_dir(spark, "score-stream")
     q = start_scoring(spark, data_dir, base, m, kafka_options, starting_offsets, target, options)
     runner.await_completion(q)
+    if target:
+        return scored_stream(topic_stream(spark, data_dir, kafka_options, starting_offsets), m).limit(0)
     return _read_scored(spark, base)
 
 
@@ -135,18 +154,14 @@ def stream_classify_frames(spark: SparkSession, data_dir: str, base: str | None
     return spark.read.parquet(out)
 
 
-def _ingest_handler(topic_path: str, errors_path: str, quarantine_path: str, kafka_options: dict | None):
+def _publish_handler(kafka_options: dict, side_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        c = fr.classified(batch).persist()
+        batch = batch.persist()
         try:
-            published = fr.published_of(c)
-            runner.write_batch(published, topic_path, batch_id)
-            if kafka_options:
-                publish_records(published, kafka_options=kafka_options)
-            runner.write_batch(fr.errors_of(c), errors_path, batch_id)
-            runner.write_batch(fr.quarantine_of(c), quarantine_path, batch_id)
+            publish_records(batch.filter(F.col("output") == "topic"), kafka_options=kafka_options)
+            runner.append_batch(batch.filter(F.col("output") != "topic"), side_path, batch_id)
         finally:
-            c.unpersist()
+            batch.unpersist()
     return handle
 
 
@@ -154,18 +169,31 @@ def ingest_frames_to_topic(spark: SparkSession, data_dir: str, kafka_options: di
                            base: str | None = None) -> DataFrame:
     """Read the frame log as a stream, publish every looked-up transaction, set errors aside.
 
-    Per micro-batch: results holding a transaction object are published as
-    keyless records; error frames go to an errors table; malformed frames to
-    a quarantine. Nothing stops the job. Returns frame_no, key, value of the
-    published records.
+    Results holding a transaction object are published as keyless records;
+    error frames go to an errors table and malformed frames to a quarantine,
+    and nothing stops the job. Offline all three go through the file sink to
+    ``<base>/frames`` (partitioned by ``output``: topic, errors, quarantine),
+    exactly once. With ``kafka_options`` the records are published to the
+    topic per micro-batch (at least once) and the rest goes to ``<base>/side``.
+    Returns frame_no, key, value of the published records.
     """
     base = base or run_dir(spark, "ingest-stream")
-    topic_path = posixpath.join(base, "topic")
-    handler = _ingest_handler(topic_path, posixpath.join(base, "errors"), posixpath.join(base, "quarantine"),
-                              kafka_options)
-    q = runner.foreach_batch_sink(frame_stream(spark, data_dir), handler, posixpath.join(base, "checkpoint"))
+    routed = fr.routed_frames(fr.classified(frame_stream(spark, data_dir)))
+    checkpoint = posixpath.join(base, "checkpoint")
+    if kafka_options:
+        q = runner.foreach_batch_sink(routed, _publish_handler(kafka_options, posixpath.join(base, "side")),
+                                      checkpoint)
+        runner.await_completion(q)
+        return fr.published_transactions(read_table_frames(spark, data_dir))
+    out = posixpath.join(base, "frames")
+    q = runner.file_sink(routed, out, checkpoint, partition_by=("output",))
     runner.await_completion(q)
-    return spark.read.parquet(topic_path).select("frame_no", "key", "value")
+    return spark.read.parquet(out).filter(F.col("output") == "topic").select("frame_no", "key", "value")
+
+
+def read_table_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frame log as a batch table."""
+    return spark.read.schema(RPC_FRAME).parquet(table_path(data_dir, "rpc_frames"))
 
 
 def stream_lookups_due(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -194,7 +222,7 @@ def stream_frame_kind_counts(spark: SparkSession, data_dir: str, base: str | Non
     out = posixpath.join(base, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, out, batch_id)
+        runner.append_batch(batch, out, batch_id)
 
     q = runner.foreach_batch_sink(counts, handle, posixpath.join(base, "checkpoint"), output_mode="update")
     runner.await_completion(q)

@@ -27,9 +27,14 @@ def batch_folder(path: str, batch_id: int) -> str:
     return posixpath.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch's rows under its batch id.
+
+    A batch replayed after a failure is appended again with the same rows, so
+    only readers that keep one row per key and batch (``latest_per_key``) may
+    use such a folder; append-only results go through ``file_sink``.
+    """
+    df.write.mode("append").parquet(batch_folder(path, batch_id))
 
 
 def foreach_batch_sink(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -73,7 +78,11 @@ def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """For an update-mode sink of per-batch folders: the last written row of every key."""
+    """For an update-mode sink of per-batch folders: the last written row of every key.
+
+    Rows of the latest batch win; a replayed batch's repeated rows are equal,
+    so which copy is kept does not matter.
+    """
     df = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", BATCH_COLUMN)
