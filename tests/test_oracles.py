@@ -81,7 +81,7 @@ def _rows(records, columns, json_cols):
     return sorted((tuple(_norm(r[c], c in json_cols) for c in columns) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return str(data_root / request.param)
 
