@@ -66,6 +66,7 @@ def top_k(df: DataFrame, k: int, order: list, cols: list[str]) -> DataFrame:
     so only k rows per partition travel.
     """
     top = df.orderBy(*order).limit(k)
+    # The rank is numbered over the k rows left after the limit, in one partition.
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
 

@@ -67,8 +67,11 @@ def wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = Non
     if key not in _FITTED or save_to:
         s = snapshots(spark, data_dir)
         sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
-        training = tr.read_training_table(s, sid)
-        _FITTED[key] = (sid, mdl.fit_wait_model(training, save_to=save_to))
+        training = tr.read_training_table(s, sid).persist()
+        try:
+            _FITTED[key] = (sid, mdl.fit_wait_model(training, save_to=save_to))
+        finally:
+            training.unpersist()
     return _FITTED[key]
 
 
@@ -111,13 +114,20 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
     if rejects_path:
         tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.parquet(rejects_path)
     path = model_path or posixpath.join(run_dir(spark, "wait-model"), "model")
-    training = tr.read_training_table(s, sid)
-    m = mdl.fit_wait_model(training, save_to=path)
+    # One snapshot's rows (tens to hundreds): kept in memory for the count, the
+    # fit and the metrics instead of parsing the snapshot body three times.
+    training = tr.read_training_table(s, sid).persist()
+    try:
+        m = mdl.fit_wait_model(training, save_to=path)
+        metrics = mdl.in_sample_metrics(training, m).first().asDict()
+    finally:
+        training.unpersist()
     _FITTED[(spark.sparkContext.applicationId, data_dir, snapshot_id)] = (sid, m)
-    metrics = mdl.in_sample_metrics(training, m)
-    report = metrics.select(
-        F.lit(sid).cast("bigint").alias("snapshot_id"), F.lit(m.n_rows).cast("bigint").alias("n_rows"),
-        F.lit(m.slope).alias("slope"), F.lit(m.intercept).alias("intercept"), "*")
+    report = spark.createDataFrame(
+        [(sid, m.n_rows, m.slope, m.intercept, metrics["explained_variance"], metrics["degrees_of_freedom"],
+          metrics["mae"], metrics["mse"], metrics["rmse"])],
+        "snapshot_id bigint, n_rows bigint, slope double, intercept double, explained_variance double, "
+        "degrees_of_freedom bigint, mae double, mse double, rmse double")
     if report_path:
         report.write.json(report_path)
     return report

@@ -281,13 +281,20 @@ def stream_stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str |
 # ------------------------------------------------------------------ topic state
 
 
+def dedupe_buckets(spark: SparkSession) -> int:
+    """Hash buckets of the deduplication state: a few per shuffle partition, so every
+    reducer holds state and each Python call handles a vectorised batch of hashes."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, st.BUCKETS_PER_SHUFFLE_PARTITION * parts)
+
+
 def stream_dedupe_by_hash(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Repeated deliveries dropped within a ten-minute event-time horizon, with bounded state."""
     base = base or run_dir(spark, "dedupe-stream")
     d = act.accepted_with_time(topic_stream(spark, data_dir, starting_offsets="earliest")).select(
         "partition", "offset", F.lower("hash").alias("hash"), "gas_price", "timestamp",
         F.unix_millis("timestamp").alias("_ts_ms")).withWatermark("timestamp", WATERMARK)
-    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(st.DEDUPE_BUCKETS)))
+    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(dedupe_buckets(spark))))
     firsts = d.groupBy("_bucket").applyInPandasWithState(
         st.first_copy_per_hash, st.DEDUPE_OUTPUT, st.DEDUPE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "unique")

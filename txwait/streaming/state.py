@@ -22,7 +22,7 @@ LATE_AFTER_US = 10 * 60 * 1_000_000  # records 10 minutes behind their partition
 
 DEDUPE_OUTPUT = "partition int, offset long, hash string, gas_price double"
 DEDUPE_STATE = "hashes array<string>, first_ms array<long>"
-DEDUPE_BUCKETS = 1024  # hash buckets keyed in state; each holds the hashes seen within the horizon
+BUCKETS_PER_SHUFFLE_PARTITION = 4  # hash buckets keyed in state, per shuffle partition
 
 LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lateness_seconds double"
 LATE_STATE = "max_us long"
