@@ -125,3 +125,21 @@ def test_default_snapshot_is_latest_usable(spark):
     with pytest.raises(tr.NoUsableSnapshotError):
         tr.default_snapshot_id(_snapshots(spark, [(1, 0, 503, good)]))
     assert tr.read_training_table(snaps, 10).count() == 1
+
+
+def test_snapshot_model_drift_follows_per_snapshot_fits(spark, small_dir):
+    from txwait.plans import training as jobs
+
+    fits = jobs.fit_model_per_snapshot(spark, small_dir).toPandas().sort_values(["fetched_at", "snapshot_id"])
+    drift = jobs.snapshot_model_drift(spark, small_dir).toPandas().sort_values(["fetched_at", "snapshot_id"])
+    assert list(drift["snapshot_id"]) == list(fits["snapshot_id"])
+    assert pd_isnull(drift["previous_snapshot_id"].iloc[0])
+    for i in range(1, len(fits)):
+        assert drift["previous_snapshot_id"].iloc[i] == fits["snapshot_id"].iloc[i - 1]
+        assert drift["slope_change"].iloc[i] == pytest.approx(fits["slope"].iloc[i] - fits["slope"].iloc[i - 1])
+
+
+def pd_isnull(v) -> bool:
+    import pandas as pd
+
+    return bool(pd.isnull(v))

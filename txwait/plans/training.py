@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwait.operators import model as mdl
@@ -149,6 +149,34 @@ def fit_model_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot_id", "fetched_at", F.col("n_rows").cast("bigint"), "slope", "intercept", "mae", "rmse")
 
 
+
+def snapshot_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fitted line moves from one usable snapshot to the next, in fetch order.
+
+    One row per usable snapshot: its fit, the previous snapshot's id, and the
+    change of slope, intercept and of the predicted wait at the day's median
+    training price. The window runs over the per-snapshot fits (one row per
+    fetch), not over training rows; the median is one number.
+    """
+    fits = fit_model_per_snapshot(spark, data_dir)
+    rows = tr.training_rows(snapshots(spark, data_dir))
+    median = rows.agg(F.percentile_approx("gasprice", 0.5).alias("p")).first()["p"]
+    p = F.lit(float(median) if median is not None else 0.0)
+    w = Window.orderBy("fetched_at", "snapshot_id")
+
+    def previous(c: str):
+        return F.lag(c).over(w)
+
+    return fits.select(
+        "snapshot_id", "fetched_at", "slope", "intercept",
+        previous("snapshot_id").alias("previous_snapshot_id"),
+        (F.col("slope") - previous("slope")).alias("slope_change"),
+        (F.col("intercept") - previous("intercept")).alias("intercept_change"),
+        ((F.col("intercept") + F.col("slope") * p)
+         - (previous("intercept") + previous("slope") * p)).alias("wait_change_at_median_price"),
+    )
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return (tables as views).
 

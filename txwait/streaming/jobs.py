@@ -203,8 +203,11 @@ def stream_lookups_due(spark: SparkSession, data_dir: str, base: str | None = No
     due = p.withWatermark("received_at", "0 seconds").select(
         "frame_no", "received_at", "hash", fr.due_time(F.col("received_at")).alias("due_at"),
     ).withColumn("request", fr.lookup_request(F.col("hash"))).withColumn(
-        "_due_ms", F.unix_millis("due_at")).withColumn("_minute", F.date_trunc("minute", "due_at"))
-    released = due.groupBy("_minute").applyInPandasWithState(
+        "_due_ms", F.unix_millis("due_at")).withColumn("_minute", F.date_trunc("minute", "due_at")).withColumn(
+        "_bucket", F.pmod(F.xxhash64("frame_no"), F.lit(state_buckets(spark))))
+    # Held requests are keyed by due minute and a hash bucket of the frame, so a
+    # busy minute is spread over all reducers instead of one Python call.
+    released = due.groupBy("_minute", "_bucket").applyInPandasWithState(
         st.release_due_lookups, st.DUE_OUTPUT, st.DUE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "requests")
     q = runner.file_sink(released, out, posixpath.join(base, "checkpoint"))
@@ -281,9 +284,9 @@ def stream_stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str |
 # ------------------------------------------------------------------ topic state
 
 
-def dedupe_buckets(spark: SparkSession) -> int:
-    """Hash buckets of the deduplication state: a few per shuffle partition, so every
-    reducer holds state and each Python call handles a vectorised batch of hashes."""
+def state_buckets(spark: SparkSession) -> int:
+    """Hash buckets of keyed streaming state: a few per shuffle partition, so every
+    reducer holds state and each Python call handles a vectorised batch of rows."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(16, st.BUCKETS_PER_SHUFFLE_PARTITION * parts)
 
@@ -294,7 +297,7 @@ def stream_dedupe_by_hash(spark: SparkSession, data_dir: str, base: str | None =
     d = act.accepted_with_time(topic_stream(spark, data_dir, starting_offsets="earliest")).select(
         "partition", "offset", F.lower("hash").alias("hash"), "gas_price", "timestamp",
         F.unix_millis("timestamp").alias("_ts_ms")).withWatermark("timestamp", WATERMARK)
-    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(dedupe_buckets(spark))))
+    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(state_buckets(spark))))
     firsts = d.groupBy("_bucket").applyInPandasWithState(
         st.first_copy_per_hash, st.DEDUPE_OUTPUT, st.DEDUPE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "unique")
