@@ -11,6 +11,7 @@ from txwait.operators import transactions as tx
 
 
 def _tx(**fields):
+    """A raw pending transaction as JSON text; every value is made up for the test."""
     base = {"blockHash": None, "blockNumber": None, "from": "0xAbC", "gas": "0x5208", "gasPrice": "0x4a817c800",
             "hash": "0xh1", "input": "0x", "nonce": "0x1", "to": "0xdef", "transactionIndex": None,
             "value": "0xde0b6b3a7640000", "v": "0x25", "r": "0x1", "s": "0x2"}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from txwait.operators import documents as docs
 from txwait.plans.scoring import index_documents
 from txwait.sources import index as idx
 from txwait.sources.tables import read_table
+from txwait.workspace import run_dir
 
 
 def index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +29,16 @@ def normalize_legacy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_index_documents(spark: SparkSession, data_dir: str, target: str | None = None,
                            tombstones_path: str | None = None, options: dict | None = None) -> DataFrame:
-    """One kept document per hash; the others are deleted from ``target`` when given.
+    """One kept document per hash; the others are deleted from the index.
 
-    Offline, the deleted ids are appended to ``tombstones_path`` when given.
+    Live, the dropped ids are deleted from index ``target``; offline they are
+    appended as tombstones to ``tombstones_path`` (default: a fresh folder
+    under the checkpoint folder).
     """
     d = index_docs(spark, data_dir)
-    if target or tombstones_path:
-        idx.delete_documents(docs.dropped_index_documents(d), target=target, path=tombstones_path, options=options)
+    if not target:
+        tombstones_path = tombstones_path or posixpath.join(run_dir(spark, "index-dedupe"), "tombstones")
+    idx.delete_documents(docs.dropped_index_documents(d), target=target, path=tombstones_path, options=options)
     return docs.dedupe_index_documents(d)
 
 
@@ -51,20 +57,21 @@ def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime
     """Merge newly scored documents into the index so each hash has one current document.
 
     The merge is deterministic for a given input and ``as_of``, so a rerun
-    gives the same index. With ``merged_path`` the merged index is written
-    there as a new table (the path must not exist yet); with
-    ``tombstones_path`` the superseded doc ids are written there.
+    gives the same index. The merged index is written to ``merged_path`` and
+    the superseded doc ids to ``tombstones_path`` as new tables (defaults: a
+    fresh folder under the checkpoint folder); the merged rows are read back.
     """
+    if merged_path is None or tombstones_path is None:
+        base = run_dir(spark, "index-upsert")
+        merged_path = merged_path or posixpath.join(base, "merged")
+        tombstones_path = tombstones_path or posixpath.join(base, "tombstones")
     existing = index_docs(spark, data_dir)
     new = index_documents(spark, data_dir, as_of)
     new = js.parse_once(new, "doc", "_d").select(
         "partition", "offset", "doc", js.as_text(js.field(F.col("_d"), "hash")).alias("hash"))
-    merged = docs.upsert_by_hash(existing, new)
-    if merged_path:
-        merged.write.parquet(merged_path)
-        merged = spark.read.parquet(merged_path)
-    if tombstones_path:
-        docs.superseded_documents(existing, merged).write.parquet(tombstones_path)
+    docs.upsert_by_hash(existing, new).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    docs.superseded_documents(existing, merged).write.parquet(tombstones_path)
     return merged
 
 

@@ -111,9 +111,14 @@ def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
                     quarantine_path: str | None = None, index_path: str | None = None) -> DataFrame:
     """Score transactions straight from the frame log's lookup results.
 
-    With ``quarantine_path`` error, malformed and undecodable frames are
-    written there; with ``index_path`` the documents are appended there.
+    Error, malformed and undecodable frames are written to ``quarantine_path``
+    and the documents appended to ``index_path`` (defaults: a fresh folder
+    under the checkpoint folder). Returns the scored rows.
     """
+    if quarantine_path is None or index_path is None:
+        base = run_dir(spark, "frames-to-index")
+        quarantine_path = quarantine_path or posixpath.join(base, "quarantine")
+        index_path = index_path or posixpath.join(base, "documents")
     frames = read_table(spark, data_dir, "rpc_frames")
     m = wait_model(spark, data_dir)[1]
     c = fr.classified(frames)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from txwait.functions import jsonvalue as js
 from txwait.operators import transactions as tx
 from txwait.sources.tables import read_table, table_path
 from txwait.sources.topic import read_topic
+from txwait.workspace import run_dir
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +81,24 @@ def value_wei(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("partition", "offset", hx.value_wei_text(F.col("_hex")).alias("wei"))
 
 
-def decode_transactions(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+def decode_transactions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Accepted records decoded to sender, recipient, hash, ether and whole gwei.
 
-    With ``rejects_path`` the rejected records are written there (Parquet, appended).
+    One pass writes every record to ``out_path`` (default: a fresh folder under
+    the checkpoint folder), partitioned by ``outcome``: the decoded rows under
+    ``outcome=accepted`` and, alongside, the rejects with their text and reason
+    under ``outcome=rejected``. The accepted rows are read back from there.
     """
-    r = records(spark, data_dir)
-    if rejects_path:
-        tx.transaction_rejects(r).write.mode("append").parquet(rejects_path)
-    return tx.decode_transactions(r)
+    path = out_path or posixpath.join(run_dir(spark, "decode"), "records")
+    d = tx.decode_records(records(spark, data_dir), keep=())
+    ok = F.col("reject_reason").isNull()
+    d.select(
+        *tx.DECODED_COLUMNS,
+        F.when(~ok, F.col("value_text_")).alias("record"), F.col("reject_reason").alias("reason"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+    ).write.partitionBy("outcome").parquet(path)
+    written = spark.read.parquet(path)
+    return written.filter(F.col("outcome") == "accepted").select(*tx.DECODED_COLUMNS)
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

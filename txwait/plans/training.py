@@ -39,19 +39,19 @@ def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_training_snapshots(spark: SparkSession, data_dir: str, rows_path: str | None = None,
                               rejects_path: str | None = None) -> DataFrame:
-    """Validated training rows of every readable snapshot.
+    """Validated training rows of every readable snapshot, written as a table, rejects alongside.
 
-    With ``rows_path``/``rejects_path`` the rows and the rejects are written
-    there as new Parquet tables (the paths must not exist yet).
+    ``rows_path`` and ``rejects_path`` are new Parquet tables (defaults: a
+    fresh folder under the checkpoint folder). Returns the rows written.
     """
+    if rows_path is None or rejects_path is None:
+        base = run_dir(spark, "training-rows")
+        rows_path = rows_path or posixpath.join(base, "rows")
+        rejects_path = rejects_path or posixpath.join(base, "rejects")
     s = snapshots(spark, data_dir)
-    rows = tr.training_rows(s)
-    if rejects_path:
-        tr.training_rejects(s).write.parquet(rejects_path)
-    if rows_path:
-        rows.write.parquet(rows_path)
-        return spark.read.parquet(rows_path)
-    return rows
+    tr.training_rejects(s).write.parquet(rejects_path)
+    tr.training_rows(s).write.parquet(rows_path)
+    return spark.read.parquet(rows_path)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:
@@ -105,15 +105,19 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
                      rejects_path: str | None = None) -> DataFrame:
     """Fit on one snapshot and report n_rows, slope, intercept and the in-sample metrics.
 
-    The MLlib model goes to ``model_path`` (default: a fresh folder under the
-    checkpoint folder); with ``report_path`` the one-row report is written
-    there as JSON, and with ``rejects_path`` the invalid elements are written.
+    The MLlib model goes to ``model_path``, the one-row report to
+    ``report_path`` (JSON) and the snapshot's invalid elements to
+    ``rejects_path`` (defaults: a fresh folder under the checkpoint folder).
+    Raises NoUsableSnapshotError, or EmptyTrainingSetError for a chosen
+    snapshot without valid elements.
     """
     s = snapshots(spark, data_dir)
     sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
-    if rejects_path:
-        tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.parquet(rejects_path)
-    path = model_path or posixpath.join(run_dir(spark, "wait-model"), "model")
+    base = run_dir(spark, "wait-model")
+    rejects_path = rejects_path or posixpath.join(base, "rejects")
+    report_path = report_path or posixpath.join(base, "report")
+    tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.parquet(rejects_path)
+    path = model_path or posixpath.join(base, "model")
     # One snapshot's rows (tens to hundreds): kept in memory for the count, the
     # fit and the metrics instead of parsing the snapshot body three times.
     training = tr.read_training_table(s, sid).persist()
@@ -128,8 +132,7 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
           metrics["mae"], metrics["mse"], metrics["rmse"])],
         "snapshot_id bigint, n_rows bigint, slope double, intercept double, explained_variance double, "
         "degrees_of_freedom bigint, mae double, mse double, rmse double")
-    if report_path:
-        report.write.json(report_path)
+    report.write.json(report_path)
     return report
 
 
