@@ -22,3 +22,34 @@ def test_scoring_scan_reads_only_needed_columns(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "tx_records" in line]
     assert scan, plan
     assert "ReadSchema: struct<offset:bigint,partition:int,value:string>" in scan[0]
+
+
+def test_frames_to_index_routes_every_frame_once(spark, small_dir, tmp_path):
+    import json
+
+    from conftest import frames_frame
+    from txwait.sources.tables import read_table, table_path
+
+    # Frames and transactions are made up for the test.
+    data = str(tmp_path / "data")
+    read_table(spark, small_dir, "training_snapshots").write.parquet(table_path(data, "training_snapshots"))
+    good = {"hash": "0xa", "from": "0xf", "gasPrice": "0x4a817c800", "value": "0x0"}
+    frames = [
+        json.dumps({"id": 1, "result": good}),
+        json.dumps({"id": 1, "result": dict(good, hash=None)}),
+        json.dumps({"id": 1, "error": {"code": -1}}),
+        "{bad",
+        json.dumps({"params": {"result": "0xa"}}),
+        json.dumps({"id": 1, "result": None}),
+        json.dumps({"id": 1, "result": dict(good, hash="0xb", to=None)}),
+    ]
+    frames_frame(spark, frames).write.parquet(table_path(data, "rpc_frames"))
+    out = str(tmp_path / "out")
+    scored = {r["frame_no"]: r for r in scoring.frames_to_index(spark, data, out_path=out).collect()}
+    assert sorted(scored) == [1, 7]
+    assert scored[1]["gas_price"] == 20.0 and scored[7]["to"] is None
+    written = spark.read.parquet(out)
+    quarantined = {r["frame_no"]: r["reason"] for r in written.filter("outcome = 'quarantined'").collect()}
+    assert quarantined == {2: "missing_hash", 3: "error", 4: "malformed"}
+    docs = {r["frame_no"]: json.loads(r["doc"]) for r in written.filter("outcome = 'scored'").collect()}
+    assert docs[1]["hash"] == "0xa" and "to" not in docs[7]

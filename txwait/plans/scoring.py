@@ -108,31 +108,32 @@ def replay_topic_from_earliest(spark: SparkSession, data_dir: str, as_of: dt.dat
 
 
 def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
-                    quarantine_path: str | None = None, index_path: str | None = None) -> DataFrame:
+                    out_path: str | None = None) -> DataFrame:
     """Score transactions straight from the frame log's lookup results.
 
-    Error, malformed and undecodable frames are written to ``quarantine_path``
-    and the documents appended to ``index_path`` (defaults: a fresh folder
-    under the checkpoint folder). Returns the scored rows.
+    One pass over the frames: lookup results holding a transaction object are
+    decoded and scored, each with its index document; error frames, malformed
+    frames and results that cannot be decoded are quarantined with the frame
+    text and a reason. Both go to ``out_path`` (default: a fresh folder under
+    the checkpoint folder) as one table partitioned by ``outcome`` (scored,
+    quarantined). Returns the scored rows.
     """
-    if quarantine_path is None or index_path is None:
-        base = run_dir(spark, "frames-to-index")
-        quarantine_path = quarantine_path or posixpath.join(base, "quarantine")
-        index_path = index_path or posixpath.join(base, "documents")
-    frames = read_table(spark, data_dir, "rpc_frames")
+    path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
     m = wait_model(spark, data_dir)[1]
-    c = fr.classified(frames)
+    c = fr.classified(read_table(spark, data_dir, "rpc_frames"))
     res = js.field(F.col("_v"), "result")
-    results = c.filter((F.col("kind") == "result") & js.is_object(res)).select(
-        "frame_no", *tx.decode_object(res, None))
-    if quarantine_path:
-        bad_frames = c.filter(F.col("kind").isin("error", "malformed")).select(
-            "frame_no", "frame", F.col("kind").alias("reason"))
-        undecodable = results.filter(F.col("reject_reason").isNotNull()).join(
-            frames.select("frame_no", "frame"), "frame_no").select("frame_no", "frame", F.col("reject_reason").alias("reason"))
-        bad_frames.unionByName(undecodable).write.mode("append").parquet(quarantine_path)
-    scored = docs.stamp_processing_time(score(tx.accepted(results), m), as_of)
-    out = scored.select("frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp")
-    if index_path:
-        idx.write_documents(docs.index_documents(scored, keys=("frame_no",)), path=index_path, keys=("frame_no",))
-    return out
+    is_tx = (F.col("kind") == "result") & js.is_object(res)
+    decoded = c.select("frame_no", "frame", "kind", is_tx.alias("_is_tx"), *tx.decode_object(res, None))
+    ok = F.col("_is_tx") & F.col("reject_reason").isNull()
+    bad = F.col("kind").isin("error", "malformed") | (F.col("_is_tx") & F.col("reject_reason").isNotNull())
+    scored = docs.stamp_processing_time(score(decoded, m), as_of)
+    routed = scored.select(
+        "frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp",
+        F.when(ok, docs.document_json()).alias("doc"),
+        F.when(bad, F.col("frame")).alias("quarantined_frame"),
+        F.when(F.col("_is_tx"), F.col("reject_reason")).otherwise(F.col("kind")).alias("reason"),
+        F.when(ok, F.lit("scored")).when(bad, F.lit("quarantined")).alias("outcome"),
+    ).filter(F.col("outcome").isNotNull())
+    routed.write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).filter(F.col("outcome") == "scored").select(
+        "frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp")
