@@ -33,6 +33,8 @@ WATERMARK = "10 minutes"  # lateness tolerated by event-time operators
 PAIR_WINDOW = "10 minutes"  # a record must arrive within this long after its announcement
 SCORED_STREAM_COLUMNS = ("partition", "offset", "from", "to", "hash", "value", "gas_price",
                          "expected_time", "timestamp")
+SCORED_STREAM_SCHEMA = ("`partition` int, `offset` bigint, `from` string, `to` string, hash string, "
+                        "value double, gas_price double, expected_time double, `timestamp` timestamp")
 
 
 def topic_stream(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -120,7 +122,8 @@ def score_topic_to_index(spark: SparkSession, data_dir: str, kafka_options: dict
     q = start_scoring(spark, data_dir, base, m, kafka_options, starting_offsets, target, options)
     runner.await_completion(q)
     if target:
-        return scored_stream(topic_stream(spark, data_dir, kafka_options, starting_offsets), m).limit(0)
+        # The documents went to the live index; nothing is kept locally to read back.
+        return spark.createDataFrame([], SCORED_STREAM_SCHEMA)
     return _read_scored(spark, base)
 
 
