@@ -21,6 +21,7 @@ from txwait.operators.model import WaitModel
 from txwait.plans.topic import records
 from txwait.plans.training import wait_model
 from txwait.sources import index as idx
+from txwait.sources.console import PREVIEW_ROWS, preview
 from txwait.sources.tables import read_table
 from txwait.workspace import run_dir
 
@@ -88,9 +89,9 @@ def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
     return idx.read_offline_index(spark, out)
 
 
-def preview_scored(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+def preview_scored(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Up to ``n`` scored transactions for a quick look, in no set order."""
-    return estimate_pending_waits(spark, data_dir).limit(n)
+    return preview(estimate_pending_waits(spark, data_dir), n)
 
 
 def replay_topic_from_earliest(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txwait.operators import model as mdl
 from txwait.operators import training as tr
+from txwait.sources.console import PREVIEW_ROWS, preview
 from txwait.sources.tables import read_table
 from txwait.workspace import run_dir
 
@@ -54,6 +55,11 @@ def ingest_training_snapshots(spark: SparkSession, data_dir: str, rows_path: str
     return spark.read.parquet(rows_path)
 
 
+def preview_training_table(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Up to ``n`` rows of the default training table for a quick look, in no set order."""
+    return preview(read_training_table(spark, data_dir), n)
+
+
 def assemble_features(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """row_no, the one-element feature vector gas_price (as an array) and expectedTime."""
     t = read_training_table(spark, data_dir, snapshot_id)
