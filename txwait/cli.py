@@ -34,16 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint-dir", default=None)
     args = p.parse_args(argv)
 
-    from pyspark.sql import SparkSession
-
-    b = SparkSession.builder.appName(f"txwait-{args.job}").config("spark.sql.session.timeZone", "UTC")
-    if args.master:
-        b = b.master(args.master)
-    if args.checkpoint_dir:
-        b = b.config("spark.checkpoint.dir", args.checkpoint_dir)
-    spark = b.getOrCreate()
-    if args.checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    from txwait.session import get_session
+
+    spark = get_session(f"txwait-{args.job}", master=args.master, checkpoint_dir=args.checkpoint_dir)
     find_job(args.job)(spark, args.data_dir).write.parquet(args.output_dir)
     spark.stop()
 
