@@ -48,3 +48,10 @@ def test_offline_index_and_topic_round_trip(spark, tmp_path):
     publish_records(records, path=str(tmp_path / "out-topic"))
     publish_records(records, path=str(tmp_path / "out-topic"))
     assert spark.read.parquet(str(tmp_path / "out-topic")).count() == 2
+
+
+def test_unreachable_index_falls_back_to_folder(spark, tmp_path):
+    docs = spark.createDataFrame([(0, 1, '{"hash":"0x1"}')], "partition int, offset long, doc string")
+    where = idx.write_documents(docs, target="eth-waits", path=str(tmp_path / "fallback"))
+    assert where == "folder"
+    assert idx.read_offline_index(spark, str(tmp_path / "fallback")).count() == 1

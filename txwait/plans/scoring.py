@@ -74,18 +74,17 @@ def index_documents_legacy_vector(spark: SparkSession, data_dir: str,
 
 def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
                 target: str | None = None, path: str | None = None, options: dict | None = None) -> DataFrame:
-    """Append every scored document to index ``target`` (or folder ``path``) without ids.
+    """Append every scored document to index ``target`` without ids, auto-creating it.
 
-    Returns the documents written. Offline (no ``target``) they are read back
-    from the folder; without ``path`` a fresh folder under the checkpoint
-    folder is used.
+    Connector ``options`` pass through. With no ``target``, or when the index
+    cannot be reached, the documents go to the JSON-lines folder ``path``
+    (default: a fresh folder under the checkpoint folder) and are read back
+    from it; documents written to a live index are returned as computed.
     """
     d = index_documents(spark, data_dir, as_of)
-    if target:
-        idx.write_documents(d, target=target, options=options)
-        return d
     out = path or posixpath.join(run_dir(spark, "index"), "documents")
-    idx.write_documents(d, path=out)
+    if idx.write_documents(d, target=target, path=out, options=options) == "index":
+        return d
     return idx.read_offline_index(spark, out)
 
 

@@ -11,6 +11,8 @@ line per written document with the record it came from:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,15 +27,28 @@ OFFLINE_INDEX_SCHEMA = T.StructType([
 
 
 def write_documents(docs: DataFrame, target: str | None = None, path: str | None = None,
-                    options: dict | None = None, keys: tuple[str, ...] = ("partition", "offset")) -> None:
-    """Append documents (a ``doc`` JSON column) to index ``target``, or to folder ``path`` offline."""
+                    options: dict | None = None, keys: tuple[str, ...] = ("partition", "offset")) -> str:
+    """Append documents (a ``doc`` JSON column) to index ``target``, or to folder ``path``.
+
+    With both, ``path`` is the fallback: when the index cannot be written (no
+    connector on the classpath, or the cluster is unreachable) the documents
+    go to the folder instead and a warning is logged. Returns where they went:
+    ``"index"`` or ``"folder"``.
+    """
     if target:
         opts = {"es.input.json": "true", "es.index.auto.create": "true", **(options or {})}
-        docs.select("doc").write.format(ES_FORMAT).options(**opts).mode("append").save(target)
-        return
+        try:
+            docs.select("doc").write.format(ES_FORMAT).options(**opts).mode("append").save(target)
+            return "index"
+        except Exception as err:
+            if path is None:
+                raise
+            logging.getLogger(__name__).warning(
+                "index %s not writable (%s); writing documents to %s", target, type(err).__name__, path)
     if path is None:
         raise ValueError("give an index target or an offline folder path")
     docs.select(*keys, "doc").write.mode("append").json(path)
+    return "folder"
 
 
 def read_offline_index(spark: SparkSession, path: str, schema: T.StructType = OFFLINE_INDEX_SCHEMA) -> DataFrame:
