@@ -140,7 +140,7 @@ def approx_top_senders(decoded: DataFrame, share: float = 0.01, counters: int =
 
     senders = decoded.select(F.lower("from").alias("sender"))
     summaries = senders.mapInPandas(heavy_hitter_summaries(counters), "sender string, records long")
-    scratch_root(decoded.sparkSession)
+    scratch_root(decoded.sparkSession)  # checkpoint() below needs the shared checkpoint folder
     # The merged summary is small (at most ``counters`` rows per task); keep it so
     # the total and the filter do not recompute the decoding.
     merged = summaries.groupBy("sender").agg(F.sum("records").alias("records")).checkpoint()
