@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from txwait.plans import activity, frames, index, topic, training
+from txwait.plans import activity, frames, index, scoring, topic, training
 
 TABLES = ("tx_records", "rpc_frames", "training_snapshots", "index_docs")
 
@@ -52,6 +52,20 @@ CASES = {
     "training_rejects": (training.training_rejects, training.TRAINING_REJECTS_SQL, ()),
     "snapshot_quality": (training.snapshot_quality, training.SNAPSHOT_QUALITY_SQL, ()),
     "fit_model_per_snapshot": (training.fit_model_per_snapshot, training.FIT_MODEL_PER_SNAPSHOT_SQL, ()),
+    "read_training_table": (training.read_training_table, training.READ_TRAINING_TABLE_SQL, ()),
+    "assemble_features": (training.assemble_features, training.ASSEMBLE_FEATURES_SQL, ()),
+    "fit_wait_model": (training.fit_wait_model, training.FIT_WAIT_MODEL_SQL, ()),
+    "model_metrics": (training.model_metrics, training.MODEL_METRICS_SQL, ()),
+    "training_predictions": (training.training_predictions, training.TRAINING_PREDICTIONS_SQL, ()),
+    "train_wait_model": (training.train_wait_model, training.TRAIN_WAIT_MODEL_SQL, ()),
+    "estimate_pending_waits": (scoring.estimate_pending_waits, scoring.ESTIMATE_PENDING_WAITS_SQL, ()),
+    "predict_wait": (scoring.predict_wait, scoring.PREDICT_WAIT_SQL, ()),
+    "prune_transactions": (topic.prune_transactions, topic.PRUNE_TRANSACTIONS_SQL, ()),
+    "parse_transactions": (topic.parse_transactions, topic.PARSE_TRANSACTIONS_SQL, ()),
+    "gas_price_gwei": (topic.gas_price_gwei, topic.GAS_PRICE_GWEI_SQL, ()),
+    "gas_price_exact_gwei": (topic.gas_price_exact_gwei, topic.GAS_PRICE_EXACT_GWEI_SQL, ()),
+    "value_eth": (topic.value_eth, topic.VALUE_ETH_SQL, ()),
+    "lookup_requests": (frames.lookup_requests, frames.LOOKUP_REQUESTS_SQL, ("request",)),
 }
 
 

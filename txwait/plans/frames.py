@@ -231,3 +231,10 @@ WHERE lower(hash) NOT IN (
     AND json_type(value, '$.hash') = 'VARCHAR')
 GROUP BY lower(hash)
 """
+
+LOOKUP_REQUESTS_SQL = f"""
+SELECT frame_no, hash,
+       CAST(json_object('jsonrpc', '2.0', 'method', 'eth_getTransactionByHash', 'params', json_array(hash), 'id', 1)
+            AS VARCHAR) AS request
+FROM ({LOOKUPS_DUE_SQL}) d
+"""

@@ -18,8 +18,8 @@ from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import transactions as tx
 from txwait.operators.model import WaitModel
-from txwait.plans.topic import records
-from txwait.plans.training import wait_model
+from txwait.plans.topic import DECODED_RECORDS_SQL, records
+from txwait.plans.training import WAIT_MODEL_SQL, wait_model
 from txwait.sources import index as idx
 from txwait.sources.console import PREVIEW_ROWS, preview
 from txwait.sources.tables import read_table
@@ -137,3 +137,16 @@ def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
     routed.write.partitionBy("outcome").parquet(path)
     return spark.read.parquet(path).filter(F.col("outcome") == "scored").select(
         "frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp")
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables as views).
+
+ESTIMATE_PENDING_WAITS_SQL = f"""
+SELECT d."partition", d."offset", d.hash, d.value, d.gas_price, m.intercept + m.slope * d.gas_price AS expected_time
+FROM ({DECODED_RECORDS_SQL}) d, ({WAIT_MODEL_SQL}) m WHERE d.reason IS NULL
+"""
+
+PREDICT_WAIT_SQL = f"""
+SELECT "partition", "offset", hash, gas_price, expected_time FROM ({ESTIMATE_PENDING_WAITS_SQL}) e
+"""

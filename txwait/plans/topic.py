@@ -172,3 +172,54 @@ TRANSACTION_REJECTS_SQL = f"""
 SELECT "partition", "offset", text AS value, reason
 FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NOT NULL
 """
+
+OBJECT_FIELDS_SQL = """
+SELECT "partition", "offset", value AS text,
+       CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+FROM tx_records
+"""
+
+PRUNE_TRANSACTIONS_SQL = f"""
+SELECT "partition", "offset", json_extract_string(text, '$.from') AS "from",
+       json_extract_string(text, '$.gasPrice') AS "gasPrice", json_extract_string(text, '$.hash') AS hash,
+       json_extract_string(text, '$.to') AS "to", json_extract_string(text, '$.value') AS value
+FROM ({OBJECT_FIELDS_SQL}) o WHERE is_obj
+"""
+
+PARSE_TRANSACTIONS_SQL = f"""
+SELECT "partition", "offset",
+  {", ".join(f"CASE WHEN is_obj THEN json_extract_string(text, '$.{f}') END AS \"{f}\"" for f in (
+      "blockHash", "blockNumber", "from", "gas", "gasPrice", "hash", "input", "nonce", "r", "s", "to",
+      "transactionIndex", "v", "value"))},
+  CASE WHEN NOT is_obj THEN text END AS corrupt_record
+FROM ({OBJECT_FIELDS_SQL}) o
+"""
+
+GAS_PRICE_GWEI_SQL = f"""
+SELECT "partition", "offset", gp AS gas_price_hex,
+  CASE WHEN gas_wei < 9223372036854775808 THEN CAST(gas_wei // 1000000000 AS DOUBLE) END AS gas_price
+FROM (
+  SELECT "partition", "offset", gp,
+    CASE WHEN regexp_full_match(coalesce(gp, ''), '0x[0-9a-fA-F]+') AND length(ltrim(lower(substr(gp, 3)), '0')) <= 16
+         THEN CASE WHEN ltrim(lower(substr(gp, 3)), '0') = '' THEN 0
+                   ELSE TRY_CAST('0x' || ltrim(lower(substr(gp, 3)), '0') AS UBIGINT) END END AS gas_wei
+  FROM (SELECT *, json_extract_string(text, '$.gasPrice') AS gp FROM ({OBJECT_FIELDS_SQL}) o WHERE is_obj)
+)
+"""
+
+GAS_PRICE_EXACT_GWEI_SQL = GAS_PRICE_GWEI_SQL.replace(
+    "CAST(gas_wei // 1000000000 AS DOUBLE)", "CAST(CAST(gas_wei AS DECIMAL(38, 0)) / 1000000000 AS DOUBLE)")
+
+VALUE_ETH_SQL = f"""
+SELECT "partition", "offset", val AS value_hex,
+  (CAST(('0x' || substr(val64, 1, 16))::UBIGINT AS DOUBLE) * pow(2, 192)
+   + CAST(('0x' || substr(val64, 17, 16))::UBIGINT AS DOUBLE) * pow(2, 128)
+   + CAST(('0x' || substr(val64, 33, 16))::UBIGINT AS DOUBLE) * pow(2, 64)
+   + CAST(('0x' || substr(val64, 49, 16))::UBIGINT AS DOUBLE)) / 1e18 AS value_eth
+FROM (
+  SELECT "partition", "offset", val,
+    CASE WHEN regexp_full_match(coalesce(val, ''), '0x[0-9a-fA-F]+') AND length(ltrim(lower(substr(val, 3)), '0')) <= 64
+         THEN lpad(ltrim(lower(substr(val, 3)), '0'), 64, '0') END AS val64
+  FROM (SELECT *, json_extract_string(text, '$.value') AS val FROM ({OBJECT_FIELDS_SQL}) o WHERE is_obj)
+)
+"""

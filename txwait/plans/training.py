@@ -267,3 +267,50 @@ SELECT f.snapshot_id, f.fetched_at, f.n_rows, f.slope, f.my - f.slope * f.mx AS
 FROM fits f JOIN rows r USING (snapshot_id)
 GROUP BY f.snapshot_id, f.fetched_at, f.n_rows, f.slope, f.mx, f.my
 """
+
+DEFAULT_TRAINING_TABLE_SQL = f"""
+SELECT row_no, gasprice, expected_time AS "expectedTime"
+FROM ({INGEST_TRAINING_SNAPSHOTS_SQL}) r
+WHERE snapshot_id = (
+  SELECT snapshot_id FROM ({INGEST_TRAINING_SNAPSHOTS_SQL}) u
+  GROUP BY snapshot_id, fetched_at ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1)
+"""
+
+READ_TRAINING_TABLE_SQL = DEFAULT_TRAINING_TABLE_SQL
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT row_no, [gasprice] AS gas_price, "expectedTime" FROM ({DEFAULT_TRAINING_TABLE_SQL}) t
+"""
+
+WAIT_MODEL_SQL = f"""
+SELECT n_rows, slope, my - slope * mx AS intercept FROM (
+  SELECT count(*) AS n_rows, avg(gasprice) AS mx, avg("expectedTime") AS my,
+    CASE WHEN stddev_pop(gasprice) = 0 OR stddev_pop("expectedTime") = 0 THEN 0.0
+         ELSE sign(covar_pop(gasprice, "expectedTime") / stddev_pop(gasprice))
+              * greatest(abs(covar_pop(gasprice, "expectedTime") / stddev_pop(gasprice)) - 0.24, 0)
+              / (stddev_pop(gasprice) * (1 + 0.06 / stddev_pop("expectedTime"))) END AS slope
+  FROM ({DEFAULT_TRAINING_TABLE_SQL}) t
+)
+"""
+
+FIT_WAIT_MODEL_SQL = f"SELECT slope, intercept FROM ({WAIT_MODEL_SQL}) m"
+
+TRAINING_PREDICTIONS_SQL = f"""
+SELECT row_no, gasprice, "expectedTime", m.intercept + m.slope * gasprice AS prediction,
+       "expectedTime" - (m.intercept + m.slope * gasprice) AS residual
+FROM ({DEFAULT_TRAINING_TABLE_SQL}) t, ({WAIT_MODEL_SQL}) m
+"""
+
+MODEL_METRICS_SQL = f"""
+SELECT avg(pow(prediction - (SELECT avg("expectedTime") FROM ({DEFAULT_TRAINING_TABLE_SQL}) y), 2)) AS explained_variance,
+       count(*) - 2 AS degrees_of_freedom, avg(abs(residual)) AS mae, avg(pow(residual, 2)) AS mse,
+       sqrt(avg(pow(residual, 2))) AS rmse
+FROM ({TRAINING_PREDICTIONS_SQL}) p
+"""
+
+TRAIN_WAIT_MODEL_SQL = f"""
+SELECT (SELECT snapshot_id FROM ({INGEST_TRAINING_SNAPSHOTS_SQL}) u
+        GROUP BY snapshot_id, fetched_at ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1) AS snapshot_id,
+       m.n_rows, m.slope, m.intercept, e.*
+FROM ({WAIT_MODEL_SQL}) m, ({MODEL_METRICS_SQL}) e
+"""
