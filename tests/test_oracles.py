@@ -66,6 +66,9 @@ CASES = {
     "gas_price_exact_gwei": (topic.gas_price_exact_gwei, topic.GAS_PRICE_EXACT_GWEI_SQL, ()),
     "value_eth": (topic.value_eth, topic.VALUE_ETH_SQL, ()),
     "lookup_requests": (frames.lookup_requests, frames.LOOKUP_REQUESTS_SQL, ("request",)),
+    "publish_transactions": (frames.publish_transactions, frames.PUBLISH_TRANSACTIONS_SQL, ("value",)),
+    "announcement_to_index_latency": (frames.announcement_to_index_latency,
+                                      frames.ANNOUNCEMENT_TO_INDEX_LATENCY_SQL, ()),
 }
 
 

@@ -12,7 +12,7 @@ from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
 from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
-from txwait.plans.topic import records
+from txwait.plans.topic import DECODED_RECORDS_SQL, records
 from txwait.sources.tables import read_table
 from txwait.sources.topic import publish_records
 from txwait.workspace import run_dir
@@ -238,3 +238,24 @@ SELECT frame_no, hash,
             AS VARCHAR) AS request
 FROM ({LOOKUPS_DUE_SQL}) d
 """
+
+PUBLISH_TRANSACTIONS_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS "key", result AS value FROM ({TRANSACTION_RESULTS_SQL}) r
+"""
+
+ANNOUNCEMENT_TO_INDEX_LATENCY_SQL = f"""
+WITH ann AS (
+  SELECT lower(hash) AS hash, min(received_at) AS announced_at
+  FROM ({PENDING_HASHES_SQL}) p WHERE received_at IS NOT NULL GROUP BY 1
+), topic AS (
+  SELECT lower(hash) AS hash, min("timestamp") AS topic_at
+  FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL GROUP BY 1
+), indexed AS (
+  SELECT lower(json_extract_string(doc, '$.hash')) AS hash, min(indexed_at) AS indexed_at
+  FROM index_docs WHERE json_extract_string(doc, '$.hash') IS NOT NULL GROUP BY 1
+)
+SELECT ann.hash, announced_at, topic_at, indexed_at,
+       epoch_us(topic_at - announced_at) / 1e6 AS topic_latency_seconds,
+       epoch_us(indexed_at - announced_at) / 1e6 AS index_latency_seconds
+FROM ann JOIN topic USING (hash) LEFT JOIN indexed USING (hash)
+"""

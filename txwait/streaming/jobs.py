@@ -19,7 +19,15 @@ from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import transactions as tx
 from txwait.operators.model import WaitModel
-from txwait.plans.activity import unique_transactions
+from txwait.plans.activity import LATE_RECORDS_SQL, UNIQUE_TRANSACTIONS_SQL, unique_transactions
+from txwait.plans.frames import (
+    CLASSIFIED_FRAMES_SQL,
+    CLASSIFY_FRAMES_SQL,
+    PENDING_HASHES_SQL,
+    RESOLVE_ANNOUNCED_HASHES_SQL,
+    TRANSACTION_RESULTS_SQL,
+)
+from txwait.plans.topic import DECODED_RECORDS_SQL
 from txwait.plans.training import wait_model
 from txwait.schemas import RPC_FRAME
 from txwait.sources import index as idx
@@ -334,3 +342,56 @@ def stream_late_records(spark: SparkSession, data_dir: str, base: str | None = N
     q = runner.file_sink(late, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
     return spark.read.parquet(out)
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return when a landed table is
+# streamed in one micro-batch (tables as views): nothing is late within the
+# first batch, so every record counts, and the event-time window sink emits
+# the windows that the batch's watermark (latest event time - 10 minutes)
+# has closed.
+
+STREAM_CLASSIFY_FRAMES_SQL = CLASSIFY_FRAMES_SQL
+
+STREAM_RESOLVE_HASHES_SQL = RESOLVE_ANNOUNCED_HASHES_SQL
+
+STREAM_LATE_RECORDS_SQL = LATE_RECORDS_SQL
+
+STREAM_DEDUPE_BY_HASH_SQL = f"""
+SELECT "partition", "offset", lhash AS hash, gas_price FROM ({UNIQUE_TRANSACTIONS_SQL}) u
+"""
+
+STREAM_LOOKUPS_DUE_SQL = f"""
+SELECT frame_no, hash, received_at + INTERVAL 30 SECOND AS due_at,
+       CAST(json_object('jsonrpc', '2.0', 'method', 'eth_getTransactionByHash', 'params', json_array(hash), 'id', 1)
+            AS VARCHAR) AS request
+FROM ({PENDING_HASHES_SQL}) p WHERE received_at IS NOT NULL
+"""
+
+STREAM_FRAME_KIND_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 MINUTE, received_at) AS window_start, kind, count(*) AS frames
+FROM ({CLASSIFIED_FRAMES_SQL}) c WHERE received_at IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_STREAM_RESOLVE_HASHES_SQL = f"""
+SELECT p.frame_no, d."partition", d."offset", p.hash, d.gas_price,
+       epoch_us(d."timestamp" - p.received_at) / 1e6 AS lag_seconds
+FROM ({PENDING_HASHES_SQL}) p
+JOIN ({DECODED_RECORDS_SQL}) d
+  ON lower(p.hash) = lower(d.hash) AND d."timestamp" >= p.received_at
+ AND d."timestamp" <= p.received_at + INTERVAL 10 MINUTE
+WHERE p.received_at IS NOT NULL AND d.reason IS NULL
+"""
+
+STREAM_GAS_PRICE_WINDOWS_SQL = f"""
+WITH ok AS (SELECT * FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL)
+SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start, count(*) AS txs,
+       avg(gas_price) AS avg_gas_price, max(gas_price) AS max_gas_price
+FROM ok GROUP BY 1
+HAVING time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE
+       <= (SELECT max("timestamp") FROM tx_records) - INTERVAL 10 MINUTE
+"""
+
+INGEST_FRAMES_TO_TOPIC_SQL = f"""
+SELECT frame_no, CAST(NULL AS VARCHAR) AS "key", result AS value FROM ({TRANSACTION_RESULTS_SQL}) r
+"""
