@@ -11,9 +11,22 @@ def _plan(df) -> str:
 
 def test_scoring_has_no_shuffle_and_no_python(spark, small_dir):
     plan = _plan(scoring.estimate_pending_waits(spark, small_dir))
-    assert "Exchange" not in plan
+    # The only exchange allowed is the round-robin spread of a small scan before parsing.
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges), exchanges
+    assert len(exchanges) <= 1
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_scoring_operators_are_one_codegen_stage(spark, small_dir):
+    from txwait.operators import transactions as tx
+    from txwait.operators.model import WaitModel
+    from txwait.sources.tables import read_table
+
+    scored = scoring.score(tx.decode_transactions(read_table(spark, small_dir, "tx_records")), WaitModel(-0.1, 9.0, 1))
+    plan = _plan(scored)
+    assert "Exchange" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
@@ -53,3 +66,13 @@ def test_frames_to_index_routes_every_frame_once(spark, small_dir, tmp_path):
     assert quarantined == {2: "missing_hash", 3: "error", 4: "malformed"}
     docs = {r["frame_no"]: json.loads(r["doc"]) for r in written.filter("outcome = 'scored'").collect()}
     assert docs[1]["hash"] == "0xa" and "to" not in docs[7]
+
+
+def test_spread_only_when_scan_is_narrow(spark):
+    from txwait.sources.tables import spread_for_parsing
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
+    assert "Exchange" not in _plan(spread_for_parsing(wide))

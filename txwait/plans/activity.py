@@ -88,12 +88,12 @@ def mined_at_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and gaps, time range and late records."""
-    return th.partition_offset_summary(records(spark, data_dir))
+    return th.partition_offset_summary(records(spark, data_dir, parse=False))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records more than ten minutes behind the event time already seen in their partition."""
-    return th.late_records(records(spark, data_dir))
+    return th.late_records(records(spark, data_dir, parse=False))
 
 
 # --------------------------------------------------------------------------

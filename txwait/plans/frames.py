@@ -13,19 +13,20 @@ from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
 from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
 from txwait.plans.topic import DECODED_RECORDS_SQL, records
-from txwait.sources.tables import read_table
+from txwait.sources.tables import read_table, spread_for_parsing
 from txwait.sources.topic import publish_records
 from txwait.workspace import run_dir
 
 
-def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed frame log of a data folder."""
-    return read_table(spark, data_dir, "rpc_frames")
+def frames(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
+    """The landed frame log of a data folder (spread over the cluster for parsing when small)."""
+    f = read_table(spark, data_dir, "rpc_frames")
+    return spread_for_parsing(f) if parse else f
 
 
 def read_rpc_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame log unchanged, with its declared schema."""
-    return frames(spark, data_dir).select("frame_no", "received_at", "frame")
+    return frames(spark, data_dir, parse=False).select("frame_no", "received_at", "frame")
 
 
 def classify_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from txwait.plans.topic import DECODED_RECORDS_SQL, records
 from txwait.plans.training import WAIT_MODEL_SQL, wait_model
 from txwait.sources import index as idx
 from txwait.sources.console import PREVIEW_ROWS, preview
-from txwait.sources.tables import read_table
+from txwait.sources.tables import read_table, spread_for_parsing
 from txwait.workspace import run_dir
 
 SCORED_COLUMNS = ("partition", "offset", "hash", "value", "gas_price", "expected_time")
@@ -120,7 +120,7 @@ def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
     """
     path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
     m = wait_model(spark, data_dir)[1]
-    c = fr.classified(read_table(spark, data_dir, "rpc_frames"))
+    c = fr.classified(spread_for_parsing(read_table(spark, data_dir, "rpc_frames")))
     res = js.field(F.col("_v"), "result")
     is_tx = (F.col("kind") == "result") & js.is_object(res)
     decoded = c.select("frame_no", "frame", "kind", is_tx.alias("_is_tx"), *tx.decode_object(res, None))

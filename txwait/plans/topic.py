@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from txwait.functions import hexcodec as hx
 from txwait.functions import jsonvalue as js
 from txwait.operators import transactions as tx
-from txwait.sources.tables import read_table, table_path
+from txwait.sources.tables import read_table, spread_for_parsing, table_path
 from txwait.sources.topic import read_topic
 from txwait.workspace import run_dir
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic records of a data folder."""
-    return read_table(spark, data_dir, "tx_records")
+def records(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
+    """The landed topic records of a data folder.
+
+    With ``parse`` (jobs that parse the JSON values) a scan with fewer
+    partitions than cores is spread over the cluster first.
+    """
+    r = read_table(spark, data_dir, "tx_records")
+    return spread_for_parsing(r) if parse else r
 
 
 def read_transaction_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -28,7 +33,7 @@ def read_transaction_topic(spark: SparkSession, data_dir: str, kafka_options: di
 
 def message_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record values without their keys."""
-    return tx.message_values(records(spark, data_dir))
+    return tx.message_values(records(spark, data_dir, parse=False))
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
