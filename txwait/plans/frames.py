@@ -121,7 +121,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, path: str | None =
 def ingest_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the frame log and publish every looked-up transaction (batch form).
 
-    The streaming job in ``txwait.streaming.ingest`` does the same with
+    The streaming job ``txwait.streaming.jobs.ingest_frames_to_topic`` does the same with
     checkpoints and side outputs; this returns frame_no, key, value.
     """
     return fr.published_transactions(frames(spark, data_dir))
