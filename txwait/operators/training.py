@@ -78,21 +78,30 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(elements: DataFrame) -> DataFrame:
+    """The valid elements of ``snapshot_elements`` output as training rows."""
+    return elements.filter(F.col("reason").isNull()).select(
+        "snapshot_id", "fetched_at", "row_no", "gasprice", "expected_time")
+
+
 def training_rows(snapshots: DataFrame) -> DataFrame:
     """Valid training rows of every readable snapshot, repeats and outliers kept."""
-    return snapshot_elements(snapshots).filter(F.col("reason").isNull()).select(
-        "snapshot_id", "fetched_at", "row_no", "gasprice", "expected_time")
+    return valid_rows(snapshot_elements(snapshots))
 
 
-def training_rejects(snapshots: DataFrame) -> DataFrame:
-    """Failed fetches and unreadable bodies (row_no null), and invalid elements with their position."""
+def rejects_of(snapshots: DataFrame, elements: DataFrame) -> DataFrame:
+    """Rejects from the snapshots and their already computed elements."""
     bad_snapshots = snapshot_status(snapshots).filter(F.col("snapshot_reason").isNotNull()).select(
         "snapshot_id", F.lit(None).cast("int").alias("row_no"), F.col("snapshot_reason").alias("reason"))
-    bad_elements = snapshot_elements(snapshots).filter(F.col("reason").isNotNull()).select(
-        "snapshot_id", "row_no", "reason")
+    bad_elements = elements.filter(F.col("reason").isNotNull()).select("snapshot_id", "row_no", "reason")
     return bad_snapshots.unionByName(bad_elements)
 
 
+def training_rejects(snapshots: DataFrame) -> DataFrame:
+    """Failed fetches and unreadable bodies (row_no null), and invalid elements with their position."""
+    return rejects_of(snapshots, snapshot_elements(snapshots))
+
+
 def snapshot_quality(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: element count, valid and rejected elements, and whether it is usable."""
     st = snapshot_status(snapshots)
@@ -113,12 +122,14 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def default_snapshot_id(snapshots: DataFrame) -> int:
+def default_snapshot_id(snapshots: DataFrame, elements: DataFrame | None = None) -> int:
     """The usable snapshot with the latest fetch time (ties: larger id).
 
+    ``elements`` is ``snapshot_elements(snapshots)`` when already computed.
     Raises NoUsableSnapshotError when there is none.
     """
-    usable = training_rows(snapshots).select("snapshot_id", "fetched_at").distinct()
+    el = snapshot_elements(snapshots) if elements is None else elements
+    usable = valid_rows(el).select("snapshot_id", "fetched_at").distinct()
     row = usable.orderBy(F.col("fetched_at").desc_nulls_last(), F.col("snapshot_id").desc()).limit(1).collect()
     if not row:
         raise NoUsableSnapshotError(
@@ -127,11 +138,14 @@ def default_snapshot_id(snapshots: DataFrame) -> int:
     return int(row[0]["snapshot_id"])
 
 
-def read_training_table(snapshots: DataFrame, snapshot_id: int | None = None) -> DataFrame:
+def read_training_table(snapshots: DataFrame, snapshot_id: int | None = None,
+                        elements: DataFrame | None = None) -> DataFrame:
     """The training table of one snapshot: row_no, gasprice, expectedTime (doubles).
 
-    Without ``snapshot_id`` the latest usable snapshot is taken.
+    Without ``snapshot_id`` the latest usable snapshot is taken. ``elements``
+    is ``snapshot_elements(snapshots)`` when already computed.
     """
-    sid = default_snapshot_id(snapshots) if snapshot_id is None else snapshot_id
-    return training_rows(snapshots.filter(F.col("snapshot_id") == F.lit(sid))).select(
-        "row_no", "gasprice", F.col("expected_time").alias("expectedTime"))
+    sid = default_snapshot_id(snapshots, elements) if snapshot_id is None else snapshot_id
+    el = (snapshot_elements(snapshots.filter(F.col("snapshot_id") == F.lit(sid))) if elements is None
+          else elements.filter(F.col("snapshot_id") == F.lit(sid)))
+    return valid_rows(el).select("row_no", "gasprice", F.col("expected_time").alias("expectedTime"))

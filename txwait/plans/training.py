@@ -72,12 +72,14 @@ def wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = Non
     key = (spark.sparkContext.applicationId, data_dir, snapshot_id)
     if key not in _FITTED or save_to:
         s = snapshots(spark, data_dir)
-        sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
-        training = tr.read_training_table(s, sid).persist()
+        # The snapshot bodies are parsed once, for choosing the snapshot and for its rows.
+        elements = tr.snapshot_elements(s).persist()
         try:
+            sid = tr.default_snapshot_id(s, elements) if snapshot_id is None else snapshot_id
+            training = tr.read_training_table(s, sid, elements)
             _FITTED[key] = (sid, mdl.fit_wait_model(training, save_to=save_to))
         finally:
-            training.unpersist()
+            elements.unpersist()
     return _FITTED[key]
 
 
@@ -118,20 +120,22 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
     snapshot without valid elements.
     """
     s = snapshots(spark, data_dir)
-    sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
-    base = run_dir(spark, "wait-model")
-    rejects_path = rejects_path or posixpath.join(base, "rejects")
-    report_path = report_path or posixpath.join(base, "report")
-    tr.training_rejects(s.filter(F.col("snapshot_id") == F.lit(sid))).write.parquet(rejects_path)
-    path = model_path or posixpath.join(base, "model")
-    # One snapshot's rows (tens to hundreds): kept in memory for the count, the
-    # fit and the metrics instead of parsing the snapshot body three times.
-    training = tr.read_training_table(s, sid).persist()
+    # The snapshot bodies are parsed once and kept for the choice of snapshot,
+    # its rejects, the fit and the metrics.
+    elements = tr.snapshot_elements(s).persist()
     try:
+        sid = tr.default_snapshot_id(s, elements) if snapshot_id is None else snapshot_id
+        base = run_dir(spark, "wait-model")
+        rejects_path = rejects_path or posixpath.join(base, "rejects")
+        report_path = report_path or posixpath.join(base, "report")
+        chosen = F.col("snapshot_id") == F.lit(sid)
+        tr.rejects_of(s.filter(chosen), elements.filter(chosen)).write.parquet(rejects_path)
+        path = model_path or posixpath.join(base, "model")
+        training = tr.read_training_table(s, sid, elements)
         m = mdl.fit_wait_model(training, save_to=path)
         metrics = mdl.in_sample_metrics(training, m).first().asDict()
     finally:
-        training.unpersist()
+        elements.unpersist()
     _FITTED[(spark.sparkContext.applicationId, data_dir, snapshot_id)] = (sid, m)
     report = spark.createDataFrame(
         [(sid, m.n_rows, m.slope, m.intercept, metrics["explained_variance"], metrics["degrees_of_freedom"],
