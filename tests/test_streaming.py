@@ -127,3 +127,18 @@ def test_score_stream_matches_batch_scoring(spark, data_dir, tmp_path):
     assert set(got) == set(exp)
     for k, r in exp.items():
         assert got[k]["gas_price"] == r["gas_price"] and got[k]["value"] == r["value"]
+
+
+def test_frames_to_index_stream_equals_batch(spark, data_dir, tmp_path):
+    from txwait.plans import scoring
+
+    frames = frames_frame(spark, [
+        json.dumps({"id": 1, "result": {"hash": f"0x{i}", "gasPrice": hex(i * 10**9), "value": "0x0"}})
+        for i in range(12)] + ['{"error":{"code":-1}}', "{bad", '{"params":{"result":"0x1"}}'])
+    _land(frames, table_path(data_dir, "rpc_frames"), 3)
+    got = jobs.stream_frames_to_index(spark, data_dir, base=str(tmp_path / "run"))
+    exp = scoring.frames_to_index(spark, data_dir, out_path=str(tmp_path / "batch"))
+    cols = ["frame_no", "hash", "gas_price", "expected_time"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, exp.select(cols).collect()))
+    quarantined = spark.read.parquet(str(tmp_path / "run" / "frames")).filter("outcome = 'quarantined'").count()
+    assert quarantined == 2

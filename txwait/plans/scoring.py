@@ -107,36 +107,48 @@ def replay_topic_from_earliest(spark: SparkSession, data_dir: str, as_of: dt.dat
     return write_index(spark, data_dir, as_of, target, path or posixpath.join(base, "documents"), options)
 
 
-def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
-                    out_path: str | None = None) -> DataFrame:
-    """Score transactions straight from the frame log's lookup results.
+def route_scored_frames(frames: DataFrame, model: WaitModel, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Lookup results scored, with documents, and error, malformed or undecodable frames quarantined.
 
-    One pass over the frames: lookup results holding a transaction object are
-    decoded and scored, each with its index document; error frames, malformed
-    frames and results that cannot be decoded are quarantined with the frame
-    text and a reason. Both go to ``out_path`` (default: a fresh folder under
-    the checkpoint folder) as one table partitioned by ``outcome`` (scored,
-    quarantined). Returns the scored rows.
+    Works on batch and streaming frames alike. ``outcome`` is 'scored' or
+    'quarantined'; other frames (notifications, empty results) are dropped.
     """
-    path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
-    m = wait_model(spark, data_dir)[1]
-    c = fr.classified(spread_for_parsing(read_table(spark, data_dir, "rpc_frames")))
+    c = fr.classified(frames)
     res = js.field(F.col("_v"), "result")
     is_tx = (F.col("kind") == "result") & js.is_object(res)
     decoded = c.select("frame_no", "frame", "kind", is_tx.alias("_is_tx"), *tx.decode_object(res, None))
     ok = F.col("_is_tx") & F.col("reject_reason").isNull()
     bad = F.col("kind").isin("error", "malformed") | (F.col("_is_tx") & F.col("reject_reason").isNotNull())
-    scored = docs.stamp_processing_time(score(decoded, m), as_of)
-    routed = scored.select(
+    scored = docs.stamp_processing_time(score(decoded, model), as_of)
+    return scored.select(
         "frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp",
         F.when(ok, docs.document_json()).alias("doc"),
         F.when(bad, F.col("frame")).alias("quarantined_frame"),
         F.when(F.col("_is_tx"), F.col("reject_reason")).otherwise(F.col("kind")).alias("reason"),
         F.when(ok, F.lit("scored")).when(bad, F.lit("quarantined")).alias("outcome"),
     ).filter(F.col("outcome").isNotNull())
-    routed.write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).filter(F.col("outcome") == "scored").select(
-        "frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp")
+
+
+FRAME_SCORE_COLUMNS = ("frame_no", "from", "to", "hash", "value", "gas_price", "expected_time", "timestamp")
+
+
+def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
+                    out_path: str | None = None) -> DataFrame:
+    """Score transactions straight from the frame log's lookup results.
+
+    One pass over the frames: lookup results holding a transaction object are
+    decoded and scored, each with its index document; error frames, malformed
+    frames and results that cannot be decoded are quarantined with the frame
+    text and a reason. Both go to ``out_path`` (default: a fresh folder under
+    the checkpoint folder) as one table partitioned by ``outcome`` (scored,
+    quarantined). Returns the scored rows. ``txwait.streaming.jobs.
+    stream_frames_to_index`` does the same on a stream.
+    """
+    path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
+    m = wait_model(spark, data_dir)[1]
+    frames = spread_for_parsing(read_table(spark, data_dir, "rpc_frames"))
+    route_scored_frames(frames, m, as_of).write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).filter(F.col("outcome") == "scored").select(*FRAME_SCORE_COLUMNS)
 
 
 # --------------------------------------------------------------------------

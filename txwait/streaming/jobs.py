@@ -28,6 +28,7 @@ from txwait.plans.frames import (
     TRANSACTION_RESULTS_SQL,
 )
 from txwait.plans.topic import DECODED_RECORDS_SQL
+from txwait.plans import scoring
 from txwait.plans.training import wait_model
 from txwait.schemas import RPC_FRAME
 from txwait.sources import index as idx
@@ -176,6 +177,23 @@ def _publish_handler(kafka_options: dict, side_path: str):
     return handle
 
 
+def stream_frames_to_index(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Score lookup results continuously from the frame stream, quarantining the rest.
+
+    The model is fitted once before the stream starts; scored rows (with
+    their documents) and quarantined frames go through the file sink to
+    ``<base>/frames``, partitioned by ``outcome``, exactly once. Returns the
+    scored rows; ``timestamp`` is the processing time of each micro-batch.
+    """
+    m = wait_model(spark, data_dir)[1]
+    base = base or run_dir(spark, "frames-to-index-stream")
+    out = posixpath.join(base, "frames")
+    routed = scoring.route_scored_frames(frame_stream(spark, data_dir), m)
+    q = runner.file_sink(routed, out, posixpath.join(base, "checkpoint"), partition_by=("outcome",))
+    runner.await_completion(q)
+    return spark.read.parquet(out).filter(F.col("outcome") == "scored").select(*scoring.FRAME_SCORE_COLUMNS)
+
+
 def ingest_frames_to_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
                            base: str | None = None) -> DataFrame:
     """Read the frame log as a stream, publish every looked-up transaction, set errors aside.
