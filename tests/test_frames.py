@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from conftest import frames_frame
 from txwait.operators import frames as fr
 
@@ -85,3 +87,16 @@ def test_strict_ingest_names_first_bad_frame(spark):
     g = frames_frame(spark, ['{"id":1,"result":{"hash":"0x1"}}', '{"error":{"code":-7}}'])
     with pytest.raises(fr.FrameIngestError, match="frame 2 is error with code -7"):
         fr.strict_published_transactions(g)
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark):
+    f = frames_frame(spark, ['{"id":1}'] * 3, start_ts="2026-10-05 10:59:00", step_s=30)
+    utc = sorted((r["hour"], r["frames"]) for r in fr.frame_kind_counts(f).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # a zone with a half-hour offset
+    try:
+        shifted = fr.frame_kind_counts(f).select(
+            F.unix_micros("hour").alias("us"), "frames").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == [(dt.datetime(2026, 10, 5, 10), 2), (dt.datetime(2026, 10, 5, 11), 1)]
+    assert sorted((r["us"] % 3_600_000_000, r["frames"]) for r in shifted) == [(0, 1), (0, 2)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwait.functions.sketches import heavy_hitter_summaries
+from txwait.functions.timeparts import utc_hour
 from txwait.operators.transactions import accepted, decode_records
 from txwait.workspace import scratch_root
 
@@ -97,7 +98,7 @@ def gas_price_histogram(unique_txs: DataFrame, band_gwei: float = 5.0) -> DataFr
 
 def hourly_gas_price_stats(unique_txs: DataFrame) -> DataFrame:
     """Per hour of first delivery: transactions and min/avg/max gas price, zero-price count."""
-    return unique_txs.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return unique_txs.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.count("*").alias("txs"), F.min("gas_price").alias("min_gas_price"),
         F.avg("gas_price").alias("avg_gas_price"), F.max("gas_price").alias("max_gas_price"),
         F.count(F.when(F.col("gas_price") == 0, 1)).alias("zero_price"),
@@ -120,7 +121,7 @@ def approx_distinct_senders(decoded: DataFrame) -> DataFrame:
 
 def approx_hourly_distinct_hashes(decoded: DataFrame) -> DataFrame:
     """Estimated distinct transactions per hour of record time."""
-    return decoded.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return decoded.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.approx_count_distinct(F.lower("hash"), APPROX_RSD).alias("hashes"))
 
 

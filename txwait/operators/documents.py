@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwait.functions import jsonvalue as js
+from txwait.functions.timeparts import utc_hour
 
 JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
@@ -97,7 +98,7 @@ def index_duplicates_report(index_docs: DataFrame) -> DataFrame:
 def hourly_wait_summary(index_docs: DataFrame) -> DataFrame:
     """Per hour of scoring: documents, mean/min/max predicted wait, mean gas price, negatives."""
     n = normalize_documents(index_docs)
-    return n.groupBy(F.date_trunc("hour", "scored_at").alias("hour")).agg(
+    return n.groupBy(utc_hour("scored_at").alias("hour")).agg(
         F.count("*").alias("docs"),
         F.avg("expected_time").alias("avg_expected_time"),
         F.min("expected_time").alias("min_expected_time"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwait.functions import jsonvalue as js
+from txwait.functions.timeparts import utc_hour
 
 LOOKUP_DELAY_SECONDS = 30  # each announced hash is looked up once, this long after the announcement
 LOOKUP_METHOD = "eth_getTransactionByHash"
@@ -122,7 +123,7 @@ def malformed_frames(frames: DataFrame) -> DataFrame:
 def frame_kind_counts(frames: DataFrame) -> DataFrame:
     """Frames per hour of arrival (null hour for unknown arrival) and kind."""
     c = classified(frames)
-    return c.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "kind").agg(
+    return c.groupBy(utc_hour("received_at").alias("hour"), "kind").agg(
         F.count("*").alias("frames"))
 
 

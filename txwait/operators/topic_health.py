@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwait.functions.timeparts import utc_hour
+
 LATE_AFTER_SECONDS = 600  # a record more than 10 minutes behind its partition counts as late
 OFFSET_CHUNK = 1 << 16  # offsets per chunk of the two-level running maximum
 
@@ -60,6 +62,6 @@ def partition_offset_summary(records: DataFrame, chunk: int = OFFSET_CHUNK) -> D
 
 def mined_at_lookup(decoded_with_time: DataFrame) -> DataFrame:
     """Per hour of record time: accepted records, those already mined, and their share."""
-    return decoded_with_time.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return decoded_with_time.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.count("*").alias("txs"), F.count(F.when(F.col("mined"), 1)).alias("mined"),
     ).withColumn("share", F.col("mined") / F.col("txs"))
