@@ -267,20 +267,28 @@ def stream_frame_kind_counts(spark: SparkSession, data_dir: str, base: str | Non
 def stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Announcements on a stream joined to the static table of one transaction per hash.
 
-    The static side is computed once and written, so every micro-batch scans
-    a plain table instead of re-running the deduplication.
+    The static side is computed once and written as a table bucketed by the
+    lower-case hash (one bucket per shuffle partition), so each micro-batch
+    shuffles only its own announcements and reads the static side in place,
+    instead of re-running the deduplication and re-shuffling it per batch.
     """
     base = base or run_dir(spark, "resolve-stream")
     static_path = posixpath.join(base, "transactions")
-    unique_transactions(spark, data_dir).select(
-        F.col("hash").alias("_h"), "from", "to", "value", "gas_price").write.parquet(static_path)
-    txs = spark.read.parquet(static_path)
-    ann = fr.pending_hashes(frame_stream(spark, data_dir)).select(
-        "frame_no", "received_at", "hash", F.lower("hash").alias("_h"))
-    joined = ann.join(txs, "_h").select("frame_no", "received_at", "hash", "from", "to", "value", "gas_price")
-    out = posixpath.join(base, "resolved")
-    q = runner.file_sink(joined, out, posixpath.join(base, "checkpoint"))
-    runner.await_completion(q)
+    name = "txwait_resolve_" + posixpath.basename(base).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (unique_transactions(spark, data_dir).select(F.col("hash").alias("_h"), "from", "to", "value", "gas_price")
+     .write.bucketBy(buckets, "_h").sortBy("_h").option("path", static_path).saveAsTable(name))
+    try:
+        txs = spark.table(name)
+        ann = fr.pending_hashes(frame_stream(spark, data_dir)).select(
+            "frame_no", "received_at", "hash", F.lower("hash").alias("_h"))
+        joined = ann.join(txs, "_h").select("frame_no", "received_at", "hash", "from", "to", "value", "gas_price")
+        out = posixpath.join(base, "resolved")
+        q = runner.file_sink(joined, out, posixpath.join(base, "checkpoint"))
+        runner.await_completion(q)
+    finally:
+        # An external table: dropping it forgets the name; its files stay under ``base``.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     return spark.read.parquet(out)
 
 
