@@ -161,3 +161,12 @@ def test_resolve_unresolved_and_latency(spark):
     assert [(r["hash"], r["latency_seconds"]) for r in lat] == [("0xaa", 30.0)]
     rep = rs.announcement_repeats(frames).collect()
     assert [(r["hash"], r["announcements"]) for r in rep] == [("0xaa", 2)]
+
+
+def test_approx_hourly_distinct_hashes_within_bound(decoded, pdf):
+    got = {r["hour"]: r["hashes"] for r in act.approx_hourly_distinct_hashes(decoded).collect()}
+    p = pdf.assign(hour=pdf["timestamp"].dt.floor("h"), h=pdf["hash"].str.lower())
+    exp = p.groupby("hour")["h"].nunique().to_dict()
+    assert set(got) == {h.to_pydatetime() for h in exp}
+    for hour, n in exp.items():
+        assert got[hour.to_pydatetime()] == pytest.approx(n, rel=0.03)
