@@ -170,3 +170,12 @@ def test_approx_hourly_distinct_hashes_within_bound(decoded, pdf):
     assert set(got) == {h.to_pydatetime() for h in exp}
     for hour, n in exp.items():
         assert got[hour.to_pydatetime()] == pytest.approx(n, rel=0.03)
+
+
+def test_sample_size_within_binomial_bound(decoded):
+    import math
+
+    n = decoded.count()
+    for f in (0.01, 0.1, 0.5):
+        k = act.sample_transactions(decoded, f, seed=7).count()
+        assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
