@@ -46,10 +46,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # sorted within hash partitions, a block's running number is its name
     names = written(blocks.select("fingerprint", "block").distinct().sortWithinPartitions("block")
                     .select("fingerprint", F.monotonically_increasing_id().alias("name")), "block-names")
-    by_fingerprint = names.groupBy("fingerprint").agg(F.min("name").alias("name"), F.count("*").alias("contents"))
-    named = places.join(by_fingerprint, "fingerprint")
-    if by_fingerprint.filter("contents > 1").limit(1).count():
-        named = _named_by_content(blocks, named, names)
+    # both sides are written tables, so Spark can split the rows of a block that very many texts hold
+    if names.groupBy("fingerprint").count().filter("count > 1").limit(1).count():
+        named = _named_by_content(blocks, places, names)
+    else:
+        named = places.join(names, "fingerprint")
     named = written(named.select("doc_id", "text_key", "text_sha256", "blocks", "place", "name"), "named-blocks")
 
     rows = named.filter("place = 0")
@@ -58,12 +59,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows.filter("blocks > 1").drop("name").alias("r").join(
             identities.alias("i"), F.col("r.doc_id").eqNullSafe(F.col("i.doc_id")) & (F.col("r.text_key") == F.col("i.text_key"))
         ).select("r.doc_id", "text_sha256", "level", "name"))
-    groups = rows.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = written(rows.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copies")
     return rows.join(groups, ["level", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def _named_by_content(blocks: DataFrame, named: DataFrame, names: DataFrame) -> DataFrame:
+def _named_by_content(blocks: DataFrame, places: DataFrame, names: DataFrame) -> DataFrame:
     """Names of all blocks where some fingerprints stand for several contents: the n-th content takes the n-th name."""
     shared = names.groupBy("fingerprint").agg(F.array_sort(F.collect_list("name")).alias("names")).filter(F.size("names") > 1)
     contents = blocks.join(shared, "fingerprint")
@@ -73,7 +74,8 @@ def _named_by_content(blocks: DataFrame, named: DataFrame, names: DataFrame) ->
     resolved = contents.join(ranks, ["fingerprint", "block"]).withColumn(
         "text_sha256", F.when(F.col("place") == 0, F.col("text_sha256")))
     columns = ["doc_id", "text_key", "text_sha256", "blocks", "place", "name"]
-    return named.filter("contents = 1").select(columns).unionByName(resolved.select(columns))
+    alone = places.join(names, "fingerprint").join(shared, "fingerprint", "left_anti")
+    return alone.select(columns).unionByName(resolved.select(columns))
 
 
 def _pair_up(names: DataFrame) -> DataFrame:
