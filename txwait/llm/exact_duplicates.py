@@ -24,6 +24,10 @@ from txwait.sources.tables import read_table
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(F.coalesce(text.cast("string"), F.lit("")), _UPPER, _LOWER)
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 8192,
                      fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept and text_sha256.
@@ -34,7 +38,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     null id is smaller than any other; rows that repeat an id with its text
     are all kept or all dropped. Other columns are ignored.
     """
-    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), _UPPER, _LOWER)
+    text = _lower_ascii(F.col(text_col))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(block_chars))
     blocks = texts.select(
@@ -100,6 +104,22 @@ def _pair_up(names: DataFrame) -> DataFrame:
     return done
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows, with all their columns, without all but one row of each text.
+
+    The row with the largest id stays, and one of them if that row is repeated.
+    """
+    found = written(exact_duplicates(docs, id_col, text_col), "duplicates").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"), "kept")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.sha2(_lower_ascii(F.col(text_col)), 256) == F.col("_sha256"))
+    docs_left = docs.join(found.filter("not kept").drop("kept"), same, "left_anti")
+    repeated = written(found.filter("kept").groupBy("_id", "_sha256").count().filter("count > 1").drop("count"), "repeated-rows")
+    if not repeated.limit(1).count():
+        return docs_left
+    once = docs_left.join(repeated, same, "left_semi").withColumn("_sha256", F.sha2(_lower_ascii(F.col(text_col)), 256))
+    return docs_left.join(repeated, same, "left_anti").unionByName(once.dropDuplicates([id_col, "_sha256"]).drop("_sha256"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, the number of copies and the digest of the lower-cased text."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -230,6 +230,16 @@ def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.
     return links
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input rows, with all their columns, of one document per component: the one with the least id.
+
+    Rows without an id stay. ``options`` are those of ``near_duplicate_components``.
+    """
+    found = near_duplicate_components(docs, id_col=id_col, text_col=text_col, **options)
+    dropped = written(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct(), "near-duplicates")
+    return docs.join(dropped, F.col(id_col).cast("long") == F.col("_dropped_id"), "left_anti")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of distinct four-word shingles and its near-duplicate component at 85 % similarity."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))

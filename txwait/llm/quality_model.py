@@ -202,6 +202,16 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
     return scored.withColumnRenamed("result", "score")
 
 
+def keep_good_documents(docs: DataFrame, model: AdditiveModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The input rows, with all their columns, whose text scores at least ``least``; nothing is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.scores(text_features(data, offsets)) for _, _, data, offsets in text_parts(batch.column(text_col))]
+            yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """The third of the documents whose labels are kept for testing."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
