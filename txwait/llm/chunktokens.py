@@ -15,7 +15,7 @@ import numpy as np
 class ChunkTokens:
     """Ids of chunks by ``encode`` (many chunks at a time); the table is emptied when it holds ``limit`` chunks."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 200_000):
         self._encode, self._limit = encode, limit
         self._clear()
 

@@ -7,8 +7,8 @@ through groups of similar documents:
 1. *Frequency sketch.* A table of fixed size counts shingles by hash over the
    whole corpus, so shingles can be ordered from roughly rare to common.
 2. *Buckets.* Similar sets share one of their first few shingles in that order,
-   whichever order it is. Documents sharing such a shingle meet in the bucket
-   of the least document that has it. Passages that many documents quote come
+   whichever order it is. Documents of like size that share such a shingle meet
+   in the bucket of the least document that has it. Passages that many documents quote come
    last in the order, so they rarely bring unrelated documents together.
 3. *Token-group matrix.* A bucket is cut into small groups of like size, each
    with the union of its members' shingles. What a query document shares with
@@ -42,7 +42,7 @@ _U = np.uint64
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int = 85, id_col: str = "doc_id",
-                              text_col: str = "text", block_shingles: int = 2_000_000) -> DataFrame:
+                              text_col: str = "text", block_shingles: int = 1_000_000) -> DataFrame:
     """One row per input row: doc_id, n_shingles and component_id, the least doc_id reachable over links.
 
     A text with fewer words than a shingle is one shingle as a whole. A null
@@ -53,29 +53,41 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    sketch = _frequencies(texts, shingle)
-    signatures = written(texts.mapInArrow(
-        lambda batches: _signatures(batches, shingle, percent, sketch),
-        "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>"), "signatures")
+    def signed(sketch: np.ndarray | None) -> DataFrame:
+        return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch),
+                                "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>")
 
+    signatures = written(signed(None).drop("prefix"), "signatures")
     same_set = ["digest1", "digest2", "n_shingles"]
-    sets = signatures.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
+    sets = signed(_frequencies(texts, shingle)).filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
         F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
-    postings = sets.select("node", "n_shingles", F.explode("prefix").alias("token"))
-    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = postings.join(hubs, "token").groupBy("hub", "node").agg(F.max("n_shingles").alias("n_shingles"))
-    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    members = written(members.join(blocks, "hub").select(
-        "hub", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "buckets")
+    # of two linked sets, the smaller one has a common shingle among its very first
+    first_ones = F.col("n_shingles") - F.ceil(F.lit(2 * percent) * F.col("n_shingles") / (100 + percent)) + 1
+    postings = sets.select("node", "n_shingles", F.posexplode("prefix").alias("place", "token")).select(
+        "node", "n_shingles", "token", (F.col("place") < first_ones).alias("early"))
+    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n"), F.max("early").alias("early")).filter(
+        "n > 1 and early").select("token", "hub")
+    # linked sets differ in size by less than one class, so they share one of their two classes
+    size_class = F.floor(F.log("n_shingles") / (np.log(100 / percent) * (1 + 1e-9))).cast("int") if percent < 100 else F.col("n_shingles").cast("int")
+    members = written(postings.drop("early").join(hubs, "token").groupBy("hub", "node").agg(F.max("n_shingles").alias("n_shingles")).withColumn(
+        "size_class", F.explode(F.array(size_class, size_class + 1))), "members")
+    # without a set of the class itself, a bucket's pairs have all met in the class below
+    centres = members.groupBy("hub", "size_class").agg(
+        F.min("node").alias("centre"), F.count("*").alias("n"), F.max(F.col("size_class") == size_class).alias("own")).filter(
+        "n > 1 and own").drop("n", "own")
+    members = members.join(centres, ["hub", "size_class"]).select(F.col("centre").alias("hub"), "size_class", "node", "n_shingles").distinct()
+    blocks = members.groupBy("hub", "size_class").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
+    members = written(members.join(blocks, ["hub", "size_class"]).select(
+        "hub", "size_class", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "buckets")
 
     split = members.filter("blocks > 1")
-    centres = split.filter("hub = node").select("hub", "node", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    centres = split.filter("hub = node").select("hub", "size_class", "node", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     first = members.filter("blocks = 1 or hub <> node").unionByName(centres).withColumn("role", F.lit("both"))
     found = written(_compare(texts, first, shingle, percent), "near-links")
     links = found.filter("b is not null").select("a", "b")
     if split.limit(1).count():
-        loose = found.filter("b is null").select("hub", F.col("a").alias("node")).distinct().join(split, ["hub", "node"])
-        queries = loose.select("hub", "node", "blocks", F.explode(F.filter(
+        loose = found.filter("b is null").select("hub", "size_class", F.col("a").alias("node")).distinct().join(split, ["hub", "size_class", "node"])
+        queries = loose.select("hub", "size_class", "node", "blocks", F.explode(F.filter(
             F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block"))).alias("block"), F.lit("query").alias("role"))
         across = _compare(texts, queries.unionByName(split.withColumn("role", F.lit("member"))), shingle, percent)
         links = links.unionAll(across.filter("b is not null").select("a", "b"))
@@ -140,14 +152,17 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each text's shingle set, and as many of its rarest shingles as a linked set can't all miss."""
+def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, sketch: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each text's shingle set, and with a sketch as many of its rarest shingles as a linked set can't all miss."""
     for batch in batches:
         for low, high, data, offsets in text_parts(batch.column("text")):
             sizes, digests, prefixes = [], [], []
             for tokens in _shingle_sets(data, offsets, shingle):
                 sizes.append(len(tokens))
                 digests.append((tokens.sum(dtype=_U), mix(tokens).sum(dtype=_U)))
+                if sketch is None:
+                    prefixes.append(tokens[:0])
+                    continue
                 order = np.lexsort((tokens, sketch[(tokens >> _U(64 - SKETCH_BITS)).astype(np.int64)]))
                 prefixes.append(tokens[order[:len(tokens) - _least_overlap(len(tokens), percent) + 1]] if len(tokens) else tokens)
             digest = np.array(digests, _U).view(np.int64).reshape(-1, 2)
@@ -159,22 +174,22 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, s
 
 
 def _compare(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (hub, a, b) within each block of each bucket, and (hub, a, null) for what its central document doesn't hold."""
-    rows = members.join(texts, F.col("node") == F.col("doc_id")).select("hub", "block", "blocks", "role", "node", "text")
-    return rows.repartition("hub", "block").sortWithinPartitions("hub", "block").mapInArrow(
-        lambda batches: _link_blocks(batches, shingle, percent), "hub long, a long, b long")
+    """Links (a, b) within each block of each bucket, and (a, null) for what its central document doesn't hold."""
+    rows = members.join(texts, F.col("node") == F.col("doc_id")).select("hub", "size_class", "block", "blocks", "role", "node", "text")
+    return rows.repartition("hub", "size_class", "block").sortWithinPartitions("hub", "size_class", "block").mapInArrow(
+        lambda batches: _link_blocks(batches, shingle, percent), "hub long, size_class int, a long, b long")
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     current, nodes, roles, sets, blocks = None, [], [], [], 1
     out: list[tuple] = []
     for batch in batches:
-        keys = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "block", "blocks", "role", "node")), strict=True))
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "size_class", "block", "blocks", "role", "node")), strict=True))
         for low, high, data, offsets in text_parts(batch.column("text")):
-            for (hub, block, n, role, node), tokens in zip(keys[low:high], _shingle_sets(data, offsets, shingle), strict=True):
-                if (hub, block) != current:
+            for (hub, size_class, block, n, role, node), tokens in zip(keys[low:high], _shingle_sets(data, offsets, shingle), strict=True):
+                if (hub, size_class, block) != current:
                     out += _links(current, nodes, roles, sets, blocks, percent)
-                    current, nodes, roles, sets = (hub, block), [], [], []
+                    current, nodes, roles, sets = (hub, size_class, block), [], [], []
                 nodes.append(node), roles.append(role), sets.append(tokens)
                 blocks = n
         if len(out) > 10_000:
@@ -184,13 +199,14 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
 
 
 def _link_rows(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["hub", "a", "b"])
+    types = {"hub": pa.int64(), "size_class": pa.int32(), "a": pa.int64(), "b": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
 
 
 def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.ndarray], blocks: int, percent: int) -> list[tuple]:
     """A spanning forest of one block's links, found through its token-group matrix."""
     if len(nodes) < 2:
-        return [(key[0], n, None) for n in nodes if blocks > 1 and n != key[0] and roles[0] == "both"] if key else []
+        return [(*key[:2], n, None) for n in nodes if blocks > 1 and n != key[0] and roles[0] == "both"] if key else []
     order = sorted(range(len(nodes)), key=lambda i: len(sets[i]))
     nodes, roles, sets = [nodes[i] for i in order], [roles[i] for i in order], [sets[i] for i in order]
     size = np.array([len(s) for s in sets])
@@ -222,11 +238,11 @@ def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.
             common = group[:, column[bound[q]:bound[q + 1]]].sum(1)
             for m in np.flatnonzero(other & (100 * common >= percent * (size[q] + size[first:last] - common)) & (common > 0)).tolist():
                 if label[first + m] != label[q]:
-                    links.append((key[0], nodes[q], nodes[first + m]))
+                    links.append((*key[:2], nodes[q], nodes[first + m]))
                     label[label == label[first + m]] = label[q]
     if blocks > 1 and asks.all() and answers.all():
         centre = label[nodes.index(key[0])]
-        links += [(key[0], n, None) for n, x in zip(nodes, label.tolist(), strict=True) if x != centre]
+        links += [(*key[:2], n, None) for n, x in zip(nodes, label.tolist(), strict=True) if x != centre]
     return links
 
 

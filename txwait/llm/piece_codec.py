@@ -188,7 +188,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
     codec = _codec(model)
     for batch in batches:
         texts = batch.column("text")
-        for low, high, data, offsets in text_parts(texts, 1 << 20):
+        for low, high, data, offsets in text_parts(texts):
             found = codec.encode(texts.slice(low, high - low).to_pylist())
             sizes = np.diff(offsets)
             ids = [np.append(i, codec.end_id) for i, _, _ in found]

@@ -1,8 +1,8 @@
 """Words of many texts as flat numpy arrays.
 
 A word is a run of characters other than the space and the control characters
-0x09-0x0D. The texts of an Arrow column are handled in parts of a few
-megabytes, so the arrays stay small whatever the batch holds; within a part
+0x09-0x0D. The texts of an Arrow column are handled in parts of half a
+megabyte, so the arrays stay small whatever the batch holds; within a part
 every step is one vectorised pass over its bytes or words.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 19
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15 | 5)
 _BASE_INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
