@@ -117,6 +117,11 @@ def test_sample_is_reproducible(decoded):
     assert a == b and 0 < len(a) < decoded.count()
 
 
+def test_sample_does_not_depend_on_how_the_input_is_split(decoded):
+    samples = [act.sample_transactions(decoded.repartition(n), 0.3, seed=5).select("partition", "offset").collect() for n in (1, 2, 7)]
+    assert sorted(samples[0]) == sorted(samples[1]) == sorted(samples[2])
+
+
 def test_late_records_against_brute_force(spark):
     rng = random.Random(11)
     rows = []

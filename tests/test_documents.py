@@ -76,3 +76,15 @@ def test_upsert_by_hash(spark):
     assert m["0xk"]["origin"] == "existing" and m["0xk"]["doc_id"] == "id-c"
     assert m["0xz"]["doc_id"] is None
     assert [r["doc_id"] for r in docs.superseded_documents(idx, docs.upsert_by_hash(idx, new)).collect()] == ["id-a"]
+
+
+def test_documents_without_a_hash_are_never_deleted(spark):
+    # Made-up documents: three lack a hash, two share one.
+    rows = [(f"id-{i}", dt.datetime(2026, 10, 5, i), json.dumps({"from": "0x1"} | ({"hash": "0xh"} if i > 3 else {}))) for i in range(1, 6)]
+    index = spark.createDataFrame(rows, INDEX_DOC)
+    assert [r["doc_id"] for r in docs.dropped_index_documents(index).collect()] in (["id-4"], ["id-5"])
+    assert [r["hash"] for r in docs.index_duplicates_report(index).collect()] == ["0xh"]
+    new = spark.createDataFrame([("0xh", 0, 1, "new"), (None, 0, 2, "one"), (None, 0, 3, "two")], "hash string, partition int, offset long, doc string")
+    merged = docs.upsert_by_hash(index, new)
+    assert {r["doc_id"] for r in merged.collect()} >= {"id-1", "id-2", "id-3"} and merged.count() == 6
+    assert [r["doc_id"] for r in docs.superseded_documents(index, merged).collect()] == ["id-4"]

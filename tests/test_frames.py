@@ -100,3 +100,9 @@ def test_hours_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == [(dt.datetime(2026, 10, 5, 10), 2), (dt.datetime(2026, 10, 5, 11), 1)]
     assert sorted((r["us"] % 3_600_000_000, r["frames"]) for r in shifted) == [(0, 1), (0, 2)]
+
+
+def test_text_after_a_value_is_malformed(spark):
+    frames = frames_frame(spark, ['{"id":1} junk', '{"id":1},{"id":2}', '{"id":1}],[2', '{"id":1}', ' {"id":1}\n', "", '{"a":[1,2]} 0'])
+    kinds = [r["kind"] for r in fr.classify_frames(frames).orderBy("frame_no").collect()]
+    assert kinds == ["malformed"] * 3 + ["other"] * 2 + ["malformed"] * 2

@@ -111,3 +111,17 @@ def test_values_match_python_integers(spark, items):
             assert r["exact"] == pytest.approx(n / 10**9, rel=1e-15)
         else:
             assert r["gwei"] is None
+
+
+def test_value_is_the_nearest_double(spark):
+    import random
+
+    rng = random.Random(8)
+    texts = [hex(rng.randrange(16 ** rng.randint(1, 64))) for _ in range(2000)]
+    got = _decode(spark, texts)
+    assert all(got[t]["eth"] == int(t, 16) / 10**18 for t in texts)
+
+
+def test_trailing_newline_is_invalid(spark):
+    got = _decode(spark, ["0x10\n"])["0x10\n"]
+    assert got["gwei"] is None and got["wei"] is None and got["eth"] is None

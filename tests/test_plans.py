@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from txwait.plans import scoring
 
 
@@ -11,10 +13,7 @@ def _plan(df) -> str:
 
 def test_scoring_has_no_shuffle_and_no_python(spark, small_dir):
     plan = _plan(scoring.estimate_pending_waits(spark, small_dir))
-    # The only exchange allowed is the round-robin spread of a small scan before parsing.
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges), exchanges
-    assert len(exchanges) <= 1
+    assert "Exchange" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert python_node not in plan
 
@@ -68,11 +67,30 @@ def test_frames_to_index_routes_every_frame_once(spark, small_dir, tmp_path):
     assert docs[1]["hash"] == "0xa" and "to" not in docs[7]
 
 
-def test_spread_only_when_scan_is_narrow(spark):
-    from txwait.sources.tables import spread_for_parsing
+def test_new_snapshot_changes_the_next_prediction(spark, small_dir, tmp_path):
+    """A made-up snapshot fetched after all others must be the one the next model is fitted on."""
+    import datetime as dt
+
+    from txwait.plans.training import wait_model
+
+    snapshots = spark.read.parquet(f"{small_dir}/training_snapshots.parquet")
+    snapshots.write.parquet(str(tmp_path / "training_snapshots.parquet"))
+    before = wait_model(spark, str(tmp_path))
+    body = json.dumps([{"gasprice": g, "expectedTime": 5000 - 3 * g} for g in range(1, 60)])
+    spark.createDataFrame([(10**9, dt.datetime(2030, 1, 1), 200, body)], snapshots.schema).write.mode("append").parquet(
+        str(tmp_path / "training_snapshots.parquet"))
+    after = wait_model(spark, str(tmp_path))
+    assert after[0] == 10**9 != before[0]
+    assert after[1].intercept > before[1].intercept + 1000
+
+
+def test_jobs_on_empty_tables(spark, small_dir, tmp_path):
+    from txwait.plans import topic
+    from txwait.streaming import jobs
 
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, cores * 2)
-    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
-    assert "Exchange" not in _plan(spread_for_parsing(wide))
+    for name in ("tx_records", "rpc_frames", "training_snapshots"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table if name == "training_snapshots" else table.limit(0)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (topic.decode_transactions, scoring.frames_to_index, jobs.score_topic_to_index, jobs.ingest_frames_to_topic,
+                jobs.stream_frames_to_index):
+        assert job(spark, str(tmp_path)).collect() == []

@@ -142,3 +142,20 @@ def test_frames_to_index_stream_equals_batch(spark, data_dir, tmp_path):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, exp.select(cols).collect()))
     quarantined = spark.read.parquet(str(tmp_path / "run" / "frames")).filter("outcome = 'quarantined'").count()
     assert quarantined == 2
+
+
+def test_lookups_are_held_until_due_and_come_out_once(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ages = [100, 40, 20, 18, 16]  # seconds since the announcement; lookups are due after 30
+    frames = frames_frame(spark, [json.dumps({"params": {"result": f"0x{a}"}}) for a in ages]).toPandas()
+    frames["received_at"] = [pd.Timestamp(now - dt.timedelta(seconds=a)) for a in ages]
+    frames = spark.createDataFrame(frames, "frame_no long, received_at timestamp, frame string")
+    frames.coalesce(1).write.parquet(table_path(data_dir, "rpc_frames"))
+    base = str(tmp_path / "run")
+    got = jobs.stream_lookups_due(spark, data_dir, base=base)
+    assert sorted(r["hash"] for r in got.collect()) == sorted(f"0x{a}" for a in ages)
+    written = got.select("hash", "due_at", F.col("_metadata.file_modification_time").alias("written")).collect()
+    assert all(r["written"] >= r["due_at"] for r in written)
+    assert jobs.stream_lookups_due(spark, data_dir, base=base).count() == len(ages)  # a restart adds nothing

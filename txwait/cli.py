@@ -1,14 +1,20 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m txwait.cli JOB DATA_DIR OUTPUT_DIR [--master local[8]] [--checkpoint-dir DIR]
+    python -m txwait.cli JOB DATA_DIR OUTPUT_DIR [--master local[8]] [--checkpoint-dir DIR] [--set NAME=VALUE ...]
 
-JOB is the name of a job function in ``txwait.plans.*`` or ``txwait.streaming.jobs``.
+JOB is the name of a job function in ``txwait.plans.*`` or ``txwait.streaming.jobs``;
+``--set`` gives one of its other parameters, as JSON or plain text, such as a
+topic and an index for ``score_topic_to_index``:
+
+    --set 'kafka_options={"kafka.bootstrap.servers": "broker:9092", "subscribe": "pending-transactions"}'
+    --set target=eth-waits --set starting_offsets=latest
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import json
 
 JOB_MODULES = (
     "txwait.plans.topic", "txwait.plans.activity", "txwait.plans.frames", "txwait.plans.training",
@@ -25,6 +31,15 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """NAME=VALUE as a pair; a value that isn't JSON is plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job")
@@ -32,12 +47,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output_dir")
     p.add_argument("--master", default=None)
     p.add_argument("--checkpoint-dir", default=None)
+    p.add_argument("--set", action="append", type=parameter, default=[], metavar="NAME=VALUE")
     args = p.parse_args(argv)
 
     from txwait.session import get_session
 
     spark = get_session(f"txwait-{args.job}", master=args.master, checkpoint_dir=args.checkpoint_dir)
-    find_job(args.job)(spark, args.data_dir).write.parquet(args.output_dir)
+    find_job(args.job)(spark, args.data_dir, **dict(args.set)).write.parquet(args.output_dir)
     spark.stop()
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_PATTERN = r"^0x[0-9a-fA-F]+$"  # prefix required, either case of digits, no spaces
+HEX_PATTERN = r"^0x[0-9a-fA-F]+\z"  # prefix required, either case of digits, no spaces
 GWEI = 10**9  # wei per gwei
 ETHER = 10**18  # wei per ether
 MAX_VALUE_DIGITS = 64  # significant hex digits of a 256-bit quantity
@@ -184,30 +184,14 @@ def legacy_ether_from_wei_text(wei_text: Column) -> Column:
 
 
 def value_eth(hex_text: Column) -> Column:
-    """Transfer value in ether as a double; null if invalid.
+    """Transfer value in ether as the nearest double; null if invalid.
 
-    Double arithmetic on 60-bit limbs, summed from the most significant limb
-    (multiplying by 2^60 is exact), then one division by 10^18: within a few
-    units in the last place of the exact quotient, without building text.
+    Up to 13 hex digits wei is an exact double, so one division rounds
+    correctly; longer values are read from their exact decimal text.
     """
     d = significant_digits(hex_text)
-    n = F.length(d)
-    padded = F.lpad(d, _LIMBS * _LIMB_HEX, "0")
-    width = _LIMBS * _LIMB_HEX
-
-    def limb(k: int) -> Column:
-        start = width - _LIMB_HEX * (k + 1) + 1
-        return F.conv(F.substring(padded, start, _LIMB_HEX), 16, 10).cast("bigint").cast("double")
-
-    def horner(top: int) -> Column:
-        acc = limb(top)
-        for k in range(top - 1, -1, -1):
-            acc = acc * F.lit(float(1 << 60)) + limb(k)
-        return acc
-
-    small = _unsigned_decimal_text(d).cast("bigint").cast("double")
-    wei = F.when(n <= 15, small).when(n <= 30, horner(1)).otherwise(horner(_LIMBS - 1))
-    return F.when(value_is_valid(hex_text), wei / F.lit(float(ETHER)))
+    small = _unsigned_decimal_text(d).cast("bigint").cast("double") / F.lit(float(ETHER))
+    return F.when(value_is_valid(hex_text), F.when(F.length(d) <= 13, small).otherwise(ether_from_wei_text(value_wei_text(hex_text))))
 
 
 def value_eth_legacy(hex_text: Column) -> Column:

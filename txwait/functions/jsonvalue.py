@@ -17,8 +17,14 @@ NUMBER_TYPE_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; invalid or empty text gives null."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text into a variant; invalid or empty text, or text after the value, gives null.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the first element of an array that must end up with exactly two.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit(",0]")))
+    alone = lambda v: F.when(path(v, "$[1]").isNotNull() & path(v, "$[2]").isNull(), path(v, "$[0]"))
+    return F.transform(F.array(pair), alone)[0]
 
 
 def parse_once(df: DataFrame, text_col: str, out_col: str = "_v") -> DataFrame:

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwait.functions.sketches import heavy_hitter_summaries
 from txwait.functions.timeparts import utc_hour
 from txwait.operators.transactions import accepted, decode_records
-from txwait.workspace import scratch_root
 
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketches
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is about n / accuracy
@@ -125,32 +123,24 @@ def approx_hourly_distinct_hashes(decoded: DataFrame) -> DataFrame:
         F.approx_count_distinct(F.lower("hash"), APPROX_RSD).alias("hashes"))
 
 
-def approx_top_senders(decoded: DataFrame, share: float = 0.01, counters: int = 400) -> DataFrame:
+def approx_top_senders(decoded: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Heavy-hitter senders with at least ``share`` of the records, and estimated counts.
 
-    Each task counts its own rows and keeps a Misra-Gries summary of at most
-    ``counters`` counters (subtract the (counters+1)-th largest count, keep
-    what stays positive), plus one row with its record count. Summed over
-    tasks, each estimate undercounts by at most n / (counters + 1), n the
-    number of records. Only the summaries (at most ``counters`` rows per task)
-    are shuffled, whatever the number of distinct senders. A sender is listed
-    when its estimate reaches ``share * n - n / (counters + 1)``: with the
-    default 400 counters every sender with 1% of the records is listed, none
-    under 0.5% is, and each estimate is within 0.25% of n.
+    A sketch of at most ``counters`` senders is built and merged in one
+    aggregation, whatever the number of distinct senders.
     """
-
     senders = decoded.select(F.lower("from").alias("sender"))
-    summaries = senders.mapInPandas(heavy_hitter_summaries(counters), "sender string, records long")
-    scratch_root(decoded.sparkSession)  # checkpoint() below needs the shared checkpoint folder
-    # The merged summary is small (at most ``counters`` rows per task); keep it so
-    # the total and the filter do not recompute the decoding.
-    merged = summaries.groupBy("sender").agg(F.sum("records").alias("records")).checkpoint()
-    n = merged.filter(F.col("sender").isNull()).first()["records"] or 0
-    threshold = share * n - n / (counters + 1)
-    return merged.filter(F.col("sender").isNotNull() & (F.col("records") >= F.lit(threshold))).select(
-        "sender", F.col("records").cast("bigint"))
+    k = int(1 / share) + 1
+    top = senders.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(sender, {k}, {counters})").alias("top"))
+    return top.select("n", F.explode("top").alias("t")).filter(
+        F.col("t.item").isNotNull() & (F.col("t.count") >= share * F.col("n"))).select(
+        F.col("t.item").alias("sender"), F.col("t.count").cast("bigint").alias("records"))
 
 
 def sample_transactions(decoded: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; reproducible for a seed."""
-    return decoded.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each record kept with probability ``fraction``, decided by a hash of the seed and its place in the topic.
+
+    The same seed and records give the same sample, however the input is split into files and tasks.
+    """
+    place = F.xxhash64(F.lit(seed), "partition", "offset")
+    return decoded.filter(F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30))))

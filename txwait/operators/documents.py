@@ -73,8 +73,11 @@ def normalize_documents(index_docs: DataFrame) -> DataFrame:
 
 
 def dedupe_index_documents(index_docs: DataFrame) -> DataFrame:
-    """One kept document per hash (latest scoring time; ties latest indexed_at, larger doc_id)."""
-    n = normalize_documents(index_docs)
+    """One kept document per hash (latest scoring time; ties latest indexed_at, larger doc_id).
+
+    Documents without a hash are no duplicates of one another and take no part.
+    """
+    n = normalize_documents(index_docs).filter(F.col("hash").isNotNull())
     best = F.max_by(F.struct("doc_id", "scored_at"), F.struct(
         F.col("scored_at"), F.col("indexed_at"), F.col("doc_id")))
     return n.groupBy("hash").agg(best.alias("k"), (F.count("*") - 1).alias("dropped")).select(
@@ -84,12 +87,12 @@ def dedupe_index_documents(index_docs: DataFrame) -> DataFrame:
 def dropped_index_documents(index_docs: DataFrame) -> DataFrame:
     """The doc_ids that deduplication removes (all but the kept one of each hash)."""
     kept = dedupe_index_documents(index_docs).select("doc_id")
-    return normalize_documents(index_docs).select("doc_id", "hash").join(kept, "doc_id", "left_anti")
+    return normalize_documents(index_docs).filter(F.col("hash").isNotNull()).select("doc_id", "hash").join(kept, "doc_id", "left_anti")
 
 
 def index_duplicates_report(index_docs: DataFrame) -> DataFrame:
     """Hashes the index holds more than once, with their doc_ids in ascending order."""
-    n = normalize_documents(index_docs)
+    n = normalize_documents(index_docs).filter(F.col("hash").isNotNull())
     return n.groupBy("hash").agg(
         F.count("*").alias("docs"), F.array_sort(F.collect_list("doc_id")).alias("doc_ids")
     ).filter(F.col("docs") >= 2)
@@ -113,14 +116,14 @@ def upsert_by_hash(index_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
 
     A hash with a new document takes it (the smallest partition, then offset)
     and the existing doc_id with the latest indexed_at, if any; other hashes
-    keep their latest existing document. Rerunning with the same input gives
-    the same result.
+    keep their latest existing document. Documents without a hash can't be
+    matched and all stay. Rerunning with the same input gives the same result.
     """
     existing = js.parse_once(index_docs, "doc", "_d").select(
         "doc_id", "indexed_at", "doc", js.as_text(js.field(F.col("_d"), "hash")).alias("hash"))
-    latest_existing = existing.groupBy("hash").agg(
+    latest_existing = existing.filter(F.col("hash").isNotNull()).groupBy("hash").agg(
         F.max_by(F.struct("doc_id", "doc"), F.struct("indexed_at", "doc_id")).alias("e"))
-    newest = new_docs.groupBy("hash").agg(
+    newest = new_docs.filter(F.col("hash").isNotNull()).groupBy("hash").agg(
         F.min_by(F.col("doc"), F.struct("partition", "offset")).alias("new_doc"))
     merged = latest_existing.join(newest, "hash", "full_outer")
     is_new = F.col("new_doc").isNotNull()
@@ -129,7 +132,9 @@ def upsert_by_hash(index_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
         F.when(is_new, F.lit("new")).otherwise(F.lit("existing")).alias("origin"),
         F.col("e.doc_id").alias("doc_id"),
         F.when(is_new, F.col("new_doc")).otherwise(F.col("e.doc")).alias("doc"),
-    )
+    ).unionByName(existing.filter(F.col("hash").isNull()).select("hash", F.lit("existing").alias("origin"), "doc_id", "doc")
+                  ).unionByName(new_docs.filter(F.col("hash").isNull()).select(
+                      "hash", F.lit("new").alias("origin"), F.lit(None).cast("string").alias("doc_id"), "doc"))
 
 
 def superseded_documents(index_docs: DataFrame, merged: DataFrame) -> DataFrame:

@@ -13,20 +13,19 @@ from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
 from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
 from txwait.plans.topic import DECODED_RECORDS_SQL, records
-from txwait.sources.tables import read_table, spread_for_parsing
+from txwait.sources.tables import read_back, read_table
 from txwait.sources.topic import publish_records
 from txwait.workspace import run_dir
 
 
-def frames(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
-    """The landed frame log of a data folder (spread over the cluster for parsing when small)."""
-    f = read_table(spark, data_dir, "rpc_frames")
-    return spread_for_parsing(f) if parse else f
+def frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed frame log of a data folder."""
+    return read_table(spark, data_dir, "rpc_frames")
 
 
 def read_rpc_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame log unchanged, with its declared schema."""
-    return frames(spark, data_dir, parse=False).select("frame_no", "received_at", "frame")
+    return frames(spark, data_dir).select("frame_no", "received_at", "frame")
 
 
 def classify_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +114,11 @@ def publish_transactions(spark: SparkSession, data_dir: str, path: str | None =
         return pub.select("key", "value")
     out = path or posixpath.join(run_dir(spark, "topic"), "records")
     publish_records(pub, path=out)
-    return spark.read.parquet(out).select("key", "value")
-
-
-def ingest_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the frame log and publish every looked-up transaction (batch form).
-
-    The streaming job ``txwait.streaming.jobs.ingest_frames_to_topic`` does the same with
-    checkpoints and side outputs; this returns frame_no, key, value.
-    """
-    return fr.published_transactions(frames(spark, data_dir))
+    return read_back(out, pub).select("key", "value")
 
 
 def strict_frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ingest_frames_to_topic, failing first on any error or malformed frame."""
+    """The record of every looked-up transaction, failing first on any error or malformed frame."""
     return fr.strict_published_transactions(frames(spark, data_dir))
 
 

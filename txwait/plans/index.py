@@ -13,7 +13,7 @@ from txwait.functions import jsonvalue as js
 from txwait.operators import documents as docs
 from txwait.plans.scoring import index_documents
 from txwait.sources import index as idx
-from txwait.sources.tables import read_table
+from txwait.sources.tables import read_back, read_table
 from txwait.workspace import run_dir
 
 
@@ -69,8 +69,9 @@ def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime
     new = index_documents(spark, data_dir, as_of)
     new = js.parse_once(new, "doc", "_d").select(
         "partition", "offset", "doc", js.as_text(js.field(F.col("_d"), "hash")).alias("hash"))
-    docs.upsert_by_hash(existing, new).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
+    upserted = docs.upsert_by_hash(existing, new)
+    upserted.write.parquet(merged_path)
+    merged = read_back(merged_path, upserted)
     docs.superseded_documents(existing, merged).write.parquet(tombstones_path)
     return merged
 
@@ -96,13 +97,13 @@ SELECT hash, doc_id, scored_at, dropped FROM (
   SELECT hash, doc_id, scored_at, count(*) OVER (PARTITION BY hash) - 1 AS dropped,
          row_number() OVER (PARTITION BY hash ORDER BY scored_at DESC NULLS LAST,
                             indexed_at DESC NULLS LAST, doc_id DESC) AS rn
-  FROM ({NORMALIZED_DOCUMENTS_SQL}) n
+  FROM ({NORMALIZED_DOCUMENTS_SQL}) n WHERE hash IS NOT NULL
 ) WHERE rn = 1
 """
 
 INDEX_DUPLICATES_REPORT_SQL = f"""
 SELECT hash, count(*) AS docs, list(doc_id ORDER BY doc_id) AS doc_ids
-FROM ({NORMALIZED_DOCUMENTS_SQL}) n GROUP BY hash HAVING count(*) >= 2
+FROM ({NORMALIZED_DOCUMENTS_SQL}) n WHERE hash IS NOT NULL GROUP BY hash HAVING count(*) >= 2
 """
 
 HOURLY_WAIT_SUMMARY_SQL = f"""

@@ -22,7 +22,7 @@ from txwait.plans.topic import DECODED_RECORDS_SQL, records
 from txwait.plans.training import WAIT_MODEL_SQL, wait_model
 from txwait.sources import index as idx
 from txwait.sources.console import PREVIEW_ROWS, preview
-from txwait.sources.tables import read_table, spread_for_parsing
+from txwait.sources.tables import read_back, read_table
 from txwait.workspace import run_dir
 
 SCORED_COLUMNS = ("partition", "offset", "hash", "value", "gas_price", "expected_time")
@@ -81,7 +81,8 @@ def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
     (default: a fresh folder under the checkpoint folder) and are read back
     from it; documents written to a live index are returned as computed.
     """
-    d = index_documents(spark, data_dir, as_of)
+    # one scoring time for the write and for the rows returned
+    d = index_documents(spark, data_dir, as_of or dt.datetime.now(dt.timezone.utc))
     out = path or posixpath.join(run_dir(spark, "index"), "documents")
     if idx.write_documents(d, target=target, path=out, options=options) == "index":
         return d
@@ -146,9 +147,9 @@ def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
     """
     path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
     m = wait_model(spark, data_dir)[1]
-    frames = spread_for_parsing(read_table(spark, data_dir, "rpc_frames"))
-    route_scored_frames(frames, m, as_of).write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).filter(F.col("outcome") == "scored").select(*FRAME_SCORE_COLUMNS)
+    routed = route_scored_frames(read_table(spark, data_dir, "rpc_frames"), m, as_of)
+    routed.write.partitionBy("outcome").parquet(path)
+    return read_back(path, routed).filter(F.col("outcome") == "scored").select(*FRAME_SCORE_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -10,19 +10,14 @@ from pyspark.sql import functions as F
 from txwait.functions import hexcodec as hx
 from txwait.functions import jsonvalue as js
 from txwait.operators import transactions as tx
-from txwait.sources.tables import read_table, spread_for_parsing, table_path
+from txwait.sources.tables import read_back, read_table, table_path
 from txwait.sources.topic import read_topic
 from txwait.workspace import run_dir
 
 
-def records(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
-    """The landed topic records of a data folder.
-
-    With ``parse`` (jobs that parse the JSON values) a scan with fewer
-    partitions than cores is spread over the cluster first.
-    """
-    r = read_table(spark, data_dir, "tx_records")
-    return spread_for_parsing(r) if parse else r
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic records of a data folder."""
+    return read_table(spark, data_dir, "tx_records")
 
 
 def read_transaction_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -33,7 +28,7 @@ def read_transaction_topic(spark: SparkSession, data_dir: str, kafka_options: di
 
 def message_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record values without their keys."""
-    return tx.message_values(records(spark, data_dir, parse=False))
+    return tx.message_values(records(spark, data_dir))
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +92,13 @@ def decode_transactions(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or posixpath.join(run_dir(spark, "decode"), "records")
     d = tx.decode_records(records(spark, data_dir), keep=())
     ok = F.col("reject_reason").isNull()
-    d.select(
+    routed = d.select(
         *tx.DECODED_COLUMNS,
         F.when(~ok, F.col("value_text_")).alias("record"), F.col("reject_reason").alias("reason"),
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-    ).write.partitionBy("outcome").parquet(path)
-    written = spark.read.parquet(path)
-    return written.filter(F.col("outcome") == "accepted").select(*tx.DECODED_COLUMNS)
+    )
+    routed.write.partitionBy("outcome").parquet(path)
+    return read_back(path, routed).filter(F.col("outcome") == "accepted").select(*tx.DECODED_COLUMNS)
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from txwait.operators import model as mdl
 from txwait.operators import training as tr
 from txwait.sources.console import PREVIEW_ROWS, preview
-from txwait.sources.tables import read_table
+from txwait.sources.tables import read_back, read_table
 from txwait.workspace import run_dir
 
-# Models fitted in this process, per (application, data folder, snapshot): the
-# model is fitted once per run and reused by every scoring job.
-_FITTED: dict[tuple, tuple[int, mdl.WaitModel]] = {}
-
-
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved responses of a data folder."""
     return read_table(spark, data_dir, "training_snapshots")
@@ -51,8 +46,9 @@ def ingest_training_snapshots(spark: SparkSession, data_dir: str, rows_path: str
         rejects_path = rejects_path or posixpath.join(base, "rejects")
     s = snapshots(spark, data_dir)
     tr.training_rejects(s).write.parquet(rejects_path)
-    tr.training_rows(s).write.parquet(rows_path)
-    return spark.read.parquet(rows_path)
+    rows = tr.training_rows(s)
+    rows.write.parquet(rows_path)
+    return read_back(rows_path, rows)
 
 
 def preview_training_table(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -68,19 +64,20 @@ def assemble_features(spark: SparkSession, data_dir: str, snapshot_id: int | Non
 
 def wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
                save_to: str | None = None) -> tuple[int, mdl.WaitModel]:
-    """The snapshot used and the wait model fitted on it (fitted once per run)."""
-    key = (spark.sparkContext.applicationId, data_dir, snapshot_id)
-    if key not in _FITTED or save_to:
-        s = snapshots(spark, data_dir)
+    """The snapshot used and the wait model fitted on it.
+
+    Each call looks for the latest usable snapshot anew; jobs that share a model pass it on.
+    """
+    s = snapshots(spark, data_dir)
+    if snapshot_id is None:
         # The snapshot bodies are parsed once, for choosing the snapshot and for its rows.
         elements = tr.snapshot_elements(s).persist()
         try:
-            sid = tr.default_snapshot_id(s, elements) if snapshot_id is None else snapshot_id
-            training = tr.read_training_table(s, sid, elements)
-            _FITTED[key] = (sid, mdl.fit_wait_model(training, save_to=save_to))
+            sid = tr.default_snapshot_id(s, elements)
+            return sid, mdl.fit_wait_model(tr.read_training_table(s, sid, elements), save_to=save_to)
         finally:
             elements.unpersist()
-    return _FITTED[key]
+    return snapshot_id, mdl.fit_wait_model(tr.read_training_table(s, snapshot_id), save_to=save_to)
 
 
 def fit_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
@@ -136,7 +133,6 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
         metrics = mdl.in_sample_metrics(training, m).first().asDict()
     finally:
         elements.unpersist()
-    _FITTED[(spark.sparkContext.applicationId, data_dir, snapshot_id)] = (sid, m)
     report = spark.createDataFrame(
         [(sid, m.n_rows, m.slope, m.intercept, metrics["explained_variance"], metrics["degrees_of_freedom"],
           metrics["mae"], metrics["mse"], metrics["rmse"])],

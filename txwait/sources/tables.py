@@ -29,18 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it has fewer partitions than cores.
-
-    Parsing JSON is the expensive step of most jobs; a table landed as one
-    Parquet row group scans as a single task. When the scan has fewer input
-    partitions than the session's default parallelism, the rows are spread
-    round-robin (one shuffle of the raw rows) so the parse runs on every core.
-    Large inputs, which scan as many more partitions than cores, are left as
-    they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def read_back(path: str, like: DataFrame) -> DataFrame:
+    """What a job wrote of ``like``, with its columns even where no row was written."""
+    return like.sparkSession.read.schema(like.schema).parquet(path)
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,

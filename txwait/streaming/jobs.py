@@ -32,7 +32,7 @@ from txwait.plans import scoring
 from txwait.plans.training import wait_model
 from txwait.schemas import RPC_FRAME
 from txwait.sources import index as idx
-from txwait.sources.tables import read_stream, table_path
+from txwait.sources.tables import read_back, read_stream, table_path
 from txwait.sources.topic import publish_records, read_topic_stream
 from txwait.streaming import runner
 from txwait.streaming import state as st
@@ -114,12 +114,12 @@ def start_scoring(spark: SparkSession, data_dir: str, base: str, model: WaitMode
 
 
 def _read_scored(spark: SparkSession, base: str) -> DataFrame:
-    out = spark.read.parquet(posixpath.join(base, "documents"))
+    out = spark.read.schema(f"{SCORED_STREAM_SCHEMA}, outcome string").parquet(posixpath.join(base, "documents"))
     return out.filter(F.col("outcome") == "scored").select(*SCORED_STREAM_COLUMNS)
 
 
 def score_topic_to_index(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
-                         starting_offsets: str = "earliest", target: str | None = None,
+                         starting_offsets: str = "latest", target: str | None = None,
                          options: dict | None = None, base: str | None = None) -> DataFrame:
     """Stream the topic, score every accepted record with a fixed model and index its document.
 
@@ -161,9 +161,10 @@ def stream_classify_frames(spark: SparkSession, data_dir: str, base: str | None
     """Frame kinds computed continuously; the file sink commits each frame once."""
     base = base or run_dir(spark, "classify-stream")
     out = posixpath.join(base, "kinds")
-    q = runner.file_sink(fr.classify_frames(frame_stream(spark, data_dir)), out, posixpath.join(base, "checkpoint"))
+    kinds = fr.classify_frames(frame_stream(spark, data_dir))
+    q = runner.file_sink(kinds, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
-    return spark.read.parquet(out)
+    return read_back(out, kinds)
 
 
 def _publish_handler(kafka_options: dict, side_path: str):
@@ -191,7 +192,7 @@ def stream_frames_to_index(spark: SparkSession, data_dir: str, base: str | None
     routed = scoring.route_scored_frames(frame_stream(spark, data_dir), m)
     q = runner.file_sink(routed, out, posixpath.join(base, "checkpoint"), partition_by=("outcome",))
     runner.await_completion(q)
-    return spark.read.parquet(out).filter(F.col("outcome") == "scored").select(*scoring.FRAME_SCORE_COLUMNS)
+    return read_back(out, routed).filter(F.col("outcome") == "scored").select(*scoring.FRAME_SCORE_COLUMNS)
 
 
 def ingest_frames_to_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -217,7 +218,7 @@ def ingest_frames_to_topic(spark: SparkSession, data_dir: str, kafka_options: di
     out = posixpath.join(base, "frames")
     q = runner.file_sink(routed, out, checkpoint, partition_by=("output",))
     runner.await_completion(q)
-    return spark.read.parquet(out).filter(F.col("output") == "topic").select("frame_no", "key", "value")
+    return read_back(out, routed).filter(F.col("output") == "topic").select("frame_no", "key", "value")
 
 
 def read_table_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,19 +230,18 @@ def stream_lookups_due(spark: SparkSession, data_dir: str, base: str | None = No
     """Lookup requests emitted once their 30-second delay has passed, each exactly once."""
     base = base or run_dir(spark, "lookups-stream")
     p = fr.pending_hashes(frame_stream(spark, data_dir)).filter(F.col("received_at").isNotNull())
-    due = p.withWatermark("received_at", "0 seconds").select(
-        "frame_no", "received_at", "hash", fr.due_time(F.col("received_at")).alias("due_at"),
-    ).withColumn("request", fr.lookup_request(F.col("hash"))).withColumn(
-        "_due_ms", F.unix_millis("due_at")).withColumn("_minute", F.date_trunc("minute", "due_at")).withColumn(
-        "_bucket", F.pmod(F.xxhash64("frame_no"), F.lit(state_buckets(spark))))
+    due = p.withColumn("due_at", fr.due_time(F.col("received_at"))).select(
+        "frame_no", "hash", F.unix_micros("due_at").alias("due_us"), F.date_trunc("minute", "due_at").alias("_minute"),
+        F.pmod(F.xxhash64("frame_no"), F.lit(16)).alias("_bucket"))
     # Held requests are keyed by due minute and a hash bucket of the frame, so a
     # busy minute is spread over all reducers instead of one Python call.
     released = due.groupBy("_minute", "_bucket").applyInPandasWithState(
-        st.release_due_lookups, st.DUE_OUTPUT, st.DUE_STATE, "append", "EventTimeTimeout")
+        st.release_due_lookups, st.DUE_OUTPUT, st.DUE_STATE, "append", "ProcessingTimeTimeout").select(
+        "frame_no", "hash", F.timestamp_micros("due_us").alias("due_at"), fr.lookup_request(F.col("hash")).alias("request"))
     out = posixpath.join(base, "requests")
-    q = runner.file_sink(released, out, posixpath.join(base, "checkpoint"))
-    runner.await_completion(q)
-    return spark.read.parquet(out)
+    q = runner.file_sink(released, out, posixpath.join(base, "checkpoint"), trigger={"processingTime": "1 second"})
+    runner.stop_when_drained(q)
+    return read_back(out, released)
 
 
 def stream_frame_kind_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -289,7 +289,7 @@ def stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str | None =
     finally:
         # An external table: dropping it forgets the name; its files stay under ``base``.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.read.parquet(out)
+    return read_back(out, joined)
 
 
 def stream_stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -315,32 +315,25 @@ def stream_stream_resolve_hashes(spark: SparkSession, data_dir: str, base: str |
     out = posixpath.join(base, "pairs")
     q = runner.file_sink(pairs, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
-    return spark.read.parquet(out)
+    return read_back(out, pairs)
 
 
 # ------------------------------------------------------------------ topic state
 
 
-def state_buckets(spark: SparkSession) -> int:
-    """Hash buckets of keyed streaming state: a few per shuffle partition, so every
-    reducer holds state and each Python call handles a vectorised batch of rows."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, st.BUCKETS_PER_SHUFFLE_PARTITION * parts)
-
-
 def stream_dedupe_by_hash(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Repeated deliveries dropped within a ten-minute event-time horizon, with bounded state."""
     base = base or run_dir(spark, "dedupe-stream")
     d = act.accepted_with_time(topic_stream(spark, data_dir, starting_offsets="earliest")).select(
         "partition", "offset", F.lower("hash").alias("hash"), "gas_price", "timestamp",
         F.unix_millis("timestamp").alias("_ts_ms")).withWatermark("timestamp", WATERMARK)
-    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(state_buckets(spark))))
+    d = d.withColumn("_bucket", F.pmod(F.xxhash64("hash"), F.lit(st.STATE_BUCKETS)))
     firsts = d.groupBy("_bucket").applyInPandasWithState(
         st.first_copy_per_hash, st.DEDUPE_OUTPUT, st.DEDUPE_STATE, "append", "EventTimeTimeout")
     out = posixpath.join(base, "unique")
     q = runner.file_sink(firsts, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
-    return spark.read.parquet(out)
+    return read_back(out, firsts)
 
 
 def stream_gas_price_windows(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -354,7 +347,7 @@ def stream_gas_price_windows(spark: SparkSession, data_dir: str, base: str | Non
     out = posixpath.join(base, "windows")
     q = runner.file_sink(w, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
-    return spark.read.parquet(out)
+    return read_back(out, w)
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -367,7 +360,7 @@ def stream_late_records(spark: SparkSession, data_dir: str, base: str | None = N
     out = posixpath.join(base, "late")
     q = runner.file_sink(late, out, posixpath.join(base, "checkpoint"))
     runner.await_completion(q)
-    return spark.read.parquet(out)
+    return read_back(out, late)
 
 
 # --------------------------------------------------------------------------

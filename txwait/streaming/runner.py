@@ -55,6 +55,17 @@ def await_completion(query: StreamingQuery, timeout_s: float | None = None) -> N
         raise query.exception()
 
 
+def stop_when_drained(query: StreamingQuery, poll_s: float = 0.2) -> None:
+    """Stop a continuously triggered query once its source has no more rows and its state holds none."""
+    while query.isActive:
+        p = query.lastProgress
+        if p and p["numInputRows"] == 0 and not any(x["numRowsTotal"] for x in p["stateOperators"]):
+            query.stop()
+        time.sleep(poll_s)
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def stop_after_batches(query: StreamingQuery, batches: int = 1, poll_s: float = 0.2,
                        timeout_s: float = 600.0) -> None:
     """Stop a running query once it has completed at least ``batches`` micro-batches."""

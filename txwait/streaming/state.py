@@ -8,7 +8,6 @@ Spark, so no time-zone conversion happens in Python.
 
 from __future__ import annotations
 
-import json
 import sys
 
 import pandas as pd
@@ -22,13 +21,13 @@ LATE_AFTER_US = 10 * 60 * 1_000_000  # records 10 minutes behind their partition
 
 DEDUPE_OUTPUT = "partition int, offset long, hash string, gas_price double"
 DEDUPE_STATE = "hashes array<string>, first_ms array<long>"
-BUCKETS_PER_SHUFFLE_PARTITION = 4  # hash buckets keyed in state, per shuffle partition
+STATE_BUCKETS = 256  # hash buckets keyed in state; fixed, as a restarted stream must find its keys again
 
 LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lateness_seconds double"
 LATE_STATE = "max_us long"
 
-DUE_OUTPUT = "frame_no long, hash string, due_at timestamp, request string"
-DUE_STATE = "pending string"
+DUE_OUTPUT = "frame_no long, hash string, due_us long"
+DUE_STATE = "frame_no array<long>, hash array<string>, due_us array<long>"
 
 
 def first_copy_per_hash(key, batches, state):
@@ -84,30 +83,21 @@ def late_in_partition(key, batches, state):
 
 
 def release_due_lookups(key, batches, state):
-    """Emit lookup requests whose due time has passed; hold the others until it does.
-
-    A held request is released by an event-time timeout at its due time:
-    the watermark is the latest announcement time seen, which cannot be ahead
-    of the wall clock, so nothing is released early. (A processing-time
-    timeout would keep a run-to-completion query scheduling batches forever.)
-    """
-    now_ms = state.getCurrentProcessingTimeMs()
-    parts = [b for b in batches]
+    """Emit lookups whose due time has passed; hold the others until the clock reaches it."""
+    columns = ["frame_no", "hash", "due_us"]
+    parts = [b[columns] for b in batches if len(b)]
     if state.exists:
-        held = pd.DataFrame(json.loads(state.get[0]))
-        if not held.empty:
-            held["due_at"] = pd.to_datetime(held["due_at"])
-            parts.append(held)
-    pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-    if pdf.empty:
-        state.remove()
+        parts.append(pd.DataFrame(dict(zip(columns, map(list, state.get)))))
+    if not parts:
         return
-    ready = pdf["_due_ms"] <= now_ms
+    pdf = pd.concat(parts, ignore_index=True)
+    now_us = state.getCurrentProcessingTimeMs() * 1000
+    ready = pdf["due_us"] <= now_us
     waiting = pdf[~ready]
     if waiting.empty:
-        state.remove()
+        if state.exists:
+            state.remove()
     else:
-        w = waiting.assign(due_at=waiting["due_at"].astype(str))
-        state.update((json.dumps(w.to_dict("records")),))
-        state.setTimeoutTimestamp(max(int(waiting["_due_ms"].min()), state.getCurrentWatermarkMs() + 1))
-    yield pdf[ready][["frame_no", "hash", "due_at", "request"]]
+        state.update(tuple(waiting[c].tolist() for c in columns))
+        state.setTimeoutDuration(max(1, -(-(int(waiting["due_us"].min()) - now_us) // 1000)))
+    yield pdf[ready]
