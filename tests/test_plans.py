@@ -94,3 +94,10 @@ def test_jobs_on_empty_tables(spark, small_dir, tmp_path):
     for job in (topic.decode_transactions, scoring.frames_to_index, jobs.score_topic_to_index, jobs.ingest_frames_to_topic,
                 jobs.stream_frames_to_index):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_merging_again_into_the_same_folder_gives_the_same_index(spark, small_dir, tmp_path):
+    from txwait.plans import index
+
+    runs = [index.index_upsert_by_hash(spark, small_dir, "2026-10-06 00:00:00", base=str(tmp_path / "merges")) for _ in range(2)]
+    assert runs[0].exceptAll(runs[1]).isEmpty() and runs[1].exceptAll(runs[0]).isEmpty()

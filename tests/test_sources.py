@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import records_frame
@@ -55,3 +56,13 @@ def test_unreachable_index_falls_back_to_folder(spark, tmp_path):
     where = idx.write_documents(docs, target="eth-waits", path=str(tmp_path / "fallback"))
     assert where == "folder"
     assert idx.read_offline_index(spark, str(tmp_path / "fallback")).count() == 1
+
+
+def test_a_write_that_fails_halfway_is_not_diverted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(idx, "ES_FORMAT", "parquet")
+    taken = tmp_path / "taken"
+    taken.write_text("a file where the index should be")
+    docs = spark.createDataFrame([(0, 1, "{}")], "partition int, offset long, doc string")
+    with pytest.raises(Exception):
+        idx.write_documents(docs, target=str(taken), path=str(tmp_path / "fallback"))
+    assert not (tmp_path / "fallback").exists()

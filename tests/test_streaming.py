@@ -15,8 +15,9 @@ from txwait.operators import activity as act
 from txwait.operators import frames as fr
 from txwait.operators import topic_health as th
 from txwait.operators import transactions as tx
+from txwait.plans import frames
 from txwait.sources.tables import read_table, table_path
-from txwait.streaming import jobs
+from txwait.streaming import jobs, runner
 
 # Transactions and hashes below are made up for the test.
 
@@ -101,7 +102,7 @@ def test_late_records_stream_equals_batch(spark, data_dir, tmp_path):
     recs = spark.createDataFrame(pdf, records_frame(spark, []).schema)
     _land(recs, table_path(data_dir, "tx_records"), 3)
     got = {(r["partition"], r["offset"]): r["lateness_seconds"]
-           for r in jobs.stream_late_records(spark, data_dir, base=str(tmp_path / "run")).collect()}
+           for r in jobs.stream_late_records(spark, data_dir, base=str(tmp_path / "run"), max_per_trigger=1).collect()}
     exp = {(r["partition"], r["offset"]): r["lateness_seconds"] for r in th.late_records(recs).collect()}
     assert got == exp and len(exp) == 4
 
@@ -159,3 +160,44 @@ def test_lookups_are_held_until_due_and_come_out_once(spark, data_dir, tmp_path)
     written = got.select("hash", "due_at", F.col("_metadata.file_modification_time").alias("written")).collect()
     assert all(r["written"] >= r["due_at"] for r in written)
     assert jobs.stream_lookups_due(spark, data_dir, base=base).count() == len(ages)  # a restart adds nothing
+
+
+@pytest.fixture()
+def indexed(monkeypatch):
+    """Hashes of the documents sent to an index, which the test stands in for."""
+    sent = []
+    monkeypatch.setattr(jobs.idx, "write_documents", lambda rows, target, options=None: sent.extend(
+        json.loads(r["doc"])["hash"] for r in rows.collect()))
+    return sent
+
+
+def test_scores_sent_to_an_index_are_returned(spark, data_dir, tmp_path, indexed):
+    _land(records_frame(spark, _tx_values(20)), table_path(data_dir, "tx_records"), 2)
+    base = str(tmp_path / "run")
+    got = jobs.score_topic_to_index(spark, data_dir, target="waits", base=base).collect()
+    assert len(got) == 20 and sorted(indexed) == sorted(r["hash"] for r in got)
+    assert spark.read.parquet(posixpath.join(base, "documents")).filter("outcome = 'rejected'").count() == 2
+
+
+def test_frame_scores_sent_to_an_index_are_returned(spark, data_dir, tmp_path, indexed):
+    frames_frame(spark, ['{"result":{"hash":"0x1","gasPrice":"0x1","value":"0x0"}}', "{bad"]).write.parquet(
+        table_path(data_dir, "rpc_frames"))
+    got = jobs.stream_frames_to_index(spark, data_dir, target="waits", base=str(tmp_path / "run")).collect()
+    assert [r["hash"] for r in got] == indexed == ["0x1"]
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    for _ in range(2):
+        runner.append_batch(spark.range(3), str(tmp_path / "out"), 7)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_publishing_again_adds_only_new_frames(spark, data_dir, tmp_path):
+    def land(*hashes):
+        frames_frame(spark, [json.dumps({"result": {"hash": h}}) for h in hashes]).write.mode("append").parquet(
+            table_path(data_dir, "rpc_frames"))
+        records = frames.publish_transactions(spark, data_dir, path=str(tmp_path / "topic"))
+        return sorted(json.loads(r["value"])["hash"] for r in records.collect())
+
+    assert land("0x1", "0x2") == ["0x1", "0x2"]
+    assert land("0x3") == ["0x1", "0x2", "0x3"]

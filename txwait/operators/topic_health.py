@@ -19,8 +19,11 @@ LATE_AFTER_SECONDS = 600  # a record more than 10 minutes behind its partition c
 OFFSET_CHUNK = 1 << 16  # offsets per chunk of the two-level running maximum
 
 
-def preceding_max_timestamp(records: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """Records (partition, offset, timestamp) with ``prior_max``, the largest earlier-offset timestamp."""
+def preceding_max_timestamp(records: DataFrame, chunk: int = OFFSET_CHUNK, seen: DataFrame | None = None) -> DataFrame:
+    """Records (partition, offset, timestamp) with ``prior_max``, the largest earlier-offset timestamp.
+
+    ``seen`` (partition, seen_max) has the largest timestamp of each partition before ``records``.
+    """
     r = records.select("partition", "offset", "timestamp").withColumn(
         "_chunk", F.call_function("div", F.col("offset"), F.lit(chunk)))
     chunk_max = r.groupBy("partition", "_chunk").agg(F.max("timestamp").alias("_cmax"))
@@ -29,6 +32,8 @@ def preceding_max_timestamp(records: DataFrame, chunk: int = OFFSET_CHUNK) -> Da
     # Strictly lower offsets: a range frame ending one offset below the current one.
     inside = Window.partitionBy("partition", "_chunk").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     within = r.withColumn("_within", F.max("timestamp").over(inside))
+    if seen is not None:
+        prior = prior.join(seen, "partition", "left").withColumn("_before", F.greatest("_before", "seen_max"))
     return within.join(prior, ["partition", "_chunk"], "left").select(
         "partition", "offset", "timestamp", F.greatest("_within", "_before").alias("prior_max"))
 
@@ -37,9 +42,9 @@ def _lateness_seconds() -> F.Column:
     return (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / 1e6
 
 
-def late_records(records: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+def late_records(records: DataFrame, chunk: int = OFFSET_CHUNK, seen: DataFrame | None = None) -> DataFrame:
     """Records more than 10 minutes older than an earlier-offset record of their partition."""
-    p = preceding_max_timestamp(records, chunk)
+    p = preceding_max_timestamp(records, chunk, seen)
     return p.withColumn("lateness_seconds", _lateness_seconds()).filter(
         F.col("lateness_seconds") > LATE_AFTER_SECONDS
     ).select("partition", "offset", "timestamp", "lateness_seconds")

@@ -13,8 +13,9 @@ from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
 from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
 from txwait.plans.topic import DECODED_RECORDS_SQL, records
-from txwait.sources.tables import read_back, read_table
+from txwait.sources.tables import read_back, read_table, stream_table
 from txwait.sources.topic import publish_records
+from txwait.streaming import runner
 from txwait.workspace import run_dir
 
 
@@ -105,16 +106,22 @@ def publish_transactions(spark: SparkSession, data_dir: str, path: str | None =
                          kafka_options: dict | None = None) -> DataFrame:
     """Write every lookup result as a keyless record to the topic; returns the records written.
 
-    Offline the topic is a folder (default: fresh, under the checkpoint folder)
-    and the records are read back from it.
+    The frame log is read as a stream whose checkpoint lies in the folder
+    ``path`` (default: fresh, under the checkpoint folder), so another run with
+    the same folder publishes only frames that landed since. The records are
+    kept in ``<path>/records``; with ``kafka_options`` they are sent from there.
     """
-    pub = fr.published_transactions(frames(spark, data_dir))
-    if kafka_options:
-        publish_records(pub, kafka_options=kafka_options)
-        return pub.select("key", "value")
-    out = path or posixpath.join(run_dir(spark, "topic"), "records")
-    publish_records(pub, path=out)
-    return read_back(out, pub).select("key", "value")
+    base = path or run_dir(spark, "topic")
+    out = posixpath.join(base, "records")
+    pub = fr.published_transactions(stream_table(spark, data_dir, "rpc_frames")).select("key", "value")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        runner.append_batch(batch, out, batch_id)
+        publish_records(read_back(runner.batch_folder(out, batch_id), batch), kafka_options=kafka_options)
+
+    checkpoint = posixpath.join(base, "checkpoint")
+    runner.await_completion(runner.foreach_batch_sink(pub, send, checkpoint) if kafka_options else runner.file_sink(pub, out, checkpoint))
+    return runner.read_batches(out, spark.createDataFrame([], pub.schema))
 
 
 def strict_frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwait.functions import jsonvalue as js
 from txwait.operators import documents as docs
-from txwait.plans.scoring import index_documents
+from txwait.plans.scoring import scored_transactions
 from txwait.sources import index as idx
 from txwait.sources.tables import read_back, read_table
 from txwait.workspace import run_dir
@@ -53,26 +52,28 @@ def hourly_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_upsert_by_hash(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
-                         merged_path: str | None = None, tombstones_path: str | None = None) -> DataFrame:
+                         base: str | None = None, target: str | None = None, options: dict | None = None) -> DataFrame:
     """Merge newly scored documents into the index so each hash has one current document.
 
     The merge is deterministic for a given input and ``as_of``, so a rerun
-    gives the same index. The merged index is written to ``merged_path`` and
-    the superseded doc ids to ``tombstones_path`` as new tables (defaults: a
-    fresh folder under the checkpoint folder); the merged rows are read back.
+    gives the same index. Each run writes the merged index and the superseded
+    doc ids to ``merged`` and ``tombstones`` in a folder of its own, below
+    ``base`` if given, else below the checkpoint folder, and reads the merged rows
+    back. With an index ``target``, new documents replace those of their hash
+    there and superseded ones are deleted.
     """
-    if merged_path is None or tombstones_path is None:
-        base = run_dir(spark, "index-upsert")
-        merged_path = merged_path or posixpath.join(base, "merged")
-        tombstones_path = tombstones_path or posixpath.join(base, "tombstones")
+    run = posixpath.join(base, f"run-{uuid.uuid4().hex}") if base else run_dir(spark, "index-upsert")
+    merged_path, tombstones_path = posixpath.join(run, "merged"), posixpath.join(run, "tombstones")
     existing = index_docs(spark, data_dir)
-    new = index_documents(spark, data_dir, as_of)
-    new = js.parse_once(new, "doc", "_d").select(
-        "partition", "offset", "doc", js.as_text(js.field(F.col("_d"), "hash")).alias("hash"))
-    upserted = docs.upsert_by_hash(existing, new)
+    scored = docs.stamp_processing_time(scored_transactions(spark, data_dir), as_of)
+    upserted = docs.upsert_by_hash(existing, docs.index_documents(scored, keys=("partition", "offset", "hash")))
     upserted.write.parquet(merged_path)
     merged = read_back(merged_path, upserted)
-    docs.superseded_documents(existing, merged).write.parquet(tombstones_path)
+    superseded = docs.superseded_documents(existing, merged)
+    superseded.write.parquet(tombstones_path)
+    if target:
+        idx.replace_documents(merged.filter(F.col("origin") == "new"), target, options)
+        idx.delete_documents(read_back(tombstones_path, superseded), target=target, options=options)
     return merged
 
 

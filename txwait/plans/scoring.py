@@ -83,10 +83,14 @@ def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
     """
     # one scoring time for the write and for the rows returned
     d = index_documents(spark, data_dir, as_of or dt.datetime.now(dt.timezone.utc))
-    out = path or posixpath.join(run_dir(spark, "index"), "documents")
-    if idx.write_documents(d, target=target, path=out, options=options) == "index":
-        return d
-    return idx.read_offline_index(spark, out)
+    return _to_index(d, target, path or posixpath.join(run_dir(spark, "index"), "documents"), options)
+
+
+def _to_index(documents: DataFrame, target: str | None, path: str, options: dict | None) -> DataFrame:
+    """Append documents to the index, or to ``path`` without one, and return them."""
+    if idx.write_documents(documents, target=target, path=path, options=options) == "index":
+        return documents
+    return idx.read_offline_index(documents.sparkSession, path)
 
 
 def preview_scored(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -100,12 +104,20 @@ def replay_topic_from_earliest(spark: SparkSession, data_dir: str, as_of: dt.dat
     """Backfill: score the whole retained topic as one batch and append its documents.
 
     Rejected records go to ``rejects_path`` (default: beside the documents).
+    The topic is parsed once, into a table of both that is then divided.
     Returns partition, offset, doc of every written document.
     """
-    base = None if (path and rejects_path) else run_dir(spark, "replay")
-    r = records(spark, data_dir)
-    tx.transaction_rejects(r).write.mode("append").parquet(rejects_path or posixpath.join(base, "rejects"))
-    return write_index(spark, data_dir, as_of, target, path or posixpath.join(base, "documents"), options)
+    base = run_dir(spark, "replay")
+    decoded = tx.decode_records(records(spark, data_dir), keep=())
+    scored = docs.stamp_processing_time(score(decoded, wait_model(spark, data_dir)[1]), as_of)
+    ok = F.col("reject_reason").isNull()
+    routed = scored.select("partition", "offset", F.when(ok, docs.document_json()).alias("doc"),
+                           F.when(~ok, F.col("value_text_")).alias("value"), F.col("reject_reason").alias("reason"))
+    routed.write.parquet(posixpath.join(base, "routed"))
+    routed = read_back(posixpath.join(base, "routed"), routed)
+    routed.filter(F.col("reason").isNotNull()).drop("doc").write.mode("append").parquet(rejects_path or posixpath.join(base, "rejects"))
+    return _to_index(routed.filter(F.col("reason").isNull()).select("partition", "offset", "doc"), target,
+                     path or posixpath.join(base, "documents"), options)
 
 
 def route_scored_frames(frames: DataFrame, model: WaitModel, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -134,7 +146,7 @@ FRAME_SCORE_COLUMNS = ("frame_no", "from", "to", "hash", "value", "gas_price", "
 
 
 def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
-                    out_path: str | None = None) -> DataFrame:
+                    out_path: str | None = None, target: str | None = None, options: dict | None = None) -> DataFrame:
     """Score transactions straight from the frame log's lookup results.
 
     One pass over the frames: lookup results holding a transaction object are
@@ -142,14 +154,18 @@ def frames_to_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
     frames and results that cannot be decoded are quarantined with the frame
     text and a reason. Both go to ``out_path`` (default: a fresh folder under
     the checkpoint folder) as one table partitioned by ``outcome`` (scored,
-    quarantined). Returns the scored rows. ``txwait.streaming.jobs.
+    quarantined). With an index ``target`` the documents are then appended to
+    it. Returns the scored rows. ``txwait.streaming.jobs.
     stream_frames_to_index`` does the same on a stream.
     """
     path = out_path or posixpath.join(run_dir(spark, "frames-to-index"), "frames")
     m = wait_model(spark, data_dir)[1]
     routed = route_scored_frames(read_table(spark, data_dir, "rpc_frames"), m, as_of)
     routed.write.partitionBy("outcome").parquet(path)
-    return read_back(path, routed).filter(F.col("outcome") == "scored").select(*FRAME_SCORE_COLUMNS)
+    scored = read_back(path, routed).filter(F.col("outcome") == "scored")
+    if target:
+        idx.write_documents(scored, target=target, options=options)
+    return scored.select(*FRAME_SCORE_COLUMNS)
 
 
 # --------------------------------------------------------------------------

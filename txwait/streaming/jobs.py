@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txwait.operators import activity as act
 from txwait.operators import documents as docs
 from txwait.operators import frames as fr
+from txwait.operators import topic_health as th
 from txwait.operators import transactions as tx
 from txwait.operators.model import WaitModel
 from txwait.plans.activity import LATE_RECORDS_SQL, UNIQUE_TRANSACTIONS_SQL, unique_transactions
@@ -44,6 +45,7 @@ SCORED_STREAM_COLUMNS = ("partition", "offset", "from", "to", "hash", "value", "
                          "expected_time", "timestamp")
 SCORED_STREAM_SCHEMA = ("`partition` int, `offset` bigint, `from` string, `to` string, hash string, "
                         "value double, gas_price double, expected_time double, `timestamp` timestamp")
+LATE_SCHEMA = "`partition` int, `offset` bigint, `timestamp` timestamp, lateness_seconds double"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -79,17 +81,23 @@ def scored_stream(records: DataFrame, model: WaitModel) -> DataFrame:
     )
 
 
-def _index_handler(target: str, options: dict | None, rejects_path: str):
+def _documents_sink(stream: DataFrame, out: str, checkpoint: str, target: str | None, options: dict | None,
+                    trigger: dict | None = None):
+    """Write scored rows and the rest to ``out``, by ``outcome``; with a ``target``, also index the scored ones.
+
+    Without an index the file sink writes each row exactly once. With one, a
+    micro-batch is written to ``out`` first, and its documents are sent as they
+    are there. A batch that is replayed after a failure is sent again.
+    """
+    if not target:
+        return runner.file_sink(stream, out, checkpoint, trigger, partition_by=("outcome",))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            idx.write_documents(batch.filter(F.col("outcome") == "scored"), target=target, options=options)
-            runner.append_batch(batch.filter(F.col("outcome") == "rejected"), rejects_path, batch_id)
-        finally:
-            batch.unpersist()
-    return handle
+        runner.append_batch(batch, out, batch_id)
+        rows = read_back(runner.batch_folder(out, batch_id), batch)
+        idx.write_documents(rows.filter(F.col("outcome") == "scored"), target=target, options=options)
+
+    return runner.foreach_batch_sink(stream, handle, checkpoint, trigger=trigger)
 
 
 def start_scoring(spark: SparkSession, data_dir: str, base: str, model: WaitModel,
@@ -98,23 +106,18 @@ def start_scoring(spark: SparkSession, data_dir: str, base: str, model: WaitMode
                   trigger: dict | None = None, max_per_trigger: int | None = None):
     """Start the scoring stream.
 
-    Offline, scored documents and rejected records go through the file sink
-    to ``<base>/documents`` (partitioned by ``outcome``), exactly once. With an
-    index ``target`` the documents are appended to the index per micro-batch
-    (at least once: a replayed batch is indexed again, as documents carry no
-    id) and the rejects go to ``<base>/rejects``.
+    Scored documents and rejected records go to ``<base>/documents``, told
+    apart by ``outcome``, exactly once. With an index ``target`` the documents
+    are also appended to the index per micro-batch (at least once: a replayed
+    batch is indexed again, as documents carry no id).
     """
     stream = scored_stream(topic_stream(spark, data_dir, kafka_options, starting_offsets, max_per_trigger), model)
-    checkpoint = posixpath.join(base, "checkpoint")
-    if target:
-        handler = _index_handler(target, options, posixpath.join(base, "rejects"))
-        return runner.foreach_batch_sink(stream, handler, checkpoint, trigger=trigger)
-    return runner.file_sink(stream, posixpath.join(base, "documents"), checkpoint, trigger,
-                            partition_by=("outcome",))
+    return _documents_sink(stream, posixpath.join(base, "documents"), posixpath.join(base, "checkpoint"), target, options, trigger)
 
 
 def _read_scored(spark: SparkSession, base: str) -> DataFrame:
-    out = spark.read.schema(f"{SCORED_STREAM_SCHEMA}, outcome string").parquet(posixpath.join(base, "documents"))
+    like = spark.createDataFrame([], f"{SCORED_STREAM_SCHEMA}, outcome string")
+    out = runner.read_batches(posixpath.join(base, "documents"), like)
     return out.filter(F.col("outcome") == "scored").select(*SCORED_STREAM_COLUMNS)
 
 
@@ -130,9 +133,6 @@ def score_topic_to_index(spark: SparkSession, data_dir: str, kafka_options: dict
     base = base or run_dir(spark, "score-stream")
     q = start_scoring(spark, data_dir, base, m, kafka_options, starting_offsets, target, options)
     runner.await_completion(q)
-    if target:
-        # The documents went to the live index; nothing is kept locally to read back.
-        return spark.createDataFrame([], SCORED_STREAM_SCHEMA)
     return _read_scored(spark, base)
 
 
@@ -178,21 +178,23 @@ def _publish_handler(kafka_options: dict, side_path: str):
     return handle
 
 
-def stream_frames_to_index(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def stream_frames_to_index(spark: SparkSession, data_dir: str, base: str | None = None, target: str | None = None,
+                           options: dict | None = None) -> DataFrame:
     """Score lookup results continuously from the frame stream, quarantining the rest.
 
     The model is fitted once before the stream starts; scored rows (with
-    their documents) and quarantined frames go through the file sink to
-    ``<base>/frames``, partitioned by ``outcome``, exactly once. Returns the
-    scored rows; ``timestamp`` is the processing time of each micro-batch.
+    their documents) and quarantined frames go to ``<base>/frames``, told apart
+    by ``outcome``, exactly once. With an index ``target`` the documents are
+    also sent there. Returns the scored rows; ``timestamp`` is the processing
+    time of each micro-batch.
     """
     m = wait_model(spark, data_dir)[1]
     base = base or run_dir(spark, "frames-to-index-stream")
     out = posixpath.join(base, "frames")
     routed = scoring.route_scored_frames(frame_stream(spark, data_dir), m)
-    q = runner.file_sink(routed, out, posixpath.join(base, "checkpoint"), partition_by=("outcome",))
-    runner.await_completion(q)
-    return read_back(out, routed).filter(F.col("outcome") == "scored").select(*scoring.FRAME_SCORE_COLUMNS)
+    runner.await_completion(_documents_sink(routed, out, posixpath.join(base, "checkpoint"), target, options))
+    like = spark.createDataFrame([], routed.schema)
+    return runner.read_batches(out, like).filter(F.col("outcome") == "scored").select(*scoring.FRAME_SCORE_COLUMNS)
 
 
 def ingest_frames_to_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
@@ -350,17 +352,29 @@ def stream_gas_price_windows(spark: SparkSession, data_dir: str, base: str | Non
     return read_back(out, w)
 
 
-def stream_late_records(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Records more than ten minutes behind the event time already seen in their partition."""
+def stream_late_records(spark: SparkSession, data_dir: str, base: str | None = None,
+                        max_per_trigger: int | None = None) -> DataFrame:
+    """Records more than ten minutes behind the event time already seen in their partition.
+
+    Each micro-batch is judged like a batch table, spread over chunks of
+    offsets. All that is carried to the next one is the largest timestamp of
+    each topic partition, written to ``<base>/seen`` under the batch's id.
+    """
     base = base or run_dir(spark, "late-stream")
-    r = topic_stream(spark, data_dir, starting_offsets="earliest").select(
-        "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("_ts_us"))
-    late = r.groupBy("partition").applyInPandasWithState(
-        st.late_in_partition, st.LATE_OUTPUT, st.LATE_STATE, "append", "NoTimeout")
-    out = posixpath.join(base, "late")
-    q = runner.file_sink(late, out, posixpath.join(base, "checkpoint"))
-    runner.await_completion(q)
-    return read_back(out, late)
+    out, seen_path = posixpath.join(base, "late"), posixpath.join(base, "seen")
+    r = topic_stream(spark, data_dir, starting_offsets="earliest", max_per_trigger=max_per_trigger).select(
+        "partition", "offset", "timestamp")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.sparkSession.createDataFrame([], "partition int, seen_max timestamp")
+        if batch_id:
+            seen = read_back(runner.batch_folder(seen_path, batch_id - 1), seen)
+        runner.append_batch(th.late_records(batch, seen=seen), out, batch_id)
+        latest = batch.select("partition", F.col("timestamp").alias("seen_max")).unionByName(seen)
+        runner.append_batch(latest.groupBy("partition").agg(F.max("seen_max").alias("seen_max")).coalesce(1), seen_path, batch_id)
+
+    runner.await_completion(runner.foreach_batch_sink(r, handle, posixpath.join(base, "checkpoint")))
+    return runner.read_batches(out, spark.createDataFrame([], LATE_SCHEMA))
 
 
 # --------------------------------------------------------------------------

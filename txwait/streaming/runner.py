@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txwait.sources.tables import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -27,14 +29,15 @@ def batch_folder(path: str, batch_id: int) -> str:
     return posixpath.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under its batch id.
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a micro-batch was written in full under a per-batch sink."""
+    return path_exists(spark, posixpath.join(batch_folder(path, batch_id), "_SUCCESS"))
 
-    A batch replayed after a failure is appended again with the same rows, so
-    only readers that keep one row per key and batch (``latest_per_key``) may
-    use such a folder; append-only results go through ``file_sink``.
-    """
-    df.write.mode("append").parquet(batch_folder(path, batch_id))
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its batch id, unless an earlier attempt has written them in full."""
+    if not has_batch(df.sparkSession, path, batch_id):
+        df.write.mode("append").parquet(batch_folder(path, batch_id))
 
 
 def foreach_batch_sink(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -80,12 +83,12 @@ def stop_after_batches(query: StreamingQuery, batches: int = 1, poll_s: float =
     query.stop()
 
 
-def read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a sink folder back as a batch table (the file sink's commit log is honoured)."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def read_batches(path: str, like: DataFrame) -> DataFrame:
+    """All rows of a per-batch sink with the columns of ``like``; none where no batch was written."""
+    spark = like.sparkSession
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -17,15 +17,11 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEDUPE_HORIZON_MS = 10 * 60 * 1000  # copies of a hash within 10 minutes are one delivery
-LATE_AFTER_US = 10 * 60 * 1_000_000  # records 10 minutes behind their partition are late
 
 DEDUPE_OUTPUT = "partition int, offset long, hash string, gas_price double"
 DEDUPE_STATE = "hashes array<string>, first_ms array<long>"
 STATE_BUCKETS = 256  # hash buckets keyed in state; fixed, as a restarted stream must find its keys again
 
-LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lateness_seconds double"
-LATE_STATE = "max_us long"
-
 DUE_OUTPUT = "frame_no long, hash string, due_us long"
 DUE_STATE = "frame_no array<long>, hash array<string>, due_us array<long>"
 
@@ -58,30 +54,6 @@ def first_copy_per_hash(key, batches, state):
         state.remove()
 
 
-def late_in_partition(key, batches, state):
-    """Flag records more than 10 minutes older than an earlier-offset record of the partition.
-
-    State keeps the largest timestamp seen in the partition, so the result
-    does not depend on how the stream is cut into micro-batches, as long as
-    each partition's records arrive in offset order (as a topic delivers them).
-    """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values("offset", kind="stable")
-    us = pdf["_ts_us"].astype("int64")
-    prior = us.cummax().shift(1)
-    if state.exists:
-        seen = state.get[0]
-        prior = prior.fillna(seen).clip(lower=seen)
-    lateness = prior - us
-    late = pdf[lateness > LATE_AFTER_US].copy()
-    late["lateness_seconds"] = (lateness[lateness > LATE_AFTER_US] / 1e6).astype("float64")
-    best = int(us.max()) if not state.exists else max(int(us.max()), state.get[0])
-    state.update((best,))
-    yield late[["partition", "offset", "timestamp", "lateness_seconds"]]
-
-
 def release_due_lookups(key, batches, state):
     """Emit lookups whose due time has passed; hold the others until the clock reaches it."""
     columns = ["frame_no", "hash", "due_us"]
