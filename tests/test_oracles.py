@@ -10,9 +10,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from txwait.plans import activity, frames, index, scoring, topic, training
+from txwait.plans import activity, frames, index, mining, scoring, topic, training
 
-TABLES = ("tx_records", "rpc_frames", "training_snapshots", "index_docs")
+TABLES = ("tx_records", "rpc_frames", "training_snapshots", "index_docs", "mined_transactions")
 
 # (job, statement, columns holding JSON text)
 CASES = {
@@ -69,6 +69,14 @@ CASES = {
     "publish_transactions": (frames.publish_transactions, frames.PUBLISH_TRANSACTIONS_SQL, ("value",)),
     "announcement_to_index_latency": (frames.announcement_to_index_latency,
                                       frames.ANNOUNCEMENT_TO_INDEX_LATENCY_SQL, ()),
+    "wait_prediction_error": (mining.wait_prediction_error, mining.WAIT_PREDICTION_ERROR_SQL, ()),
+    "overdue_transactions": (mining.overdue_transactions, mining.OVERDUE_TRANSACTIONS_SQL, ()),
+    "mempool_backlog": (mining.mempool_backlog, mining.MEMPOOL_BACKLOG_SQL, ()),
+    "recommend_gas_price": (mining.recommend_gas_price, mining.RECOMMEND_GAS_PRICE_SQL, ()),
+    "replaced_transactions": (mining.replaced_transactions, mining.REPLACED_TRANSACTIONS_SQL, ()),
+    "train_on_mined_waits": (mining.train_on_mined_waits, mining.TRAIN_ON_MINED_WAITS_SQL, ()),
+    "backtest_model_refresh": (mining.backtest_model_refresh, mining.BACKTEST_MODEL_REFRESH_SQL, ()),
+    "repair_legacy_documents": (mining.repair_legacy_documents, mining.REPAIR_LEGACY_DOCUMENTS_SQL, ()),
 }
 
 
@@ -78,7 +86,7 @@ def _norm(v, is_json: bool):
     if is_json:
         return json.dumps(json.loads(v), sort_keys=True)
     if isinstance(v, float):
-        return f"{v:.9g}"
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -95,7 +103,13 @@ def _norm(v, is_json: bool):
 
 
 def _rows(records, columns, json_cols):
-    return sorted((tuple(_norm(r[c], c in json_cols) for c in columns) for r in records), key=repr)
+    rows = (tuple(_norm(r[c], c in json_cols) for c in columns) for r in records)
+    return sorted(rows, key=lambda row: repr([f"{v:.6g}" if isinstance(v, float) else v for v in row]))
+
+
+def _same(a, b) -> bool:
+    """Equal, or both floating-point numbers that differ by summation order at most."""
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -123,4 +137,4 @@ def test_job_matches_statement(spark, folder, duck, name):
     assert names == columns, name
     exp = _rows([dict(zip(names, r)) for r in res.fetchall()], columns, json_cols)
     assert len(got) == len(exp), name
-    assert got == exp, name
+    assert [(g, e) for g, e in zip(got, exp) if not all(map(_same, g, e))] == [], name

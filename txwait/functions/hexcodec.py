@@ -5,10 +5,9 @@ code generation; no Python runs per row.
 
 * Gas prices are signed 64-bit wei amounts: valid only below 2^63.
 * Transfer values are unbounded in the node's format; we accept up to 64
-  significant hex digits (256 bits). Ether is computed in double arithmetic
-  on 60-bit limbs (a few units in the last place of the exact quotient); the
-  exact integer wei is available as decimal text, and the legacy ether
-  encoding is read from that text.
+  significant hex digits (256 bits). Ether is the nearest double; the exact
+  integer wei is available as decimal text, and the legacy ether encoding is
+  read from that text.
 
 Exact wide decoding: the hex digits are cut into 15-digit limbs (60 bits each,
 so every limb fits a ``decimal(19,0)``). The number is
@@ -78,20 +77,20 @@ def gas_price_is_valid(hex_text: Column) -> Column:
     return is_hex(hex_text) & fits
 
 
-def gas_price_wei(hex_text: Column) -> Column:
-    """Gas price in wei as bigint; null unless valid hex below 2^63."""
+def long_quantity(hex_text: Column) -> Column:
+    """A quantity such as a gas price in wei or a nonce as bigint; null unless valid hex below 2^63."""
     d = significant_digits(hex_text)
     return F.when(gas_price_is_valid(hex_text), _unsigned_decimal_text(d).cast("bigint"))
 
 
 def gas_price_gwei(hex_text: Column) -> Column:
     """Whole gwei, the fraction truncated, as a double (20.9 gwei gives 20.0)."""
-    return F.call_function("div", gas_price_wei(hex_text), F.lit(GWEI)).cast("double")
+    return F.call_function("div", long_quantity(hex_text), F.lit(GWEI)).cast("double")
 
 
 def gas_price_exact_gwei(hex_text: Column) -> Column:
     """Gwei with the fraction kept, the nearest double of wei / 10^9."""
-    wei = gas_price_wei(hex_text).cast("decimal(20,0)")
+    wei = long_quantity(hex_text).cast("decimal(20,0)")
     return (wei / F.lit(GWEI).cast("decimal(10,0)")).cast("double")
 
 
@@ -103,8 +102,15 @@ def value_is_valid(hex_text: Column) -> Column:
     return is_hex(hex_text) & (F.length(significant_digits(hex_text)) <= MAX_VALUE_DIGITS)
 
 
-def _wide_decimal_text(digits: Column) -> Column:
-    """Exact decimal text (with possible leading zeros) of up to 75 hex digits."""
+def _two_limb_wei(digits: Column) -> Column:
+    """The number of up to 30 hex digits as ``decimal(38,0)``."""
+    padded = F.lpad(digits, 2 * _LIMB_HEX, "0")
+    high, low = (F.conv(F.substring(padded, start, _LIMB_HEX), 16, 10).cast("decimal(19,0)") for start in (1, _LIMB_HEX + 1))
+    return (high * F.lit(1 << 60).cast("decimal(19,0)") + low).cast("decimal(38,0)")
+
+
+def _wide_decimal_limbs(digits: Column) -> list[Column]:
+    """Up to 75 hex digits as decimal text cut into limbs of 18 digits, the highest first (with leading zeros)."""
     padded = F.lpad(digits, _LIMBS * _LIMB_HEX, "0")
     width = _LIMBS * _LIMB_HEX
     limbs = [
@@ -129,8 +135,7 @@ def _wide_decimal_text(digits: Column) -> Column:
         total = total.cast("decimal(38,0)")
         out.append(F.pmod(total, base).cast("decimal(19,0)").cast("string"))
         carry = F.call_function("div", total, base)
-    high_first = [out[-1]] + [F.lpad(o, 18, "0") for o in reversed(out[:-1])]
-    return F.concat(*high_first)
+    return [out[-1]] + [F.lpad(o, 18, "0") for o in reversed(out[:-1])]
 
 
 def value_wei_text(hex_text: Column) -> Column:
@@ -141,16 +146,10 @@ def value_wei_text(hex_text: Column) -> Column:
     """
     d = significant_digits(hex_text)
     n = F.length(d)
-    p30 = F.lpad(d, 30, "0")
-    two_limbs = (
-        F.conv(F.substring(p30, 1, 15), 16, 10).cast("decimal(19,0)")
-        * F.lit(1 << 60).cast("decimal(19,0)")
-        + F.conv(F.substring(p30, 16, 15), 16, 10).cast("decimal(19,0)")
-    ).cast("decimal(38,0)").cast("string")
-    wide = F.regexp_replace(_wide_decimal_text(d), r"^0+(?=.)", "")
+    wide = F.regexp_replace(F.concat(*_wide_decimal_limbs(d)), r"^0+(?=.)", "")
     text = (
         F.when(n <= 15, _unsigned_decimal_text(d))
-        .when(n <= 30, two_limbs)
+        .when(n <= 30, _two_limb_wei(d).cast("string"))
         .otherwise(wide)
     )
     return F.when(value_is_valid(hex_text), text)
@@ -165,12 +164,6 @@ def _split_ether(wei_text: Column) -> tuple[Column, Column]:
     return whole, frac
 
 
-def ether_from_wei_text(wei_text: Column) -> Column:
-    """wei / 10^18 as the nearest double, read from the exact decimal text."""
-    whole, frac = _split_ether(wei_text)
-    return F.concat(whole, F.lit("."), frac).cast("double")
-
-
 def legacy_ether_from_wei_text(wei_text: Column) -> Column:
     """The legacy encoding: quotient '.' remainder, the remainder *not* zero-padded.
 
@@ -187,11 +180,19 @@ def value_eth(hex_text: Column) -> Column:
     """Transfer value in ether as the nearest double; null if invalid.
 
     Up to 13 hex digits wei is an exact double, so one division rounds
-    correctly; longer values are read from their exact decimal text.
+    correctly. Longer values are written as exact decimal text, whose last 18
+    digits are the fraction, and read as a double. The text is put together
+    without naming any part twice, which keeps the generated code small.
     """
     d = significant_digits(hex_text)
+    n = F.length(d)
     small = _unsigned_decimal_text(d).cast("bigint").cast("double") / F.lit(float(ETHER))
-    return F.when(value_is_valid(hex_text), F.when(F.length(d) <= 13, small).otherwise(ether_from_wei_text(value_wei_text(hex_text))))
+    wei, ether = _two_limb_wei(d), F.lit(ETHER).cast("decimal(19,0)")
+    medium = F.concat(F.call_function("div", wei, ether).cast("string"), F.lit("."),
+                      F.lpad(F.pmod(wei, ether).cast("decimal(19,0)").cast("string"), 18, "0"))
+    *whole, fraction = _wide_decimal_limbs(d)
+    text = F.when(n <= 30, medium).otherwise(F.concat(*whole, F.lit("."), fraction))
+    return F.when(value_is_valid(hex_text), F.when(n <= 13, small).otherwise(text.cast("double")))
 
 
 def value_eth_legacy(hex_text: Column) -> Column:

@@ -19,24 +19,25 @@ APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketches
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is about n / accuracy
 
 
-def accepted_with_time(records: DataFrame) -> DataFrame:
-    """Accepted decoded records with their record timestamp and mined flag."""
-    return accepted(decode_records(records, keep=("timestamp",)))
+def accepted_with_time(records: DataFrame, raw: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted decoded records with their record timestamp and mined flag, and ``raw`` transaction fields as text."""
+    return accepted(decode_records(records, keep=("timestamp",), raw=raw))
 
 
-def dedupe_by_hash(decoded: DataFrame) -> DataFrame:
+def dedupe_by_hash(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per lower-case hash: the earliest delivery (timestamp, partition, offset) and a count.
 
-    ``decoded`` needs partition, offset, timestamp, from, to, hash, value, gas_price.
+    ``decoded`` needs partition, offset, timestamp, from, to, hash, value, gas_price;
+    ``keep`` names further columns to take from that delivery.
     """
-    first = F.min(F.struct("timestamp", "partition", "offset", "from", "to", "value", "gas_price"))
+    first = F.min(F.struct("timestamp", "partition", "offset", "from", "to", "value", "gas_price", *keep))
     return decoded.groupBy(F.lower("hash").alias("hash")).agg(
         first.alias("f"), F.count("*").alias("deliveries")
     ).select(
         "hash", F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
         F.col("f.from").alias("from"), F.col("f.to").alias("to"),
         F.col("f.value").alias("value"), F.col("f.gas_price").alias("gas_price"),
-        "deliveries", F.col("f.timestamp").alias("timestamp"),
+        "deliveries", F.col("f.timestamp").alias("timestamp"), *[F.col(f"f.{c}").alias(c) for c in keep],
     )
 
 

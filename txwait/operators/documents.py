@@ -37,12 +37,15 @@ def legacy_vector(gas_price: Column) -> Column:
     return F.struct(F.lit(1).alias("type"), F.array(gas_price).alias("values"))
 
 
-def document_json(legacy: bool = False) -> Column:
-    """The JSON document of a scored row (needs from, to, hash, value, gas_price, expected_time, timestamp)."""
+def document_json(legacy: bool = False, timestamp: Column | None = None) -> Column:
+    """The JSON document of a scored row (needs from, to, hash, value, gas_price, expected_time, timestamp).
+
+    ``timestamp`` may be given as another column, such as the text of a stored document.
+    """
     gas = legacy_vector(F.col("gas_price")) if legacy else F.col("gas_price")
     return F.to_json(F.struct(
         F.col("from"), F.col("to"), F.col("hash"), F.col("value"),
-        gas.alias("gas_price"), F.col("expected_time"), F.col("timestamp"),
+        gas.alias("gas_price"), F.col("expected_time"), (F.col("timestamp") if timestamp is None else timestamp).alias("timestamp"),
     ), JSON_OPTIONS)
 
 
@@ -52,9 +55,12 @@ def index_documents(scored: DataFrame, keys: tuple[str, ...] = ("partition", "of
     return scored.select(*keys, document_json(legacy_vector_gas_price).alias("doc"))
 
 
-def normalize_documents(index_docs: DataFrame) -> DataFrame:
-    """Index documents as plain columns; nested gas-price vectors become numbers."""
-    parsed = js.parse_once(index_docs, "doc", "_d")
+def normalize_documents(index_docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Index documents as plain columns; nested gas-price vectors become numbers.
+
+    ``keep`` may add ``doc``, the document's text, and ``is_object``, whether it is a JSON object.
+    """
+    parsed = js.parse_once(index_docs, "doc", "_d").withColumn("is_object", js.is_object(F.col("_d")))
     d = F.col("_d")
     gas = F.coalesce(
         F.try_variant_get(d, "$.gas_price.values[0]", "double"),
@@ -68,7 +74,7 @@ def normalize_documents(index_docs: DataFrame) -> DataFrame:
         F.try_variant_get(d, "$.value", "double").alias("value"),
         gas.alias("gas_price"),
         F.try_variant_get(d, "$.expected_time", "double").alias("expected_time"),
-        F.try_to_timestamp(js.as_text(js.field(d, "timestamp"))).alias("scored_at"),
+        F.try_to_timestamp(js.as_text(js.field(d, "timestamp"))).alias("scored_at"), *keep,
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwait.functions import jsonvalue as js
+from txwait.functions.timeparts import seconds_between
 from txwait.operators import frames as fr
 
 
@@ -53,7 +54,7 @@ def lookup_latency(frames: DataFrame) -> DataFrame:
     pairs = ann.join(res, "hash").filter(F.col("answered_at") >= F.col("announced_at"))
     return pairs.groupBy("hash", "announced_at").agg(F.min("answered_at").alias("answered_at")).select(
         "hash", "announced_at", "answered_at",
-        ((F.unix_micros("answered_at") - F.unix_micros("announced_at")) / 1e6).alias("latency_seconds"),
+        seconds_between("announced_at", "answered_at").alias("latency_seconds"),
     )
 
 
@@ -65,26 +66,18 @@ def announcement_repeats(frames: DataFrame) -> DataFrame:
     ).filter(F.col("announcements") >= 2)
 
 
-def announcement_to_index_latency(frames: DataFrame, decoded_with_time: DataFrame,
-                                  index_docs_normalized: DataFrame) -> DataFrame:
-    """Per announced hash that reached the topic: when it was announced, when its record
-    arrived on the topic, when its first document was written to the index, and both delays.
+def announcement_to_index_latency(frames: DataFrame, decoded_with_time: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Per announced hash whose document landed in the index at or after its first announcement:
+    when it was announced, published on the topic and indexed, and the whole delay in seconds.
 
-    Each side is reduced to one row per lower-case hash before the joins.
+    A document lands when it is written (``indexed_at``). Landings before the
+    announcement belong to earlier runs. ``published_at`` is null if the topic has no such transaction.
     """
-    def first(df: DataFrame, hash_col: str, time_col: str, name: str) -> DataFrame:
-        return df.filter(F.col(time_col).isNotNull() & F.col(hash_col).isNotNull()).groupBy(
-            F.lower(hash_col).alias("hash")).agg(F.min(time_col).alias(name))
-
-    ann = first(fr.pending_hashes(frames), "hash", "received_at", "announced_at")
-    topic = first(decoded_with_time, "hash", "timestamp", "topic_at")
-    indexed = first(index_docs_normalized, "hash", "indexed_at", "indexed_at")
-
-    def seconds(later: str, earlier: str):
-        return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
-
-    return ann.join(topic, "hash").join(indexed, "hash", "left").select(
-        "hash", "announced_at", "topic_at", "indexed_at",
-        seconds("topic_at", "announced_at").alias("topic_latency_seconds"),
-        seconds("indexed_at", "announced_at").alias("index_latency_seconds"),
-    )
+    ann = fr.pending_hashes(frames).groupBy(F.lower("hash").alias("hash")).agg(F.min("received_at").alias("announced_at"))
+    landed = js.parse_once(index_docs, "doc", "_d").select(
+        F.lower(js.string_or_null(js.field(F.col("_d"), "hash"))).alias("hash"), "indexed_at").filter(F.col("hash").isNotNull())
+    indexed = ann.join(landed, "hash").filter("indexed_at >= announced_at").groupBy("hash", "announced_at").agg(
+        F.min("indexed_at").alias("indexed_at"))
+    published = decoded_with_time.groupBy(F.lower("hash").alias("hash")).agg(F.min("timestamp").alias("published_at"))
+    return indexed.join(published, "hash", "left").select(
+        "hash", "announced_at", "published_at", "indexed_at", seconds_between("announced_at", "indexed_at").alias("latency_seconds"))

@@ -95,15 +95,16 @@ def decode_object(v: Column, text: Column | None, exact_gwei: bool = False,
 
 
 def decode_records(records: DataFrame, exact_gwei: bool = False, legacy_value: bool = False,
-                   keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+                   keep: tuple[str, ...] = ("timestamp",), raw: tuple[str, ...] = ()) -> DataFrame:
     """Every record with its decoded columns and ``reject_reason`` (null when accepted).
 
     ``keep`` names extra record columns to carry along (the record timestamp by
-    default). The JSON text is parsed exactly once per record.
+    default), ``raw`` extra transaction fields, as text. The JSON text is parsed
+    exactly once per record.
     """
     df = _with_variant(records).withColumnRenamed("value", "value_text_")
     return df.select(
-        "partition", "offset", *keep, "value_text_",
+        "partition", "offset", *keep, "value_text_", *[js.as_text(js.field(F.col("_v"), f)).alias(f) for f in raw],
         *decode_object(F.col("_v"), F.col("value_text_"), exact_gwei, legacy_value),
     )
 

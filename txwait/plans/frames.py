@@ -8,7 +8,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from txwait.operators import activity as act
-from txwait.operators import documents as docs
 from txwait.operators import frames as fr
 from txwait.operators import resolve as rs
 from txwait.plans.activity import UNIQUE_TRANSACTIONS_SQL, unique_transactions
@@ -95,11 +94,9 @@ def announcement_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announcement_to_index_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay from a hash's first announcement to its topic record and to its first index document."""
-    index_docs = read_table(spark, data_dir, "index_docs")
+    """Delay from a hash's first announcement to the landing of its document in the index."""
     return rs.announcement_to_index_latency(
-        frames(spark, data_dir), act.accepted_with_time(records(spark, data_dir)),
-        docs.normalize_documents(index_docs))
+        frames(spark, data_dir), act.accepted_with_time(records(spark, data_dir)), read_table(spark, data_dir, "index_docs"))
 
 
 def publish_transactions(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -245,15 +242,16 @@ ANNOUNCEMENT_TO_INDEX_LATENCY_SQL = f"""
 WITH ann AS (
   SELECT lower(hash) AS hash, min(received_at) AS announced_at
   FROM ({PENDING_HASHES_SQL}) p WHERE received_at IS NOT NULL GROUP BY 1
-), topic AS (
-  SELECT lower(hash) AS hash, min("timestamp") AS topic_at
+), published AS (
+  SELECT lower(hash) AS hash, min("timestamp") AS published_at
   FROM ({DECODED_RECORDS_SQL}) d WHERE reason IS NULL GROUP BY 1
-), indexed AS (
-  SELECT lower(json_extract_string(doc, '$.hash')) AS hash, min(indexed_at) AS indexed_at
-  FROM index_docs WHERE json_extract_string(doc, '$.hash') IS NOT NULL GROUP BY 1
+), landed AS (
+  SELECT lower(json_extract_string(doc, '$.hash')) AS hash, indexed_at
+  FROM (SELECT * FROM index_docs WHERE json_valid(doc)) WHERE json_type(doc, '$.hash') = 'VARCHAR'
+), first_landed AS (
+  SELECT hash, announced_at, min(indexed_at) AS indexed_at
+  FROM ann JOIN landed USING (hash) WHERE indexed_at >= announced_at GROUP BY ALL
 )
-SELECT ann.hash, announced_at, topic_at, indexed_at,
-       epoch_us(topic_at - announced_at) / 1e6 AS topic_latency_seconds,
-       epoch_us(indexed_at - announced_at) / 1e6 AS index_latency_seconds
-FROM ann JOIN topic USING (hash) LEFT JOIN indexed USING (hash)
+SELECT hash, announced_at, published_at, indexed_at, epoch_us(indexed_at - announced_at) / 1e6 AS latency_seconds
+FROM first_landed LEFT JOIN published USING (hash)
 """

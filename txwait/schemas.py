@@ -35,6 +35,14 @@ INDEX_DOC = T.StructType([
     T.StructField("doc", T.StringType()),
 ])
 
+# One transaction found in a block.
+MINED_TRANSACTION = T.StructType([
+    T.StructField("receipt_no", T.LongType()),
+    T.StructField("hash", T.StringType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("block_timestamp", T.TimestampType()),
+])
+
 # The fourteen raw transaction fields scoring knows about, in the node's names.
 RAW_TX_FIELDS = (
     "blockHash", "blockNumber", "from", "gas", "gasPrice", "hash", "input",
@@ -52,4 +60,5 @@ TABLE_SCHEMAS = {
     "rpc_frames": RPC_FRAME,
     "training_snapshots": TRAINING_SNAPSHOT,
     "index_docs": INDEX_DOC,
+    "mined_transactions": MINED_TRANSACTION,
 }
