@@ -52,11 +52,11 @@ def invented_rows():
     return [(i * 3 + 1, t) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize("block_shingles", [2_000_000, 700])
-def test_finds_the_components_of_all_pairs(spark, block_shingles):
+@pytest.mark.parametrize(("block_shingles", "common_rows"), [(2_000_000, 1000), (2_000_000, 0), (700, 0)])
+def test_finds_the_components_of_all_pairs(spark, block_shingles, common_rows):
     rows = invented_rows()
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, token int")
-    got = near_duplicate_components(docs, block_shingles=block_shingles).collect()
+    got = near_duplicate_components(docs, block_shingles=block_shingles, common_rows=common_rows).collect()
     assert sorted(tuple(r) for r in got) == brute_force(rows)
 
 

@@ -8,8 +8,10 @@ through groups of similar documents:
    whole corpus, so shingles can be ordered from roughly rare to common.
 2. *Buckets.* Similar sets share one of their first few shingles in that order,
    whichever order it is. Documents of like size that share such a shingle meet
-   in the bucket of the least document that has it. Passages that many documents quote come
-   last in the order, so they rarely bring unrelated documents together.
+   in the bucket of one of them. Passages that many documents quote come
+   last in the order, so they rarely bring unrelated documents together. One
+   shuffle finds who shares a shingle; only the common ones, by the sketch, are
+   aggregated first and joined, so that none gathers its documents in one task.
 3. *Token-group matrix.* A bucket is cut into small groups of like size, each
    with the union of its members' shingles. What a query document shares with
    the union bounds what it shares with any member, so only groups that reach
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwait.llm.components import connected_components
@@ -36,40 +38,52 @@ from txwait.llm.wordarrays import WordArrays, mix, text_parts
 from txwait.sources.tables import read_table
 
 SKETCH_BITS = 20
+COMMON_SHARE = 1e-5
 _SLICE = 1024
 _GROUP = 32
 _U = np.uint64
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int = 85, id_col: str = "doc_id",
-                              text_col: str = "text", block_shingles: int = 1_000_000) -> DataFrame:
+                              text_col: str = "text", block_shingles: int = 1_000_000, common_rows: int = 1000) -> DataFrame:
     """One row per input row: doc_id, n_shingles and component_id, the least doc_id reachable over links.
 
     A text with fewer words than a shingle is one shingle as a whole. A null
     text, or one without words, has no shingles and links with nothing. Rows
     with one id are one document, linked by what any of them links with. A row
     without an id keeps its number of shingles and has no component. Other
-    columns are ignored.
+    columns are ignored. A shingle counts as common from ``common_rows``
+    occurrences and a share of ``COMMON_SHARE`` on; this changes the way to the
+    links, not the links.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     def signed(sketch: np.ndarray | None) -> DataFrame:
-        return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch),
-                                "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>")
+        common = 0 if sketch is None else max(common_rows, int(sketch.sum(dtype=_U) * COMMON_SHARE))
+        return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch, common),
+                                "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>, n_rare int")
 
-    signatures = written(signed(None).drop("prefix"), "signatures")
+    signatures = written(signed(None).drop("prefix", "n_rare"), "signatures")
     same_set = ["digest1", "digest2", "n_shingles"]
     sets = signed(_frequencies(texts, shingle)).filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
-        F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
+        F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"), F.first("n_rare").alias("n_rare"))
     # of two linked sets, the smaller one has a common shingle among its very first
     first_ones = F.col("n_shingles") - F.ceil(F.lit(2 * percent) * F.col("n_shingles") / (100 + percent)) + 1
-    postings = sets.select("node", "n_shingles", F.posexplode("prefix").alias("place", "token")).select(
-        "node", "n_shingles", "token", (F.col("place") < first_ones).alias("early"))
-    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n"), F.max("early").alias("early")).filter(
-        "n > 1 and early").select("token", "hub")
+    postings = sets.select("node", "n_shingles", "n_rare", F.posexplode("prefix").alias("place", "token")).select(
+        "node", "n_shingles", "token", (F.col("place") < first_ones).alias("early"), (F.col("place") < F.col("n_rare")).alias("rare"))
+    # a bucket is named for the least document that has its shingle among the very first
+    holders = Window.partitionBy("token").orderBy(F.col("early").desc(), "node")
+    rare = postings.filter("rare").select(
+        "node", "n_shingles", F.first(F.when(F.col("early"), F.col("node"))).over(holders).alias("hub"),
+        (F.lag("node").over(holders).isNotNull() | F.lead("node").over(holders).isNotNull()).alias("shared")).filter(
+        "shared and hub is not null").select("hub", "node", "n_shingles")
+    common = postings.filter("not rare")
+    hubs = common.groupBy("token").agg(F.min(F.when(F.col("early"), F.col("node"))).alias("hub"), F.count("*").alias("n")).filter(
+        "n > 1 and hub is not null").select("token", "hub")
+    met = rare.unionByName(common.join(hubs, "token").select("hub", "node", "n_shingles"))
     # linked sets differ in size by less than one class, so they share one of their two classes
     size_class = F.floor(F.log("n_shingles") / (np.log(100 / percent) * (1 + 1e-9))).cast("int") if percent < 100 else F.col("n_shingles").cast("int")
-    members = written(postings.drop("early").join(hubs, "token").groupBy("hub", "node").agg(F.max("n_shingles").alias("n_shingles")).withColumn(
+    members = written(met.groupBy("hub", "node").agg(F.max("n_shingles").alias("n_shingles")).withColumn(
         "size_class", F.explode(F.array(size_class, size_class + 1))), "members")
     # without a set of the class itself, a bucket's pairs have all met in the class below
     centres = members.groupBy("hub", "size_class").agg(
@@ -152,25 +166,33 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, sketch: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each text's shingle set, and with a sketch as many of its rarest shingles as a linked set can't all miss."""
+def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, sketch: np.ndarray | None,
+                common: int) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each text's shingle set, and with a sketch as many of its rarest shingles as a linked set can't all miss.
+
+    ``n_rare`` of these, the first ones, occur at most ``common`` times.
+    """
     for batch in batches:
         for low, high, data, offsets in text_parts(batch.column("text")):
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, rare = [], [], [], []
             for tokens in _shingle_sets(data, offsets, shingle):
                 sizes.append(len(tokens))
                 digests.append((tokens.sum(dtype=_U), mix(tokens).sum(dtype=_U)))
                 if sketch is None:
                     prefixes.append(tokens[:0])
+                    rare.append(0)
                     continue
-                order = np.lexsort((tokens, sketch[(tokens >> _U(64 - SKETCH_BITS)).astype(np.int64)]))
-                prefixes.append(tokens[order[:len(tokens) - _least_overlap(len(tokens), percent) + 1]] if len(tokens) else tokens)
+                count = sketch[(tokens >> _U(64 - SKETCH_BITS)).astype(np.int64)]
+                order = np.lexsort((tokens, count))[:len(tokens) - _least_overlap(len(tokens), percent) + 1 if len(tokens) else 0]
+                prefixes.append(tokens[order])
+                rare.append(int((count[order] <= common).sum()))
             digest = np.array(digests, _U).view(np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(low, high - low), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)),
                                          pa.array(np.concatenate(prefixes).view(np.int64))),
-            ], ["doc_id", "n_shingles", "digest1", "digest2", "prefix"])
+                pa.array(rare, pa.int32()),
+            ], ["doc_id", "n_shingles", "digest1", "digest2", "prefix", "n_rare"])
 
 
 def _compare(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
