@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from txwait.llm.quality_rules import apply_quality_rules, judged_documents
+import pytest
+from pyspark.sql import functions as F
+
+from txwait.llm.quality_rules import apply_quality_rules, host_failure_rates, judged_documents
 from txwait.llm.url_filter import DEFAULT_RULES, filter_urls, judged_urls
 
 
@@ -50,6 +53,16 @@ def test_hosts_that_mostly_fail_are_dropped(spark):
     assert all(r.kept for (_, h), r in verdicts.items() if h and h.startswith("h"))
 
 
+@pytest.mark.parametrize("small", [20, 1000])
+def test_a_large_bad_host_is_found_among_any_number_of_small_ones(spark, small):
+    """Small hosts have ten documents of which one fails; one host has a third of all rows, and nine of ten fail."""
+    few = spark.range(10 * small).select(F.concat(F.lit("h"), F.floor(F.col("id") / 10)).alias("host"), (F.col("id") % 10 == 0).alias("base_failed"))
+    many = spark.range(5 * small).select(F.lit("large").alias("host"), (F.col("id") % 10 != 0).alias("base_failed"))
+    rates = {r.host: r.rate for r in host_failure_rates(few.unionAll(many)).collect()}
+    assert rates.pop("large") > 0.8
+    assert len(rates) == small and max(rates.values()) < 0.2
+
+
 def test_empty_tables(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

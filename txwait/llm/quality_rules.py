@@ -65,16 +65,21 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def host_failure_rates(judged: DataFrame) -> DataFrame:
     """host, documents, failures and rate: each host's share of failures, shrunk by a beta prior fitted to all hosts.
 
-    The prior has the hosts' mean rate and the part of their variance that
-    sampling doesn't explain. Where sampling explains all of it, the prior
-    outweighs any host.
+    Every host counts the same for the prior, whatever its size. The prior has
+    the hosts' mean rate and the part of their variance that sampling doesn't
+    explain: the chance that two different documents of a host both fail is the
+    mean square of the true rates. The prior never weighs more than the
+    documents of an average host, so a large host is judged by its own, also
+    where it is the only one that differs.
     """
     hosts = written(judged.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")), "hosts")
-    share = F.col("failures") / F.col("documents")
-    stats = hosts.agg(F.sum("failures") / F.sum("documents"), F.var_pop(share), F.avg(1 / F.col("documents"))).first()
-    mean, variance, sampling = (float(x or 0) for x in stats)
-    spread = variance - mean * (1 - mean) * sampling
-    weight = min(1e9, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1e9
+    documents, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
+    share, several = failures / documents, documents > 1
+    stats = hosts.agg(F.coalesce(F.avg(F.when(several, share)), F.avg(share)), F.avg(F.when(several, share * (failures - 1) / (documents - 1))),
+                      F.avg(documents)).first()
+    mean, square, size = (float(x or 0) for x in stats)
+    spread = square - mean * mean
+    weight = min(size, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else size
     return hosts.withColumn("rate", (F.col("failures") + mean * weight) / (F.col("documents") + weight))
 
 
