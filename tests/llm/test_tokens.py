@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
-from txwait.llm.packing import ByteTokenizer, cut_lengths, pack_documents, packed_documents
+from txwait.llm.packing import ByteTokenizer, cut_lengths, pack_documents, packed_documents, tokenizer_files
 from txwait.llm.piece_codec import PieceCodec, encode_documents, encoded_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -100,10 +100,7 @@ def test_null_texts_and_empty_tables(spark):
 def byte_tokenizers():
     from tokenizers import Tokenizer
 
-    own = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    own.encode_special_tokens = True
-    with open(f"{FOLDER}/byte_bpe_50k.tiktoken", "rb") as file:
-        return ByteTokenizer(file.read()), own
+    return ByteTokenizer(*tokenizer_files(f"{FOLDER}/byte_bpe_50k.tiktoken")), Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 
 
 def test_byte_tokens_equal_the_library(byte_tokenizers):
@@ -111,6 +108,14 @@ def test_byte_tokens_equal_the_library(byte_tokenizers):
     assert [i.tolist() for i in ours.encode(ODD)] == [library.encode(t, add_special_tokens=False).ids for t in ODD]
 
 
+def test_added_tokens_in_texts_keep_their_id(byte_tokenizers):
+    ours, library = byte_tokenizers
+    end = "<|endoftext|>"
+    texts = [f"a {end} b", end, end * 2, f" {end}  {end}\n", f"x{end}y z", f"\0{end}\0 {end[:-1]} {end[1:]}", f"a <{end}> b"]
+    assert ours.encode(texts)[0].tolist() == [64, 220, 50256, 275]
+    assert [i.tolist() for i in ours.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_byte_tokens_equal_the_library_on_any_text(byte_tokenizers, texts):

@@ -13,6 +13,7 @@ sixteenth. Only its last few tokens go to classes that leave a little padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -38,37 +39,60 @@ _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class ByteTokenizer:
-    """Byte-level BPE from a file of ranks (a token in base64 and its id on each line)."""
+    """Byte-level BPE from a file of ranks (a token in base64 and its id on each line).
 
-    def __init__(self, ranks: bytes):
+    ``added`` has the ids of tokens that aren't made of merged bytes, such as an
+    end mark. Where a text holds one literally, it is that token, and the text
+    on either side is encoded by itself.
+    """
+
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        # words begin at their space: a chunk marked with NUL starts a text, any other follows a space
+        self._added = sorted(added, key=len, reverse=True)
+        self._at_added = re.compile("(" + "|".join(map(re.escape, self._added)) + ")")
+        # words begin at their space: a chunk marked with NUL starts a text, one marked with a space is an added token,
+        # and any other follows a space
         self._chunks = ChunkTokens(lambda chunks: [
-            encoding.encode_ordinary(c[1:] if c[0] == "\0" else " " + c) for c in chunks])
+            [added[c[1:]]] if c[0] == " " else encoding.encode_ordinary(c[1:] if c[0] == "\0" else " " + c) for c in chunks])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         chunks: list[str] = []
         counts = []
         for text in texts:
-            parts = text.split(" ")
-            if "" in parts or not text.isprintable() and any(p[0].isspace() or p[0] == "\0" for p in parts[1:]):
-                first, *rest = [c for c in _BEFORE_WORD.split(text) if c] or [""]
-                parts = [first, *(c[1:] for c in rest)] if not any(c[1] == "\0" for c in rest) else [text]
-            parts[0] = "\0" + parts[0]
-            chunks += parts
-            counts.append(len(parts))
+            before = len(chunks)
+            for i, section in enumerate(self._at_added.split(text) if any(t in text for t in self._added) else [text]):
+                chunks += [" " + section] if i % 2 else self._split(section)
+            counts.append(len(chunks) - before)
         ids, sizes = self._chunks.gather(chunks)
         ends = np.append(0, np.cumsum(sizes))[np.cumsum(counts)]
         return np.split(ids, ends[:-1])
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """The chunks of a text without added tokens."""
+        parts = text.split(" ")
+        if "" in parts or not text.isprintable() and any(p[0].isspace() or p[0] == "\0" for p in parts[1:]):
+            first, *rest = [c for c in _BEFORE_WORD.split(text) if c] or [""]
+            parts = [first, *(c[1:] for c in rest)] if not any(c[1] == "\0" for c in rest) else [text]
+        parts[0] = "\0" + parts[0]
+        return parts
+
+
+def tokenizer_files(ranks_path: str) -> tuple[bytes, dict[str, int]]:
+    """The ranks, and the added tokens with their ids from the ``.json`` file of the same name beside them."""
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        return ranks, {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
 
 @lru_cache(maxsize=1)
-def _tokenizer(ranks: bytes) -> ByteTokenizer:
-    return ByteTokenizer(ranks)
+def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> ByteTokenizer:
+    return ByteTokenizer(ranks, dict(added))
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -84,8 +108,8 @@ def cut_lengths(tokens: int, capacity: int) -> list[tuple[int, int]]:
     return pieces
 
 
-def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizer(ranks)
+def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, added: dict[str, int], end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    tokenizer = _tokenizer(ranks, tuple(added.items()))
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         texts = batch.column("text")
@@ -112,17 +136,17 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
     sequence_id and offset (its place there, without gaps from 0). A document is
     its text's ids and ``end_id``; null and empty texts are ``end_id`` alone.
     Each row is packed, also one that repeats another or has no id. Other
-    columns are ignored. ``capacity`` is a multiple of 16.
+    columns are ignored. ``capacity`` is a multiple of 16. The tokenizer's
+    ``.json`` file, with its added tokens, lies beside ``ranks_path``.
 
     About ``pieces_per_worker`` pieces of a class are filled together; each
     such share leaves one sequence of the class partly full.
     """
     if capacity % 16:
         raise ValueError("capacity must be a multiple of 16")
-    with open(ranks_path, "rb") as file:
-        ranks = file.read()
+    ranks, added = tokenizer_files(ranks_path)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    pieces = written(texts.mapInArrow(lambda batches: _cut(batches, ranks, end_id, capacity), _PIECES), "pieces")
+    pieces = written(texts.mapInArrow(lambda batches: _cut(batches, ranks, added, end_id, capacity), _PIECES), "pieces")
     shares = pieces.count() // pieces_per_worker + 1
     share = Window.partitionBy("per_sequence", "share")
     number = F.row_number().over(share.orderBy("doc_id", "start", "ids_crc32")) - 1
