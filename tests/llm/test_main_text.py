@@ -37,6 +37,16 @@ def test_repeated_subtrees_of_a_host_are_deleted(spark):
     assert got == {**{i: f"Story {i}" for i in range(30)}, 100: "Welcome to our site Story alone", 101: "", None: "text"}
 
 
+def test_copies_of_a_page_are_no_templates(spark):
+    """Invented pages, each under 50 addresses of a host; only the text in ``nav`` and ``head`` differs between copies."""
+    kinds = {"a": "<div><p>Plain story</p></div>", "b": "<article><h1>Title</h1><div><p>Body</p><ul><li>item</ul></div></article>",
+             "c": "<div><article><section>Wrapped</section></article></div>"}
+    rows = [(i, f"https://{k}.example/{i}", f"<head><title>{i}</title></head><body><nav>{i}</nav>{html}") for k, html in kinds.items() for i in range(50)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {"a": "Plain story", "b": "Title Body item", "c": "Wrapped"}
+    assert len(got) == 150 and all(r.text == texts[r.url[8]] for r in got)
+
+
 def test_articles_keep_what_they_all_quote(spark):
     rows = [(i, "https://a.example/", f"<article><p>Quoted by all.</p><p>{i}</p></article>") for i in range(20)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -1,8 +1,10 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Every element outside running text is a subtree that could be a site's
-template: a menu, a notice, a footer. The subtrees are hashed, Spark counts on
-how many pages of a host each one occurs, and those on many pages are deleted.
+template: a menu, a notice, a footer. The subtrees are hashed, Spark counts how
+many different texts of a host's pages surround each one, and those within many
+are deleted. Copies of a page surround a subtree alike, so they count once and
+their own content is no template.
 Elements whose name or class says that they aren't content are deleted as well,
 which also covers hosts with few pages. Where a page marks its article, only
 that is read, and within it running text is never taken for a template: an
@@ -15,6 +17,7 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +49,10 @@ _TAG = re.compile(
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<labels>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[a-z/!?][^>]*(?:>|$)""", re.I | re.S)
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class Page:
     """The pieces of text of a page, and the subtrees they lie in."""
 
@@ -93,27 +100,41 @@ class Page:
         elif name in _MAIN:
             self.main.append(span)
         elif name not in _INLINE and name not in ("html", "body") and not (inside and name in _PROSE):
-            digest = blake2b(self._html[start:end].encode("utf-8", "replace"), digest_size=8).digest()
-            self.subtrees.append((int.from_bytes(digest, "little", signed=True), *span))
+            self.subtrees.append((_hash(self._html[start:end]), *span))
 
-    def text(self, templates: frozenset[int]) -> str:
-        """The main text without the subtrees whose hash is in ``templates``; white space counts as one space."""
+    def _kept(self) -> list[bool]:
+        """Which pieces are main text as far as the page itself tells."""
         kept = [not self.main] * len(self.pieces)
         for first, end in self.main:
             kept[first:end] = [True] * (end - first)
-        for first, end in [*self.dropped, *((a, b) for h, a, b in self.subtrees if h in templates)]:
+        for first, end in self.dropped:
             kept[first:end] = [False] * (end - first)
+        return kept
+
+    def surrounded(self) -> set[tuple[int, int]]:
+        """The hash of each subtree with one of the main text around it, whatever the order of its pieces."""
+        words = (" ".join(p.split()) if k else "" for p, k in zip(self.pieces, self._kept(), strict=True))
+        before = list(accumulate((_hash(w) if w else 0 for w in words), initial=0))
+        around = ((h, before[-1] - before[end] + before[first]) for h, first, end in self.subtrees)
+        return {(h, (x + 2**63) % 2**64 - 2**63) for h, x in around}
+
+    def text(self, templates: frozenset[int]) -> str:
+        """The main text without the subtrees whose hash is in ``templates``; white space counts as one space."""
+        kept = self._kept()
+        for h, first, end in self.subtrees:
+            if h in templates:
+                kept[first:end] = [False] * (end - first)
         return " ".join("".join(p if k else " " for p, k in zip(self.pieces, kept, strict=True)).split())
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, found = [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            found = {h for h, _, _ in Page(html.as_py()).subtrees}
-            hosts += [host] * len(found)
-            hashes += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "subtree"])
+            found += Page(html.as_py()).surrounded()
+            hosts += [host] * (len(found) - len(hosts))
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))],
+                                         ["host", "subtree", "around"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,17 +153,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     """One row per input row: page_id, url and text (empty if the page has none).
 
     A subtree is a template when it is on at least ``min_pages`` pages of its
-    host and on the share ``min_share`` of them. The share bounds a host's
+    host that differ in the main text around it, and on the share ``min_share`` of them. The share bounds a host's
     templates by the subtrees of 1 / ``min_share`` pages, so each host's list is
     joined to its pages as one value. Pages without a host are treated as one
-    host. Null html is an empty page. Repeated rows count as pages of their own;
+    host. Null html is an empty page. Repeated rows each give a row;
     other columns are ignored.
     """
     host, _ = split_url(F.col(url_col).cast("string"))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"), host.alias("host"))
     sizes = rows.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    counts = rows.select("host", "html").mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").agg(
+    counts = rows.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, around long").distinct().groupBy("host", "subtree").agg(
         F.count("*").alias("seen")).filter(F.col("seen") >= min_pages)
     templates = counts.join(sizes, "host").filter(F.col("seen") >= min_share * F.col("pages")).groupBy("host").agg(
         F.collect_list("subtree").alias("templates"))
