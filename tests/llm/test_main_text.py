@@ -37,6 +37,13 @@ def test_repeated_subtrees_of_a_host_are_deleted(spark):
     assert got == {**{i: f"Story {i}" for i in range(30)}, 100: "Welcome to our site Story alone", 101: "", None: "text"}
 
 
+def test_templates_are_deleted_on_hosts_of_any_size(spark):
+    """Invented pages of one host, of which 15 in 3,000 share a notice."""
+    rows = [(i, f"https://a.example/{i}", ("<div>We moved</div>" if i < 15 else "") + f"<p>Story {i}</p>") for i in range(3000)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 3000 and all(r.text == f"Story {r.page_id}" for r in got)
+
+
 def test_copies_of_a_page_are_no_templates(spark):
     """Invented pages, each under 50 addresses of a host; only the text in ``nav`` and ``head`` differs between copies."""
     kinds = {"a": "<div><p>Plain story</p></div>", "b": "<article><h1>Title</h1><div><p>Body</p><ul><li>item</ul></div></article>",

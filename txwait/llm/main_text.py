@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwait.llm.tables import written
 from txwait.llm.url_filter import split_url
 from txwait.sources.tables import read_table
 
@@ -129,45 +130,42 @@ class Page:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, found = [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+        pages, found = [], []
+        for i, html in enumerate(batch.column("html")):
             found += Page(html.as_py()).surrounded()
-            hosts += [host] * (len(found) - len(hosts))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))],
-                                         ["host", "subtree", "around"])
+            pages += [i] * (len(found) - len(pages))
+        at = pa.array(pages, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("host").take(at), batch.column("page").take(at),
+                                          *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))], ["host", "page", "subtree", "around"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, frozenset[int]] = {}
     for batch in batches:
-        texts = []
-        for host, html, templates in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("templates"), strict=True):
-            if host not in known:
-                known = {host: frozenset(templates.as_py() or ())} if len(known) > 1000 else known | {host: frozenset(templates.as_py() or ())}
-            texts.append(Page(html.as_py()).text(known[host]))
+        texts = [Page(html.as_py()).text(frozenset(templates.as_py() or ()))
+                 for html, templates in zip(batch.column("html"), batch.column("templates"), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.01, id_col: str = "page_id",
-                      url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", url_col: str = "url",
+                      html_col: str = "html") -> DataFrame:
     """One row per input row: page_id, url and text (empty if the page has none).
 
     A subtree is a template when it is on at least ``min_pages`` pages of its
-    host that differ in the main text around it, and on the share ``min_share`` of them. The share bounds a host's
-    templates by the subtrees of 1 / ``min_share`` pages, so each host's list is
-    joined to its pages as one value. Pages without a host are treated as one
-    host. Null html is an empty page. Repeated rows each give a row;
-    other columns are ignored.
+    host that differ in the main text around it, however large the host is.
+    Each page is joined with the templates on it alone, so a host may have any
+    number of them. Pages without a host are treated as one host. Null html is
+    an empty page. Repeated rows each give a row; other columns are ignored.
     """
     host, _ = split_url(F.col(url_col).cast("string"))
+    html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
-                        F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"), host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    counts = rows.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, around long").distinct().groupBy("host", "subtree").agg(
-        F.count("*").alias("seen")).filter(F.col("seen") >= min_pages)
-    templates = counts.join(sizes, "host").filter(F.col("seen") >= min_share * F.col("pages")).groupBy("host").agg(
-        F.collect_list("subtree").alias("templates"))
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "templates").mapInArrow(
+                        html.alias("html"), host.alias("host"), F.xxhash64(html).alias("page"))
+    found = written(rows.select("host", "page", "html").mapInArrow(_subtrees, "host string, page long, subtree long, around long"), "subtrees")
+    templates = written(found.select("host", "subtree", "around").distinct().groupBy("host", "subtree").agg(
+        F.count("*").alias("seen")).filter(F.col("seen") >= min_pages).select("host", "subtree"), "templates")
+    on_pages = written(found.join(templates, ["host", "subtree"]).groupBy("host", "page").agg(
+        F.collect_set("subtree").alias("templates")), "page-templates")
+    return rows.join(on_pages, ["host", "page"], "left").select("page_id", "url", "html", "templates").mapInArrow(
         _texts, "page_id long, url string, text string")
 
 
