@@ -87,6 +87,24 @@ def test_terms_that_give_an_identifier_away(spark):
     assert clean[999] == texts[999]
 
 
+def test_names_in_fixed_bylines_and_far_headings_are_found(spark):
+    """Made-up people: one in a byline of fixed words, one named only in the heading, one whose address begins the text's second word."""
+    rng = random.Random(5)
+    common = [f"{a}{b}" for a in ("lo", "mi", "ta", "ne") for b in ("rem", "dus", "kel", "von")]
+    words = lambda n: " ".join(rng.choices(common, k=n))
+    rows = [(i, f"{words(30)} Jane Doe jane@x.example {words(30)}") for i in range(8)]
+    rows += [(100 + i, f"Ng Quill\n{words(80)}\nn.q@y.example") for i in range(8)]
+    rows += [(200 + i, f"Zora: zora@z.example {words(30)}") for i in range(8)]
+    rows += [(300 + i, words(40)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    for i in range(8):
+        assert not re.search("jane|doe", clean[i], re.I) and "[email]" in clean[i]
+        assert clean[100 + i].startswith(" \n") and clean[100 + i].endswith("\n[email]")
+        assert clean[200 + i].startswith(": [email] ")
+    assert all(clean[i] == text for i, text in rows if i >= 300)
+
+
 def test_replacement_of_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "a +4111 1111 1111 1111 b me@1.2.3.4 c"), (None, None), (2, "")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in without_personal_data(docs).collect()}

@@ -12,9 +12,10 @@ discloses e when it gives away at least the share ``disclosure`` of that content
 Disclosing terms are marked wherever they stand in a document that has e, and
 can be replaced there together with it.
 
-Copied sentences would make all their words look telling. Only documents with
-new evidence therefore count for p(t, e): t beside e between the same two words
-is evidence once, however often it is copied.
+Terms count wherever they stand in a document with e, such as a name in the
+heading over an address in the signature. Copied passages would make all their
+words look telling, so a term also needs evidence in several documents that
+have e in different surroundings, and more than chance brings about.
 
 All steps are SQL expressions and joins. Texts are shuffled only if the terms
 found are too many to broadcast.
@@ -22,6 +23,7 @@ found are too many to broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,32 +94,34 @@ def identifier_spans(text: Column) -> Column:
 def disclosing_terms(texts: DataFrame, disclosure: float = 0.8, least_evidence: int = 3, reach: int = 80) -> DataFrame:
     """(doc_id, text_key, terms): the terms of each document that give away an identifier in it.
 
-    A term is a word of three letters or more within ``reach`` characters of an
-    identifier, with new evidence in at least ``least_evidence`` documents.
-    Its frequency is counted over all documents.
+    A term is a word of letters outside e-mail addresses. It needs at least
+    ``least_evidence`` documents whose ``reach`` characters on both sides of the
+    identifier differ. Its frequency is counted over all documents.
     """
     spans = texts.withColumn("spans", identifier_spans(F.col("text"))).filter(F.size("spans") > 0)
     near = written(spans.select("doc_id", "text_key", F.explode(F.transform("spans", lambda s: F.struct(
         F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("identifier"),
-        F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))).alias("before"),
-        F.substring("text", s["end"] + 1, F.lit(reach)).alias("after")))).alias("s")).select("doc_id", "text_key", "s.*"), "identifiers")
-
-    def terms(side: str, whole: str) -> Column:  # without the word that the window cuts
-        words = F.regexp_extract_all(F.lower(F.regexp_replace(side, whole, "")), F.lit(r"(?<![\p{L}\p{N}@.])\p{L}{3,}(?![\p{L}\p{N}@])"), F.lit(0))
-        return F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.get(words, i - 1), F.get(words, i + 1)).alias("between")))
-
-    beside = near.select("identifier", "text_key", F.explode(F.concat(terms("before", r"^\S+"), terms("after", r"\S+$"))).alias("t"))
-    seen = beside.groupBy("identifier", "t.term", "t.between").agg(F.min("text_key").alias("first_text"))
-    together = written(seen.groupBy("identifier", "term").agg(F.count_distinct("first_text").alias("together"))
-                       .filter(F.col("together") >= least_evidence), "terms-beside")
+        F.xxhash64(F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))),
+                   F.substring("text", s["end"] + 1, F.lit(reach))).alias("around")))).alias("s")).select("doc_id", "text_key", "s.*"), "identifiers")
     holders = near.select("identifier", "doc_id", "text_key").distinct()
     identifiers = holders.groupBy("identifier").agg(F.count("*").alias("with_identifier"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("with_term"))
-    documents = texts.count()
+    new = near.groupBy("identifier", "around").agg(F.min("text_key").alias("text_key")).select("identifier", "text_key").distinct()
+    varied = new.groupBy("identifier").agg(F.count("*").alias("n")).filter(F.col("n") >= least_evidence).select("identifier")
+    held = written(holders.join(varied, "identifier").groupBy("identifier", "text_key").agg(F.count("*").alias("copies")).join(
+        new.withColumn("new", F.lit(1)), ["identifier", "text_key"], "left"), "varied-identifiers")
+
+    outside = F.when(F.col("text").contains("@"), F.regexp_replace("text", KINDS[0][1], " ")).otherwise(F.col("text"))
+    terms = F.array_distinct(F.split(F.lower(outside), r"[^\p{L}\p{N}]+"))
+    words = written(texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")), "words")
+    together = texts.join(held, "text_key").select("identifier", "text_key", "copies", "new", terms.alias("terms")).dropDuplicates(
+        ["identifier", "text_key"]).select("identifier", "copies", "new", F.explode("terms").alias("term")).groupBy("identifier", "term").agg(
+        F.sum("copies").alias("together"), F.count("new").alias("evidence")).filter(
+        (F.col("evidence") >= least_evidence) & F.col("term").rlike(r"^\p{L}+$"))
+    documents, tried = texts.count(), max(words.count(), 1)
     pmi = F.log(F.col("together") * documents / (F.col("with_term") * F.col("with_identifier")))
     telling = together.join(words, "term").join(identifiers, "identifier").filter(
-        pmi >= disclosure * F.log(documents / F.col("with_identifier"))).filter(F.col("with_identifier") < documents).select("identifier", "term")
+        (pmi >= disclosure * F.log(documents / F.col("with_identifier"))) & (F.col("evidence") * pmi >= math.log(tried))).filter(
+        F.col("with_identifier") < documents).select("identifier", "term")
     return holders.join(telling, "identifier").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
@@ -143,7 +147,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds) -> DataFrame:
     """The input rows with identifiers in the text generalised to their kind, as in ``[email]``, and disclosing terms removed.
 
-    Where spans overlap, the first one's kind stands for all of them. A null text stays null.
+    Where spans overlap, the first one's kind stands for all of them, and of those with one start the longest one's. A null text stays null.
     """
     found = find_personal_data(docs, id_col, text_col, **thresholds)
     text = F.col(text_col)
@@ -153,7 +157,8 @@ def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
         new = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), shown)
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], new).otherwise(state["out"]).alias("out"))
 
-    by_place = F.array_sort(F.transform("personal_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    by_place = F.array_sort(F.transform("personal_spans", lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
     clean = F.aggregate(by_place, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
     return found.withColumn(text_col, F.when(F.size("personal_spans") > 0, clean).otherwise(text)).drop("personal_spans")
