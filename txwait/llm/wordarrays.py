@@ -49,14 +49,15 @@ class WordArrays:
 
     ``starts`` and ``ends`` are byte positions in ``data``, ``first[i]`` is the
     index of text i's first word (``first[-1]`` is the number of words), and
-    ``hashes`` a 64-bit hash of each word.
+    ``hashes`` a 64-bit hash of each word. ``separator`` says of each byte
+    whether it lies between words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, separator: np.ndarray = _SEPARATOR):
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
         word = np.zeros(len(data) + 2, bool)
-        word[1:-1] = ~_SEPARATOR[data]
+        word[1:-1] = ~separator[data]
         inner = offsets[1:-1]
         before, after = word[:-2].copy(), word[2:].copy()
         before[inner[inner < len(data)]] = False
@@ -74,6 +75,20 @@ class WordArrays:
         """Number of words of each text."""
         return np.diff(self.first)
 
+    def single_spaced(self, kept: np.ndarray | None = None) -> pa.Array:
+        """Each text's words, or those at the indexes ``kept``, joined by one space."""
+        starts, ends, first = self.starts, self.ends, self.first
+        if kept is not None:
+            starts, ends, first = starts[kept], ends[kept], np.searchsorted(kept, first)
+        sizes = ends - starts
+        after = np.append(0, np.cumsum(sizes + 1))
+        out = np.full(int(after[-1]), 0x20, np.uint8)
+        inner = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        out[np.repeat(after[:-1], sizes) + inner] = self.data[np.repeat(starts, sizes) + inner]
+        text, bounds = out.tobytes(), after[first].tolist()
+        joined = [text[a:max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.array(joined, pa.binary()).cast(pa.string())
+
     def gram_starts(self, n: int) -> np.ndarray:
         """Indexes of the words that begin n consecutive words of one text."""
         room = np.repeat(self.first[1:], self.counts()) - np.arange(len(self.starts))
@@ -88,6 +103,16 @@ class WordArrays:
         return mix((total[last] - total[:-1]) * _powers_to(_BASE_INVERSE, len(self.hashes) + 1)[:-1])
 
 
+def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words of each text, without telling where they are."""
+    word = ~_SEPARATOR[data]
+    begins = word.copy()
+    begins[1:] &= ~word[:-1]
+    inner = offsets[1:-1][offsets[1:-1] < len(data)]
+    begins[inner] = word[inner]
+    return np.diff(np.append(0, np.cumsum(begins))[offsets])
+
+
 def text_parts(texts: pa.Array | pa.ChunkedArray, part_bytes: int = PART_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into parts: (first row, last row + 1, bytes, offsets of the texts in them).
 
