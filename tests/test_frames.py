@@ -106,3 +106,9 @@ def test_text_after_a_value_is_malformed(spark):
     frames = frames_frame(spark, ['{"id":1} junk', '{"id":1},{"id":2}', '{"id":1}],[2', '{"id":1}', ' {"id":1}\n', "", '{"a":[1,2]} 0'])
     kinds = [r["kind"] for r in fr.classify_frames(frames).orderBy("frame_no").collect()]
     assert kinds == ["malformed"] * 3 + ["other"] * 2 + ["malformed"] * 2
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    f = frames_frame(spark, ['{"result":{"a":1},"x":1,"x":2}', '{"result":null,"result":{"hash":"0x1","hash":"0x2"}}', '{"error":1,"error":null}', '{"x":1,"x"'])
+    assert [r["kind"] for r in fr.classify_frames(f).orderBy("frame_no").collect()] == ["result", "result", "error", "malformed"]
+    assert sorted(r["value"] for r in fr.published_transactions(f).collect()) == ['{"a":1}', '{"hash":"0x2"}']

@@ -143,3 +143,20 @@ def pd_isnull(v) -> bool:
     import pandas as pd
 
     return bool(pd.isnull(v))
+
+
+def test_only_the_newest_usable_body_is_parsed(spark, monkeypatch):
+    good = json.dumps([{"gasprice": 1, "expectedTime": 2}])
+    parsed = []
+    elements = tr.snapshot_elements
+
+    def counting(snapshots):
+        parsed.append(sorted(r["snapshot_id"] for r in snapshots.select("snapshot_id").collect()))
+        return elements(snapshots)
+
+    monkeypatch.setattr(tr, "snapshot_elements", counting)
+    usable = _snapshots(spark, [(i, i % 50, 200, good) for i in range(50)])
+    assert tr.default_snapshot_id(usable) == 49 and parsed == [[49]]
+    parsed.clear()
+    newest_bad = _snapshots(spark, [(i, i % 50, 200, good if i < 45 else "[]") for i in range(50)])
+    assert tr.default_snapshot_id(newest_bad) == 44 and parsed == [[49], [47, 48], [43, 44, 45, 46]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from test_oracles import TABLES, _rows
+from test_oracles import TABLES, _rows, _same
 from txwait.streaming import jobs
 
 CASES = {
@@ -46,4 +46,4 @@ def test_stream_job_matches_statement(spark, folder, duck, name):
     assert names == columns, name
     exp = _rows([dict(zip(names, r)) for r in res.fetchall()], columns, json_cols)
     assert len(got) == len(exp), name
-    assert got == exp, name
+    assert [(g, e) for g, e in zip(got, exp) if not all(map(_same, g, e))] == [], name

@@ -18,7 +18,7 @@ import json
 
 JOB_MODULES = (
     "txwait.plans.topic", "txwait.plans.activity", "txwait.plans.frames", "txwait.plans.training",
-    "txwait.plans.scoring", "txwait.plans.index", "txwait.streaming.jobs",
+    "txwait.plans.scoring", "txwait.plans.index", "txwait.plans.mining", "txwait.streaming.jobs",
 )
 
 

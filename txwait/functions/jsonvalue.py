@@ -4,15 +4,20 @@ Text is parsed once with ``try_parse_json`` (null for invalid JSON) and every
 field is then read from the binary variant, so presence, type and value of a
 key can be told apart: an absent key gives SQL NULL, a JSON ``null`` gives a
 variant null, and a string is distinguished from a number or an object.
+
+Where an object names a key more than once, the last value counts, as in most
+JSON readers. Spark refuses such text by default, so parsing turns on the
+session's setting for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Variant scalar type names that hold JSON numbers.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+KEEP_LAST_KEY = "spark.sql.variant.allowDuplicateKeys"
 NUMBER_TYPE_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
@@ -22,6 +27,9 @@ def parse(text: Column | str) -> Column:
     The parser ignores what follows a complete value, so the text is parsed as
     the first element of an array that must end up with exactly two.
     """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set(KEEP_LAST_KEY, "true")
     pair = F.try_parse_json(F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit(",0]")))
     alone = lambda v: F.when(path(v, "$[1]").isNotNull() & path(v, "$[2]").isNull(), path(v, "$[0]"))
     return F.transform(F.array(pair), alone)[0]

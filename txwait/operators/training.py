@@ -122,20 +122,26 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def default_snapshot_id(snapshots: DataFrame, elements: DataFrame | None = None) -> int:
+def default_snapshot_id(snapshots: DataFrame) -> int:
     """The usable snapshot with the latest fetch time (ties: larger id).
 
-    ``elements`` is ``snapshot_elements(snapshots)`` when already computed.
+    Looks from the newest successful fetch backwards and parses only the bodies
+    it looks at: one, then the next two, four and so on, up to 1,024 at a time.
     Raises NoUsableSnapshotError when there is none.
     """
-    el = snapshot_elements(snapshots) if elements is None else elements
-    usable = valid_rows(el).select("snapshot_id", "fetched_at").distinct()
-    row = usable.orderBy(F.col("fetched_at").desc_nulls_last(), F.col("snapshot_id").desc()).limit(1).collect()
-    if not row:
-        raise NoUsableSnapshotError(
-            "no usable training snapshot: every fetch failed, or no body holds a valid "
-            "(gasprice, expectedTime) element")
-    return int(row[0]["snapshot_id"])
+    fetched = snapshots.filter("http_status = 200").select("snapshot_id", "fetched_at").orderBy(
+        F.col("fetched_at").desc_nulls_last(), F.col("snapshot_id").desc())
+    passed, size = 0, 1
+    while newest := [r["snapshot_id"] for r in fetched.offset(passed).limit(size).collect()]:
+        usable = valid_rows(snapshot_elements(snapshots.filter(F.col("snapshot_id").isin(newest))))
+        found = {r["snapshot_id"] for r in usable.select("snapshot_id").distinct().collect()}
+        for snapshot_id in newest:
+            if snapshot_id in found:
+                return int(snapshot_id)
+        passed, size = passed + size, min(2 * size, 1024)
+    raise NoUsableSnapshotError(
+        "no usable training snapshot: every fetch failed, or no body holds a valid "
+        "(gasprice, expectedTime) element")
 
 
 def read_training_table(snapshots: DataFrame, snapshot_id: int | None = None,
@@ -145,7 +151,7 @@ def read_training_table(snapshots: DataFrame, snapshot_id: int | None = None,
     Without ``snapshot_id`` the latest usable snapshot is taken. ``elements``
     is ``snapshot_elements(snapshots)`` when already computed.
     """
-    sid = default_snapshot_id(snapshots, elements) if snapshot_id is None else snapshot_id
+    sid = default_snapshot_id(snapshots) if snapshot_id is None else snapshot_id
     el = (snapshot_elements(snapshots.filter(F.col("snapshot_id") == F.lit(sid))) if elements is None
           else elements.filter(F.col("snapshot_id") == F.lit(sid)))
     return valid_rows(el).select("row_no", "gasprice", F.col("expected_time").alias("expectedTime"))

@@ -106,11 +106,13 @@ def publish_transactions(spark: SparkSession, data_dir: str, path: str | None =
     The frame log is read as a stream whose checkpoint lies in the folder
     ``path`` (default: fresh, under the checkpoint folder), so another run with
     the same folder publishes only frames that landed since. The records are
-    kept in ``<path>/records``; with ``kafka_options`` they are sent from there.
+    kept in ``<path>/records``; with ``kafka_options`` they are sent from there,
+    with their frame's number as a header, so readers recognise what a repeated
+    micro-batch sends again.
     """
     base = path or run_dir(spark, "topic")
     out = posixpath.join(base, "records")
-    pub = fr.published_transactions(stream_table(spark, data_dir, "rpc_frames")).select("key", "value")
+    pub = fr.published_transactions(stream_table(spark, data_dir, "rpc_frames"))
 
     def send(batch: DataFrame, batch_id: int) -> None:
         runner.append_batch(batch, out, batch_id)
@@ -118,7 +120,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, path: str | None =
 
     checkpoint = posixpath.join(base, "checkpoint")
     runner.await_completion(runner.foreach_batch_sink(pub, send, checkpoint) if kafka_options else runner.file_sink(pub, out, checkpoint))
-    return runner.read_batches(out, spark.createDataFrame([], pub.schema))
+    return runner.read_batches(out, spark.createDataFrame([], pub.schema)).select("key", "value")
 
 
 def strict_frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,7 @@ def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
 
     Connector ``options`` pass through. With no ``target``, or when the index
     cannot be reached, the documents go to the JSON-lines folder ``path``
-    (default: a fresh folder under the checkpoint folder) and are read back
-    from it; documents written to a live index are returned as computed.
+    (default: a fresh folder under the checkpoint folder). Returns the documents written.
     """
     # one scoring time for the write and for the rows returned
     d = index_documents(spark, data_dir, as_of or dt.datetime.now(dt.timezone.utc))
@@ -87,10 +86,21 @@ def write_index(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
 
 
 def _to_index(documents: DataFrame, target: str | None, path: str, options: dict | None) -> DataFrame:
-    """Append documents to the index, or to ``path`` without one, and return them."""
-    if idx.write_documents(documents, target=target, path=path, options=options) == "index":
+    """Append documents to the index, or to ``path`` without one, and return them.
+
+    For an index they are computed once, into a folder of their own from which
+    they are sent and returned, so what is returned is what was sent even if the
+    topic has grown since.
+    """
+    spark = documents.sparkSession
+    if target:
+        stored = posixpath.join(run_dir(spark, "index"), "sent")
+        documents.write.parquet(stored)
+        documents = read_back(stored, documents)
+        idx.write_documents(documents, target=target, path=path, options=options)
         return documents
-    return idx.read_offline_index(documents.sparkSession, path)
+    idx.write_documents(documents, path=path)
+    return idx.read_offline_index(spark, path)
 
 
 def preview_scored(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

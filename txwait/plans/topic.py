@@ -11,7 +11,8 @@ from txwait.functions import hexcodec as hx
 from txwait.functions import jsonvalue as js
 from txwait.operators import transactions as tx
 from txwait.sources.tables import read_back, read_table, table_path
-from txwait.sources.topic import read_topic
+from txwait.sources.topic import read_topic, read_topic_stream
+from txwait.streaming import runner
 from txwait.workspace import run_dir
 
 
@@ -21,9 +22,34 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_transaction_topic(spark: SparkSession, data_dir: str, kafka_options: dict | None = None,
-                           starting_offsets: str = "earliest") -> DataFrame:
-    """Every topic record from the earliest offset: partition, offset, timestamp, key, value."""
-    return read_topic(spark, table_path(data_dir, "tx_records"), kafka_options, starting_offsets)
+                           starting_offsets: str | None = None, subscription: str | None = None) -> DataFrame:
+    """Every topic record from the earliest offset: partition, offset, timestamp, key, value.
+
+    With a ``subscription`` folder, only what came since its last use, as ``subscribe_to_topic`` gives it.
+    """
+    if subscription:
+        return subscribe_to_topic(spark, data_dir, subscription, kafka_options, starting_offsets or "latest")
+    return read_topic(spark, table_path(data_dir, "tx_records"), kafka_options, starting_offsets or "earliest")
+
+
+def subscribe_to_topic(spark: SparkSession, data_dir: str, subscription: str, kafka_options: dict | None = None,
+                       starting_offsets: str = "latest", resent_within: str | None = None) -> DataFrame:
+    """The topic records that came since the last call with the same ``subscription`` folder.
+
+    The first call begins at ``starting_offsets``; with ``latest`` it returns
+    nothing and remembers the place. The folder keeps the progress and, under
+    ``records``, what was returned. A landed topic is read from its first file on.
+    """
+    stream = read_topic_stream(spark, table_path(data_dir, "tx_records"), kafka_options, starting_offsets, resent_within=resent_within)
+    out = posixpath.join(subscription, "records")
+    new: list[str] = []
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        runner.append_batch(batch, out, batch_id)
+        new.append(runner.batch_folder(out, batch_id))
+
+    runner.await_completion(runner.foreach_batch_sink(stream, keep, posixpath.join(subscription, "checkpoint")))
+    return spark.read.schema(stream.schema).parquet(*new) if new else spark.createDataFrame([], stream.schema)
 
 
 def message_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,15 +69,8 @@ def wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = Non
     Each call looks for the latest usable snapshot anew; jobs that share a model pass it on.
     """
     s = snapshots(spark, data_dir)
-    if snapshot_id is None:
-        # The snapshot bodies are parsed once, for choosing the snapshot and for its rows.
-        elements = tr.snapshot_elements(s).persist()
-        try:
-            sid = tr.default_snapshot_id(s, elements)
-            return sid, mdl.fit_wait_model(tr.read_training_table(s, sid, elements), save_to=save_to)
-        finally:
-            elements.unpersist()
-    return snapshot_id, mdl.fit_wait_model(tr.read_training_table(s, snapshot_id), save_to=save_to)
+    sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
+    return sid, mdl.fit_wait_model(tr.read_training_table(s, sid), save_to=save_to)
 
 
 def fit_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
@@ -117,16 +110,15 @@ def train_wait_model(spark: SparkSession, data_dir: str, snapshot_id: int | None
     snapshot without valid elements.
     """
     s = snapshots(spark, data_dir)
-    # The snapshot bodies are parsed once and kept for the choice of snapshot,
-    # its rejects, the fit and the metrics.
+    sid = tr.default_snapshot_id(s) if snapshot_id is None else snapshot_id
+    s = s.filter(F.col("snapshot_id") == F.lit(sid))
+    # the body is parsed once and kept for its rejects, the fit and the metrics
     elements = tr.snapshot_elements(s).persist()
     try:
-        sid = tr.default_snapshot_id(s, elements) if snapshot_id is None else snapshot_id
         base = run_dir(spark, "wait-model")
         rejects_path = rejects_path or posixpath.join(base, "rejects")
         report_path = report_path or posixpath.join(base, "report")
-        chosen = F.col("snapshot_id") == F.lit(sid)
-        tr.rejects_of(s.filter(chosen), elements.filter(chosen)).write.parquet(rejects_path)
+        tr.rejects_of(s, elements).write.parquet(rejects_path)
         path = model_path or posixpath.join(base, "model")
         training = tr.read_training_table(s, sid, elements)
         m = mdl.fit_wait_model(training, save_to=path)
