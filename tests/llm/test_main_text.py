@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 import pytest
@@ -22,6 +23,13 @@ from txwait.llm.main_text import Page, extract_main_text, page_texts
     ("<main><header><h1>Kept</h1></header>x</main>", "Kept x"),
     ("</div></p><P CLASS=\"lead\">Upper", "Upper"),
     ("<p title='a > b'>quoted</p><p title=\"open>still read", "quoted still read"),
+    ("<div class='content-sidebar-wrap'><article><p>Story</p></article><aside>side</aside></div>", "Story"),
+    ("<div class='site has-sidebar'><p>Story</p><div class='sidebar'>side</div></div>", "Story"),
+    ("<div class='widget'><article><p>A long story</p></article></div><div class='related'><article>Next</article></div>", "A long story"),
+    ("<form id='aspnetForm'><input><nav>menu</nav><article><p>Story</p></article><button>go</button></form>", "Story"),
+    ("<form><p>Story</p><select><option>de</select></form>", "Story"),
+    ("<article>Story<div id='comments'><article>nice, and a very long comment</article></div></article>", "Story"),
+    ("<article>Story</article><article class='comment'>nice!</article>", "Story"),
     ("<form><p>name</p></form><aside>side</aside><p>grade admin</p>", "grade admin"),
 ])
 def test_text_of_small_pages(html, text):
@@ -60,6 +68,23 @@ def test_articles_keep_what_they_all_quote(spark):
     assert all(r.text == f"Quoted by all. {r.page_id}" for r in got)
 
 
+def test_a_list_that_some_articles_share_is_kept(spark):
+    """Invented recipes of one host: a third have the same list, all have the same unlabelled box."""
+    rows = [(i, "https://a.example/", f"<article><div>Cook with us</div><p>Dish {i}</p>{'<ul><li>salt<li>pepper</ul>' if i % 3 == 0 else ''}</article>")
+            for i in range(45)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Dish {i}" + " salt pepper" * (i % 3 == 0) for i in range(45)}
+
+
+@pytest.mark.parametrize("html", ["<i>" * 40_000 + "</b>" * 40_000, "<div>" * 40_000 + "</p>" * 40_000, "<div class=menu>" * 40_000, "<p>" * 40_000 + "<td>" * 40_000])
+def test_broken_markup_takes_little_time(html):
+    start = time.perf_counter()
+    page = Page(html + "end")
+    page.surrounded()
+    assert page.text(frozenset()) in ("end", "")
+    assert time.perf_counter() - start < 3
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
