@@ -33,6 +33,8 @@ from txwait.sources.tables import read_table
 #: How the vocabulary's text is cut into words before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Where a chunk after a space would not begin with a word.
+_ODD_SPACE = re.compile(r" (?:[\s\0]|$)|^ ")
 #: Shares of a sequence for the last tokens of a document, as pieces a sequence takes.
 _TAIL_COUNTS = (16, 21, 32, 42, 64, 128)
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, per_sequence int"
@@ -49,14 +51,14 @@ class ByteTokenizer:
     def __init__(self, ranks: bytes, added: dict[str, int]):
         import tiktoken
 
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        self._encode = encoding.encode_ordinary
         self._added = sorted(added, key=len, reverse=True)
         self._at_added = re.compile("(" + "|".join(map(re.escape, self._added)) + ")")
         # words begin at their space: a chunk marked with NUL starts a text, one marked with a space is an added token,
         # and any other follows a space
-        self._chunks = ChunkTokens(lambda chunks: [
-            [added[c[1:]]] if c[0] == " " else encoding.encode_ordinary(c[1:] if c[0] == "\0" else " " + c) for c in chunks])
+        self._chunks = ChunkTokens(lambda chunks: self._encode_chunks(chunks, added))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -71,11 +73,22 @@ class ByteTokenizer:
         ends = np.append(0, np.cumsum(sizes))[np.cumsum(counts)]
         return np.split(ids, ends[:-1])
 
+    def _encode_chunks(self, chunks: list[str], added: dict[str, int]) -> list[list[int]]:
+        """The ids of each chunk. Those without white space are encoded as the lines of one text, which is much faster."""
+        texts = [None if c[0] == " " else c[1:] if c[0] == "\0" else " " + c for c in chunks]
+        line = self._ranks[b"\n"]
+        lines = [i for i, t in enumerate(texts) if t and t.isprintable() and " " not in t[1:]]
+        ids = self._encode("\n".join([texts[i] for i in lines]))
+        ends = [*np.flatnonzero(np.array(ids, np.int64) == line).tolist(), len(ids)]
+        found = {i: ids[a:b] for i, a, b in zip(lines, [0, *(e + 1 for e in ends[:-1])], ends, strict=True)} if lines else {}
+        return [found[i] if i in found else [added[c[1:]]] if t is None else self._encode(t)
+                for i, (c, t) in enumerate(zip(chunks, texts, strict=True))]
+
     @staticmethod
     def _split(text: str) -> list[str]:
         """The chunks of a text without added tokens."""
         parts = text.split(" ")
-        if "" in parts or not text.isprintable() and any(p[0].isspace() or p[0] == "\0" for p in parts[1:]):
+        if _ODD_SPACE.search(text):
             first, *rest = [c for c in _BEFORE_WORD.split(text) if c] or [""]
             parts = [first, *(c[1:] for c in rest)] if not any(c[1] == "\0" for c in rest) else [text]
         parts[0] = "\0" + parts[0]
