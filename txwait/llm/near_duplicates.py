@@ -17,8 +17,9 @@ through groups of similar documents:
    the union bounds what it shares with any member, so only groups that reach
    the threshold are opened. Groups wholly in the query's own class are passed.
 4. Buckets beyond ``block_shingles`` are split into blocks. Documents that the
-   bucket's central document doesn't already hold together are then sent as
-   queries to the other blocks, so no link between blocks is missed.
+   bucket's central document doesn't already hold together are then compared with
+   the other blocks, two blocks at a time, so no link between blocks is missed
+   and no task holds more than two.
 
 Links form a spanning forest of each bucket, never all its pairs.
 """
@@ -38,7 +39,6 @@ from txwait.llm.wordarrays import WordArrays, mix, text_parts
 from txwait.sources.tables import read_table
 
 SKETCH_BITS = 20
-COMMON_SHARE = 1e-5
 _SLICE = 1024
 _GROUP = 32
 _U = np.uint64
@@ -53,14 +53,12 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
     with one id are one document, linked by what any of them links with. A row
     without an id keeps its number of shingles and has no component. Other
     columns are ignored. A shingle counts as common from ``common_rows``
-    occurrences and a share of ``COMMON_SHARE`` on; this changes the way to the
-    links, not the links.
+    occurrences on; this changes the way to the links, not the links.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     def signed(sketch: np.ndarray | None) -> DataFrame:
-        common = 0 if sketch is None else max(common_rows, int(sketch.sum(dtype=_U) * COMMON_SHARE))
-        return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch, common),
+        return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch, common_rows),
                                 "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>, n_rare int")
 
     signatures = written(signed(None).drop("prefix", "n_rare"), "signatures")
@@ -96,15 +94,19 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
 
     split = members.filter("blocks > 1")
     centres = split.filter("hub = node").select("hub", "size_class", "node", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    first = members.filter("blocks = 1 or hub <> node").unionByName(centres).withColumn("role", F.lit("both"))
+    first = members.filter("blocks = 1 or hub <> node").unionByName(centres).withColumns({"role": F.lit("both"), "side": F.lit(0)})
     found = written(_compare(texts, first, shingle, percent), "near-links")
     links = found.filter("b is not null").select("a", "b")
     if split.limit(1).count():
-        loose = found.filter("b is null").select("hub", "size_class", F.col("a").alias("node")).distinct().join(split, ["hub", "size_class", "node"])
-        queries = loose.select("hub", "size_class", "node", "blocks", F.explode(F.filter(
-            F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block"))).alias("block"), F.lit("query").alias("role"))
-        across = _compare(texts, queries.unionByName(split.withColumn("role", F.lit("member"))), shingle, percent)
-        links = links.unionAll(across.filter("b is not null").select("a", "b"))
+        loose = found.filter("b is null").select("hub", "size_class", F.col("a").alias("node"), F.lit("both").alias("role")).distinct()
+        sides = written(split.join(loose, ["hub", "size_class", "node"], "left").withColumn("role", F.coalesce("role", F.lit("member"))), "sides")
+        asking = sides.filter("role = 'both'").groupBy("hub", "size_class").agg(F.collect_set("block").alias("asking"))
+        # a document that only answers is needed where another block asks
+        others = F.when(F.col("role") == "both", F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.col("asking"))
+        pairs = sides.join(asking, ["hub", "size_class"]).select(
+            "hub", "size_class", "node", "blocks", "role", F.col("block").alias("side"), F.explode(others).alias("other")).filter("other <> side").withColumn(
+            "block", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")).drop("other")
+        links = links.unionAll(_compare(texts, pairs, shingle, percent).filter("b is not null").select("a", "b"))
     # texts under one id form one document
     links = links.unionAll(signatures.join(sets.select(*same_set, "node"), same_set).filter("doc_id <> node").select("doc_id", "node"))
     components = connected_components(links)
@@ -197,27 +199,31 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, s
 
 def _compare(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) within each block of each bucket, and (a, null) for what its central document doesn't hold."""
-    rows = members.join(texts, F.col("node") == F.col("doc_id")).select("hub", "size_class", "block", "blocks", "role", "node", "text")
+    # most texts are in no bucket: a table of at most 2**20 cells keeps nearly all of them out of the join
+    cell = lambda key: F.pmod(F.xxhash64(key), F.lit(1 << 20)).cast("int")
+    cells = F.broadcast(members.select(cell("node").alias("cell")).distinct())
+    needed = texts.join(cells, cell("doc_id") == F.col("cell"), "left_semi")
+    rows = members.join(needed, F.col("node") == F.col("doc_id")).select("hub", "size_class", "block", "blocks", "role", "side", "node", "text")
     return rows.repartition("hub", "size_class", "block").sortWithinPartitions("hub", "size_class", "block").mapInArrow(
         lambda batches: _link_blocks(batches, shingle, percent), "hub long, size_class int, a long, b long")
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    current, nodes, roles, sets, blocks = None, [], [], [], 1
+    current, nodes, roles, sides, sets, blocks = None, [], [], [], [], 1
     out: list[tuple] = []
     for batch in batches:
-        keys = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "size_class", "block", "blocks", "role", "node")), strict=True))
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "size_class", "block", "blocks", "role", "side", "node")), strict=True))
         for low, high, data, offsets in text_parts(batch.column("text")):
-            for (hub, size_class, block, n, role, node), tokens in zip(keys[low:high], _shingle_sets(data, offsets, shingle), strict=True):
+            for (hub, size_class, block, n, role, side, node), tokens in zip(keys[low:high], _shingle_sets(data, offsets, shingle), strict=True):
                 if (hub, size_class, block) != current:
-                    out += _links(current, nodes, roles, sets, blocks, percent)
-                    current, nodes, roles, sets = (hub, size_class, block), [], [], []
-                nodes.append(node), roles.append(role), sets.append(tokens)
+                    out += _links(current, nodes, roles, sides, sets, blocks, percent)
+                    current, nodes, roles, sides, sets = (hub, size_class, block), [], [], [], []
+                nodes.append(node), roles.append(role), sides.append(side), sets.append(tokens)
                 blocks = n
         if len(out) > 10_000:
             yield _link_rows(out)
             out = []
-    yield _link_rows(out + _links(current, nodes, roles, sets, blocks, percent))
+    yield _link_rows(out + _links(current, nodes, roles, sides, sets, blocks, percent))
 
 
 def _link_rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -225,12 +231,14 @@ def _link_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
 
 
-def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.ndarray], blocks: int, percent: int) -> list[tuple]:
-    """A spanning forest of one block's links, found through its token-group matrix."""
+def _links(key: tuple | None, nodes: list[int], roles: list[str], sides: list[int], sets: list[np.ndarray], blocks: int,
+           percent: int) -> list[tuple]:
+    """A spanning forest of the links of one block, or of those between its two sides, found through its token-group matrix."""
+    across = len(set(sides)) > 1
     if len(nodes) < 2:
-        return [(*key[:2], n, None) for n in nodes if blocks > 1 and n != key[0] and roles[0] == "both"] if key else []
+        return [(*key[:2], n, None) for n in nodes if blocks > 1 and n != key[0]] if key else []
     order = sorted(range(len(nodes)), key=lambda i: len(sets[i]))
-    nodes, roles, sets = [nodes[i] for i in order], [roles[i] for i in order], [sets[i] for i in order]
+    nodes, roles, sets, side = [nodes[i] for i in order], [roles[i] for i in order], [sets[i] for i in order], np.array(sides)[order]
     size = np.array([len(s) for s in sets])
     tokens, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), size)
@@ -239,7 +247,7 @@ def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.
     row, column = row[shared], number[inverse[shared]]
     bound = np.searchsorted(row, np.arange(len(sets) + 1))
     need = -(-percent * size // 100)
-    asks, answers = np.array([r != "member" for r in roles]), np.array([r != "query" for r in roles])
+    asks = np.array([r != "member" for r in roles])
     label = np.arange(len(sets))
     links = []
     width = int((counts > 1).sum())
@@ -247,14 +255,15 @@ def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.
         last = min(first + _GROUP, len(sets))
         group = np.zeros((last - first, width), bool)
         group[row[bound[first]:bound[last]] - first, column[bound[first]:bound[last]]] = True
-        group[~answers[first:last]] = False
         union = np.append(0, np.cumsum(group.any(0)[column]))
         overlap = union[bound[1:]] - union[bound[:-1]]
         fits = asks & (overlap >= need) & (100 * size[first] <= 10_000 * size // percent) & (100 * size[last - 1] >= percent * size)
-        if asks.all() and answers.all():
+        if asks.all():
             fits[:first] = False  # each pair once
         for q in np.flatnonzero(fits).tolist():
             other = label[first:last] != label[q]
+            if across:
+                other &= side[first:last] != side[q]
             if not other.any():
                 continue
             common = group[:, column[bound[q]:bound[q + 1]]].sum(1)
@@ -262,7 +271,7 @@ def _links(key: tuple | None, nodes: list[int], roles: list[str], sets: list[np.
                 if label[first + m] != label[q]:
                     links.append((*key[:2], nodes[q], nodes[first + m]))
                     label[label == label[first + m]] = label[q]
-    if blocks > 1 and asks.all() and answers.all():
+    if blocks > 1 and not across and asks.all():
         centre = label[nodes.index(key[0])]
         links += [(*key[:2], n, None) for n, x in zip(nodes, label.tolist(), strict=True) if x != centre]
     return links
