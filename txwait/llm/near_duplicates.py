@@ -203,7 +203,8 @@ def _compare(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -
     cell = lambda key: F.pmod(F.xxhash64(key), F.lit(1 << 20)).cast("int")
     cells = F.broadcast(members.select(cell("node").alias("cell")).distinct())
     needed = texts.join(cells, cell("doc_id") == F.col("cell"), "left_semi")
-    rows = members.join(needed, F.col("node") == F.col("doc_id")).select("hub", "size_class", "block", "blocks", "role", "side", "node", "text")
+    # the members grow with the corpus, so they are never broadcast, also where a small corpus would allow it
+    rows = members.hint("merge").join(needed, F.col("node") == F.col("doc_id")).select("hub", "size_class", "block", "blocks", "role", "side", "node", "text")
     return rows.repartition("hub", "size_class", "block").sortWithinPartitions("hub", "size_class", "block").mapInArrow(
         lambda batches: _link_blocks(batches, shingle, percent), "hub long, size_class int, a long, b long")
 
