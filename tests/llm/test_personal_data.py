@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -105,6 +106,38 @@ def test_names_in_fixed_bylines_and_far_headings_are_found(spark):
     assert all(clean[i] == text for i, text in rows if i >= 300)
 
 
+def test_signed_articles_keep_what_they_are_about(spark):
+    """Made-up articles of one author on one subject: the author's name goes, the subject stays."""
+    rng = random.Random(6)
+    common = [f"{a}{b}" for a in ("lo", "mi", "ta", "ne") for b in ("rem", "dus", "kel", "von")]
+    words = lambda n: " ".join(rng.choices(common, k=n))
+    openings = ["Photosynthesis in Chloroplasts\n", "Photosynthesis begins. ", "On photosynthesis. ", "", "Photosynthesis and more: ", ""]
+    rows = [(i, f"{start}{words(20)} photosynthesis in chloroplasts {words(30)} of chloroplasts {words(20)}\nIda Quist, i.q@x.example")
+            for i, start in enumerate(openings)]
+    rows += [(100 + i, words(40)) for i in range(1500)]
+    clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert clean[i] == text.replace("Ida Quist, i.q@x.example", " , [email]")
+
+
+def test_identifiers_of_the_same_texts_are_told_by_the_same_names(spark):
+    """A made-up directory in several orders: every entry's name is found, though all entries are counted as one."""
+    rng = random.Random(7)
+    entries = [f"Name{chr(97 + i)} n{i}@x.example" for i in range(20)]
+    rows = [(i, "\n".join(rng.sample(entries, 20))) for i in range(8)] + [(100 + i, f"plain text {i}") for i in range(500)]
+    clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(clean[i] == "\n".join([" [email]"] * 20) for i in range(8))
+
+
+def test_very_many_identifiers_in_one_text(spark):
+    """40,000 made-up addresses in one text take seconds, as time doesn't grow with their square."""
+    text = " ".join(f"é u{i}@x.example" for i in range(40_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    assert without_personal_data(docs).first().text == " ".join(["é [email]"] * 40_000)
+    assert time.monotonic() - started < 60
+
+
 def test_replacement_of_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "a +4111 1111 1111 1111 b me@1.2.3.4 c"), (None, None), (2, "")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in without_personal_data(docs).collect()}

@@ -66,19 +66,37 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
 )
 
 
+def _by_runs(items: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """``work(earlier items, run)`` for each run of items, runs being about as long as they are many.
+
+    Work that copies what it has gathered for each item then copies little, and
+    the time for n items grows as n ** 1.5 at most.
+    """
+    def cut(all_items: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(all_items))), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(all_items) - 1, F.lit(0)), width),
+                           lambda i: work(F.slice(all_items, F.lit(1), i), F.slice(all_items, i + 1, width)))
+
+    return F.transform(F.array(items), cut)[0]  # bound to a name, so that the items are worked out once
+
+
 def find_spans(text: Column, kind: str, pattern: Column, valid: Callable[[Column], Column]) -> Column:
     """Places of the pattern's matches that are ``valid``, in order: code points from 0, the end exclusive."""
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, match: F.struct(
+        F.length(gap).alias("gap"), (F.length(gap) + F.coalesce(F.length(match), F.lit(0))).alias("size"),
+        (match.isNotNull() & valid(match)).alias("valid")))
 
     def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
-        found = F.when(part["match"].isNotNull() & valid(part["match"]), F.concat(state["found"], F.array(span).cast(SPANS)))
-        return F.struct(F.coalesce(end, start).alias("at"), found.otherwise(state["found"]).alias("found"))
+        end = state["at"] + part["size"]
+        span = F.struct(F.lit(kind).alias("kind"), (state["at"] + part["gap"]).alias("start"), end.alias("end"))
+        found = F.when(part["valid"], F.concat(state["found"], F.array(span).cast(SPANS))).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    def spans(earlier: Column, run: Column) -> Column:
+        start = F.aggregate(earlier["size"], F.lit(0), lambda total, size: total + size)
+        return F.aggregate(run, F.struct(start.alias("at"), F.array().cast(SPANS).alias("found")), step, lambda state: state["found"])
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")), step, lambda state: state["found"])
+    return F.flatten(_by_runs(parts, spans))
 
 
 def identifier_spans(text: Column) -> Column:
@@ -91,38 +109,71 @@ def identifier_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _written_words(text: Column) -> Column:
+    """(term, as_name) of all words outside e-mail addresses; terms are in lower case, and as_name adds up to over 0 for names.
+
+    A capital counts 2 and a small initial -1. The capital of a word that opens
+    a sentence and goes on in small letters says nothing. Words of scripts
+    without capitals count as names.
+    """
+    outside = F.when(text.contains("@"), F.regexp_replace(text, KINDS[0][1], " ")).otherwise(text)
+    words = F.transform(F.split(outside, r"[^\p{L}\p{N}]+"), lambda w: F.struct(F.lower(w).alias("term"), F.when(
+        w != F.lower(w), 2).when(w != F.upper(w), -1).otherwise(2).alias("as_name")))
+    openers = F.regexp_extract_all(outside, F.lit(r"(?:^|[.!?\n])[^\p{L}\p{N}\n]*+(\p{Lu}[\p{L}\p{N}]*+)(?=[ \t]++\p{Ll})"), F.lit(1))
+    return F.concat(words, F.transform(openers, lambda w: F.struct(F.lower(w).alias("term"), F.lit(-2).alias("as_name"))))
+
+
 def disclosing_terms(texts: DataFrame, disclosure: float = 0.8, least_evidence: int = 3, reach: int = 80) -> DataFrame:
     """(doc_id, text_key, terms): the terms of each document that give away an identifier in it.
 
     A term is a word of letters outside e-mail addresses. It needs at least
     ``least_evidence`` documents whose ``reach`` characters on both sides of the
     identifier differ. Its frequency is counted over all documents.
+
+    What a person writes about can tell as much of their address as their name
+    does, but is what the text is for. So a term must also be written like a
+    name, mostly with a capital, in the documents that have the identifier.
+    Where a language gives all nouns a capital, they pass for names.
+
+    Identifiers that stand in exactly the same texts, like the entries of a
+    copied directory, are told by the same terms and are counted as one.
     """
     spans = texts.withColumn("spans", identifier_spans(F.col("text"))).filter(F.size("spans") > 0)
-    near = written(spans.select("doc_id", "text_key", F.explode(F.transform("spans", lambda s: F.struct(
-        F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("identifier"),
-        F.xxhash64(F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))),
-                   F.substring("text", s["end"] + 1, F.lit(reach))).alias("around")))).alias("s")).select("doc_id", "text_key", "s.*"), "identifiers")
+    low, high = (lambda run: F.greatest(F.array_min(run["start"]) - reach, F.lit(0))), (lambda run: F.array_max(run["end"]) + reach)
+    stretches = spans.select("doc_id", "text_key", F.explode(_by_runs(F.col("spans"), lambda _, run: F.struct(
+        run.alias("spans"), low(run).alias("low"), F.substring("text", low(run) + 1, high(run) - low(run)).alias("part")))).alias("of")).select(
+        "doc_id", "text_key", "of.low", "of.part", F.explode("of.spans").alias("s"))
+    start, end = F.col("s.start") - F.col("low"), F.col("s.end") - F.col("low")
+    near = written(stretches.select(
+        "doc_id", "text_key", F.lower(F.substring("part", start + 1, end - start)).alias("identifier"),
+        F.xxhash64(F.substring("part", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))),
+                   F.substring("part", end + 1, F.lit(reach))).alias("around")), "identifiers")
     holders = near.select("identifier", "doc_id", "text_key").distinct()
-    identifiers = holders.groupBy("identifier").agg(F.count("*").alias("with_identifier"))
     new = near.groupBy("identifier", "around").agg(F.min("text_key").alias("text_key")).select("identifier", "text_key").distinct()
-    varied = new.groupBy("identifier").agg(F.count("*").alias("n")).filter(F.col("n") >= least_evidence).select("identifier")
-    held = written(holders.join(varied, "identifier").groupBy("identifier", "text_key").agg(F.count("*").alias("copies")).join(
-        new.withColumn("new", F.lit(1)), ["identifier", "text_key"], "left"), "varied-identifiers")
-
-    outside = F.when(F.col("text").contains("@"), F.regexp_replace("text", KINDS[0][1], " ")).otherwise(F.col("text"))
-    terms = F.array_distinct(F.split(F.lower(outside), r"[^\p{L}\p{N}]+"))
-    words = written(texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")), "words")
-    together = texts.join(held, "text_key").select("identifier", "text_key", "copies", "new", terms.alias("terms")).dropDuplicates(
-        ["identifier", "text_key"]).select("identifier", "copies", "new", F.explode("terms").alias("term")).groupBy("identifier", "term").agg(
-        F.sum("copies").alias("together"), F.count("new").alias("evidence")).filter(
-        (F.col("evidence") >= least_evidence) & F.col("term").rlike(r"^\p{L}+$"))
+    held = written(holders.groupBy("identifier", "text_key").agg(F.count("*").alias("copies")).join(
+        new.withColumn("new", F.lit(1)), ["identifier", "text_key"], "left"), "held-identifiers")
+    place = [F.col("text_key"), F.coalesce("new", F.lit(0))]
+    identifiers = written(held.groupBy("identifier").agg(
+        F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*place)), F.bit_xor(F.xxhash64(F.lit("again"), *place))).alias("places"),
+        F.sum("copies").alias("with_identifier"), F.count("new").alias("n")).filter(F.col("n") >= least_evidence).drop("n"), "varied-identifiers")
+    groups = identifiers.groupBy("places").agg(F.min("identifier").alias("identifier"), F.first("with_identifier").alias("with_identifier"))
+    in_texts = written(held.join(groups, "identifier").select("places", "text_key", "copies", "new"), "identifier-groups")
+
+    distinct_terms = F.array_distinct(F.transform(_written_words(F.col("text")), lambda w: w["term"]))
+    words = written(texts.select(F.explode(distinct_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")), "words")
+    used = texts.join(in_texts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]).select(
+        "text_key", F.explode(_written_words(F.col("text"))).alias("word")).groupBy("text_key", F.col("word.term").alias("term")).agg(
+        F.sum("word.as_name").alias("as_name")).filter(F.col("term").rlike(r"^\p{L}+$"))
+    together = used.join(in_texts, "text_key").groupBy("places", "term").agg(
+        F.sum("copies").alias("together"), F.count("new").alias("evidence"), F.sum("as_name").alias("as_name")).filter(
+        (F.col("evidence") >= least_evidence) & (F.col("as_name") > 0))
     documents, tried = texts.count(), max(words.count(), 1)
     pmi = F.log(F.col("together") * documents / (F.col("with_term") * F.col("with_identifier")))
-    telling = together.join(words, "term").join(identifiers, "identifier").filter(
+    telling = together.join(words, "term").join(groups.drop("identifier"), "places").filter(
         (pmi >= disclosure * F.log(documents / F.col("with_identifier"))) & (F.col("evidence") * pmi >= math.log(tried))).filter(
-        F.col("with_identifier") < documents).select("identifier", "term")
-    return holders.join(telling, "identifier").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        F.col("with_identifier") < documents).select("places", "term")
+    return holders.join(identifiers.select("identifier", "places"), "identifier").select("doc_id", "text_key", "places").distinct().join(
+        telling, "places").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds) -> DataFrame:
@@ -154,13 +205,20 @@ def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def step(state: Column, span: Column) -> Column:
         shown = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        new = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), shown)
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], new).otherwise(state["out"]).alias("out"))
+        new = F.concat(state["out"], F.substring(state["part"], state["at"] - state["first"] + 1, span["start"] - state["at"]), shown)
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], new).otherwise(state["out"]).alias("out"),
+                        state["first"].alias("first"), state["part"].alias("part"))
+
+    def replaced(earlier: Column, run: Column) -> Column:
+        first = F.coalesce(F.array_max(earlier["end"]), F.lit(0))
+        part = F.substring(text, first + 1, F.array_max(run["end"]) - first)
+        start = F.struct(first.alias("at"), F.lit("").alias("out"), first.alias("first"), part.alias("part"))
+        return F.aggregate(run, start, step, lambda state: state["out"])
 
     by_place = F.array_sort(F.transform("personal_spans", lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    clean = F.aggregate(by_place, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    end = F.array_max(F.col("personal_spans")["end"])
+    clean = F.concat(F.array_join(_by_runs(by_place, replaced), ""), F.substring(text, end + 1, F.length(text)))
     return found.withColumn(text_col, F.when(F.size("personal_spans") > 0, clean).otherwise(text)).drop("personal_spans")
 
 
