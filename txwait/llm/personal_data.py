@@ -109,6 +109,10 @@ def identifier_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _outside_addresses(text: Column) -> Column:
+    return F.when(text.contains("@"), F.regexp_replace(text, KINDS[0][1], " ")).otherwise(text)
+
+
 def _written_words(text: Column) -> Column:
     """(term, as_name) of all words outside e-mail addresses; terms are in lower case, and as_name adds up to over 0 for names.
 
@@ -116,7 +120,7 @@ def _written_words(text: Column) -> Column:
     a sentence and goes on in small letters says nothing. Words of scripts
     without capitals count as names.
     """
-    outside = F.when(text.contains("@"), F.regexp_replace(text, KINDS[0][1], " ")).otherwise(text)
+    outside = _outside_addresses(text)
     words = F.transform(F.split(outside, r"[^\p{L}\p{N}]+"), lambda w: F.struct(F.lower(w).alias("term"), F.when(
         w != F.lower(w), 2).when(w != F.upper(w), -1).otherwise(2).alias("as_name")))
     openers = F.regexp_extract_all(outside, F.lit(r"(?:^|[.!?\n])[^\p{L}\p{N}\n]*+(\p{Lu}[\p{L}\p{N}]*+)(?=[ \t]++\p{Ll})"), F.lit(1))
@@ -159,7 +163,7 @@ def disclosing_terms(texts: DataFrame, disclosure: float = 0.8, least_evidence:
     groups = identifiers.groupBy("places").agg(F.min("identifier").alias("identifier"), F.first("with_identifier").alias("with_identifier"))
     in_texts = written(held.join(groups, "identifier").select("places", "text_key", "copies", "new"), "identifier-groups")
 
-    distinct_terms = F.array_distinct(F.transform(_written_words(F.col("text")), lambda w: w["term"]))
+    distinct_terms = F.array_distinct(F.split(F.lower(_outside_addresses(F.col("text"))), r"[^\p{L}\p{N}]+"))
     words = written(texts.select(F.explode(distinct_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")), "words")
     used = texts.join(in_texts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]).select(
         "text_key", F.explode(_written_words(F.col("text"))).alias("word")).groupBy("text_key", F.col("word.term").alias("term")).agg(
