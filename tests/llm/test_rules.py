@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwait.llm.quality_rules import apply_quality_rules, host_failure_rates, judged_documents
-from txwait.llm.url_filter import DEFAULT_RULES, filter_urls, judged_urls
+from txwait.llm.url_filter import CONTEXT, DEFAULT_RULES, filter_urls, judged_urls, log_ratios
 
 
 def measure(text):
@@ -109,6 +111,48 @@ def test_models_learn_from_the_rules(spark):
     assert len(got) > 100 and sum(r.verdict == truth[r.page_id] for r in got) > 0.95 * len(got)
 
 
+def test_ratios_are_those_of_a_plain_count(spark):
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choice("abя/") for _ in range(rng.randint(0, 12))), rng.choice(["allow", "block", None])) for i in range(60)]
+    seen = {"allow": Counter(), "block": Counter()}
+    grams = set()
+    for _, shown, verdict in rows:
+        text = "\x02" * CONTEXT + shown + "\x03"
+        for end in range(CONTEXT + 1, len(text) + 1):
+            grams.add(text[end - CONTEXT - 1:end])
+            for size in range(CONTEXT + 2):  # every context's length, and the context without its next character
+                if verdict:
+                    seen[verdict][text[end - size:end]] += size > 0
+                    seen[verdict]["before", text[end - 1 - size:end - 1]] += size <= CONTEXT
+    characters = len({g[-1] for g in grams})
+
+    def probability(verdict, gram, less):
+        shorter = probability(verdict, gram[1:], less) if len(gram) > 1 else 1 / characters
+        total = {v: seen[v]["before", gram[:-1]] for v in seen}
+        if sum(total.values()) < 3:
+            return shorter
+        return (max(seen[verdict][gram] - less, 0) + 5 * shorter) / (max(total[verdict] - less, 0) + 5)
+
+    got = log_ratios(spark.createDataFrame(rows, "address long, shown string, verdict string")).collect()
+    assert {r.gram for r in got} == grams and len(got) == len(grams)
+    for r in got:
+        for value, a, b in (r.ratio, 0, 0), (r.allow_ratio, 1, 0), (r.block_ratio, 0, 1):
+            assert value == pytest.approx(math.log(probability("allow", r.gram, a) / probability("block", r.gram, b)), abs=1e-9)
+
+
+@pytest.mark.parametrize(("good", "bad"), [
+    (["casbah", "asilum", "single", "inoyle"], "casino"),  # together they hold every three letters of the blocked word
+    (["садовод", "история"], "рулетка"),
+])
+def test_a_word_of_blocked_addresses_decides_new_ones(spark, good, bad):
+    """Invented addresses that differ in one word only; those under net are decided by no rule."""
+    rows = [(i, f"https://h{i}.example.com/{'de' if i % 2 else 'fr'}/{bad if i % 2 else good[i // 2 % len(good)]}") for i in range(400)]
+    rows += [(1000 + i, f"https://h{i}.example.net/{bad if i % 2 else good[i // 2 % len(good)]}") for i in range(100)]
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string")).filter("rule is null").collect()
+    assert len(got) == 100
+    assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got)
+
+
 def test_odd_addresses(spark):
     urls = [None, "", "no scheme", "http://", "HTTP://WWW.Example.ORG", "x://a.org/b://c?d", "http://é.org/\n/x#y", "http://notorg/", "http://org/"]
     schema = "page_id long, url string, score string, gram int"
