@@ -12,6 +12,10 @@ through groups of similar documents:
    last in the order, so they rarely bring unrelated documents together. One
    shuffle finds who shares a shingle; only the common ones, by the sketch, are
    aggregated first and joined, so that none gathers its documents in one task.
+   In a large corpus unrelated documents share shingles too. So the members of a
+   bucket first compare the parity of their shingles in a row of bits, about one
+   for each. Shared shingles cancel out, so the bits that differ are at most the
+   shingles that do, and only texts that may be linked travel to the bucket.
 3. *Token-group matrix.* A bucket is cut into small groups of like size, each
    with the union of its members' shingles. What a query document shares with
    the union bounds what it shares with any member, so only groups that reach
@@ -59,7 +63,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     def signed(sketch: np.ndarray | None) -> DataFrame:
         return texts.mapInArrow(lambda batches: _signatures(batches, shingle, percent, sketch, common_rows),
-                                "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>, n_rare int")
+                                "doc_id long, n_shingles long, digest1 long, digest2 long, prefix array<long>, n_rare int, parity binary")
 
     signatures = written(signed(None).drop("prefix", "n_rare"), "signatures")
     same_set = ["digest1", "digest2", "n_shingles"]
@@ -94,7 +98,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
 
     split = members.filter("blocks > 1")
     centres = split.filter("hub = node").select("hub", "size_class", "node", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    first = members.filter("blocks = 1 or hub <> node").unionByName(centres).withColumns({"role": F.lit("both"), "side": F.lit(0)})
+    single = written(_with_partners(members.filter("blocks = 1"), signatures, percent), "candidates")
+    first = single.unionByName(members.filter("blocks > 1 and hub <> node")).unionByName(centres).withColumns({"role": F.lit("both"), "side": F.lit(0)})
     found = written(_compare(texts, first, shingle, percent), "near-links")
     links = found.filter("b is not null").select("a", "b")
     if split.limit(1).count():
@@ -108,7 +113,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
             "block", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")).drop("other")
         links = links.unionAll(_compare(texts, pairs, shingle, percent).filter("b is not null").select("a", "b"))
     # texts under one id form one document
-    links = links.unionAll(signatures.join(sets.select(*same_set, "node"), same_set).filter("doc_id <> node").select("doc_id", "node"))
+    nodes = signatures.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
+    links = links.unionAll(signatures.join(nodes, same_set).filter("doc_id <> node").select("doc_id", "node"))
     components = connected_components(links)
     return signatures.select("doc_id", "n_shingles").join(
         components, F.col("doc_id") == F.col("node"), "left").select(
@@ -172,18 +178,21 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, s
                 common: int) -> Iterator[pa.RecordBatch]:
     """Size and digest of each text's shingle set, and with a sketch as many of its rarest shingles as a linked set can't all miss.
 
-    ``n_rare`` of these, the first ones, occur at most ``common`` times.
+    ``n_rare`` of these, the first ones, occur at most ``common`` times. Without
+    a sketch, the parity of its shingles comes instead.
     """
     for batch in batches:
         for low, high, data, offsets in text_parts(batch.column("text")):
-            sizes, digests, prefixes, rare = [], [], [], []
+            sizes, digests, prefixes, rare, parities = [], [], [], [], []
             for tokens in _shingle_sets(data, offsets, shingle):
                 sizes.append(len(tokens))
                 digests.append((tokens.sum(dtype=_U), mix(tokens).sum(dtype=_U)))
                 if sketch is None:
                     prefixes.append(tokens[:0])
                     rare.append(0)
+                    parities.append(_parity(tokens))
                     continue
+                parities.append(b"")
                 count = sketch[(tokens >> _U(64 - SKETCH_BITS)).astype(np.int64)]
                 order = np.lexsort((tokens, count))[:len(tokens) - _least_overlap(len(tokens), percent) + 1 if len(tokens) else 0]
                 prefixes.append(tokens[order])
@@ -193,8 +202,64 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, s
                 batch.column("doc_id").slice(low, high - low), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)),
                                          pa.array(np.concatenate(prefixes).view(np.int64))),
-                pa.array(rare, pa.int32()),
-            ], ["doc_id", "n_shingles", "digest1", "digest2", "prefix", "n_rare"])
+                pa.array(rare, pa.int32()), pa.array(parities, pa.binary()),
+            ], ["doc_id", "n_shingles", "digest1", "digest2", "prefix", "n_rare", "parity"])
+
+
+def _parity(tokens: np.ndarray) -> bytes:
+    """Bit i says whether an odd number of shingles have hash i modulo the number of bits, a power of two from 64 and the set's size on."""
+    bits = 1 << max(6, (len(tokens) - 1).bit_length())
+    return np.packbits((np.bincount((tokens & _U(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def _with_partners(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``members``, buckets of one block, whose parity allows a link with another member."""
+    known = signatures.select("doc_id", F.col("n_shingles").alias("size"), "parity")
+    rows = members.hint("merge").join(known, F.col("node") == F.col("doc_id")).select("hub", "size_class", "node", "size", "parity")
+    return rows.repartition("hub", "size_class").sortWithinPartitions("hub", "size_class").mapInArrow(
+        lambda batches: _find_partners(batches, percent), "hub long, size_class int, node long").distinct().select(
+        "*", F.lit(1).alias("blocks"), F.lit(0).alias("block"))
+
+
+def _find_partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    current, nodes, sizes, parities = None, [], [], []
+
+    def found() -> pa.RecordBatch:
+        kept = [n for n, x in zip(nodes, _may_link(sizes, parities, percent), strict=True) if x]
+        return pa.RecordBatch.from_arrays([pa.array([current[0]] * len(kept), pa.int64()), pa.array([current[1]] * len(kept), pa.int32()),
+                                           pa.array(kept, pa.int64())], ["hub", "size_class", "node"])
+
+    for batch in batches:
+        for hub, size_class, node, size, parity in zip(*(batch.column(c).to_pylist() for c in ("hub", "size_class", "node", "size", "parity")), strict=True):
+            if (hub, size_class) != current:
+                if len(nodes) > 1:
+                    yield found()
+                current, nodes, sizes, parities = (hub, size_class), [], [], []
+            nodes.append(node), sizes.append(size), parities.append(parity)
+    if len(nodes) > 1:
+        yield found()
+
+
+def _may_link(sizes: list[int], parities: list[bytes], percent: int, most: int = 4096) -> np.ndarray:
+    """Whether each set may link with another one; of more than ``most`` sets all may, as comparing them here would take too long."""
+    if len(sizes) > most:
+        return np.ones(len(sizes), bool)
+    width = min(map(len, parities))
+    rows = []
+    for parity in parities:
+        row = np.frombuffer(parity, _U)
+        while len(row) * 8 > width:  # halving the number of bits adds up the halves' parities
+            row = row[:len(row) // 2] ^ row[len(row) // 2:]
+        rows.append(row)
+    bits, size, linked = np.array(rows), np.array(sizes), np.zeros(len(sizes), bool)
+    for first in range(0, len(sizes), 16):
+        part = slice(first, first + 16)
+        differ = np.bitwise_count(bits[part, None] ^ bits[None, first:]).sum(2, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (size[part, None] + size[None, first:])
+        near[np.arange(len(near)), np.arange(len(near))] = False
+        linked[part] |= near.any(1)
+        linked[first:] |= near.any(0)
+    return linked
 
 
 def _compare(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
