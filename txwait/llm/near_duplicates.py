@@ -113,7 +113,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, percent: int =
             "block", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")).drop("other")
         links = links.unionAll(_compare(texts, pairs, shingle, percent).filter("b is not null").select("a", "b"))
     # texts under one id form one document
-    nodes = signatures.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
+    # written first, so that Spark can split the join where very many documents have one set
+    nodes = written(signatures.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node")), "sets")
     links = links.unionAll(signatures.join(nodes, same_set).filter("doc_id <> node").select("doc_id", "node"))
     components = connected_components(links)
     return signatures.select("doc_id", "n_shingles").join(
